@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 
 JSON_WS = " \t\n\r"
 
@@ -60,5 +59,63 @@ def pane_end(t, pane_ms):
     return t - (t % pane_ms) + pane_ms
 
 
-def floor_div(a, b):
-    return math.floor(a / b) if False else a // b
+def first_run(times, n, d):
+    """Smallest i with times[i+n-1] - times[i] <= d, as (i, start, end), or None."""
+    for i in range(0, len(times) - n + 1):
+        if times[i + n - 1] - times[i] <= d:
+            return i, times[i], times[i + n - 1]
+    return None
+
+
+def ladder_breach_start(times, levels):
+    """Breaches of one rule's first episode, every level anchored at the breach start.
+
+    ``levels`` is [(level, count, duration)] sorted by level. Returns {(level, count, start, end)}.
+    """
+    times = sorted(times)
+    lv0 = levels[0]
+    found = first_run(times, lv0[1], lv0[2])
+    if found is None:
+        return set()
+    i, start, end0 = found
+    fired = [(0, lv0[1], start, end0, end0)]
+    for level, n, d in levels[1:]:
+        j = i + n - 1
+        if j < len(times) and times[j] - start <= d:
+            fired.append((level, n, start, times[j], max(times[j], end0)))
+    keep = set()
+    for level, n, s, e, fire in fired:
+        if all(not (lv > level and f < fire) for lv, _, _, _, f in fired):
+            keep.add((level, n, s, e))
+    return keep
+
+
+def simulate_panes(times, levels, pane_ms):
+    """Replay the live job pane by pane for one rule with no late events.
+
+    Keeps a time-sorted buffer, evaluates each non-empty pane as it closes (level 0 by a
+    sliding scan, higher levels from the buffer's oldest event), trims the buffer after each
+    pane, and returns the breaches as {(level, count, start, end)}.
+    """
+    panes = sorted({t - t % pane_ms for t in times})
+    buffer = []
+    control = None  # (breach_start, level)
+    out = set()
+    for p in panes:
+        events = buffer + sorted(t for t in times if p <= t < p + pane_ms)
+        current = control[1] if control else -1
+        for level, n, d in levels[current + 1:]:
+            hit = None
+            if level == 0:
+                run = first_run(events, n, d)
+                if run is not None:
+                    hit = (run[1], run[2])
+            elif control is not None:
+                if n <= len(events) and events[n - 1] <= events[0] + d:
+                    hit = (events[0], events[n - 1])
+            if hit is not None:
+                out.add((level, n, hit[0], hit[1]))
+                control = (control[0] if control else hit[0], level)
+        cutoff = control[0] if control else p + pane_ms - levels[0][2]
+        buffer = [t for t in events if t >= cutoff]
+    return out
