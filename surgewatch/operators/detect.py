@@ -76,27 +76,36 @@ def _ends(ranked: DataFrame) -> DataFrame:
     return ranked.select(_KEY, F.col("rank").alias("_end_rank"), F.col("time_ms").alias("_end_ms"))
 
 
-def first_breach(ranked: DataFrame, levels: DataFrame) -> DataFrame:
-    """Earliest level-0 run per rule: ``threshold_id, start_rank, start_ms, end_ms, count, duration_ms``.
+def level0_runs(ranked: DataFrame, levels: DataFrame) -> DataFrame:
+    """Every start of a level-0 run: ``threshold_id, start_rank, start_ms, end_ms, count, duration_ms``.
 
-    ``levels`` are flat, validated ladders. Rules that never reach level 0 have no row.
+    A run from rank ``i`` uses only events at or after ``i``, so the same rows hold for any
+    later cut of a rule's history; repeated episodes pick from them.
     """
     l0 = levels.filter(F.col("level") == 0).select(_KEY, "count", "duration_ms")
     starts = ranked.join(l0, _KEY).select(
         _KEY, F.col("rank").alias("start_rank"), F.col("time_ms").alias("start_ms"),
         (F.col("rank") + F.col("count") - 1).alias("_end_rank"), "count", "duration_ms",
     )
-    runs = starts.join(_ends(ranked), [_KEY, "_end_rank"]).filter(
+    return starts.join(_ends(ranked), [_KEY, "_end_rank"]).filter(
         F.col("_end_ms") - F.col("start_ms") <= F.col("duration_ms")
-    )
-    # The smallest start index has the smallest (start, end) pair, so a struct minimum finds it.
+    ).select(_KEY, "start_rank", "start_ms", F.col("_end_ms").alias("end_ms"), "count", "duration_ms")
+
+
+def earliest_run(runs: DataFrame) -> DataFrame:
+    """Per rule, the run with the smallest start index (the smallest (start, end) pair)."""
     first = runs.groupBy(_KEY).agg(
-        F.min(F.struct("start_ms", "_end_ms", "start_rank", "count", "duration_ms")).alias("_f")
-    )
-    return first.select(
-        _KEY, "_f.start_rank", "_f.start_ms", F.col("_f._end_ms").alias("end_ms"),
-        F.col("_f.count").alias("count"), F.col("_f.duration_ms").alias("duration_ms"),
+        F.min(F.struct("start_ms", "end_ms", "start_rank", "count", "duration_ms")).alias("_f")
     )
+    return first.select(_KEY, "_f.start_rank", "_f.start_ms", "_f.end_ms", "_f.count", "_f.duration_ms")
+
+
+def first_breach(ranked: DataFrame, levels: DataFrame) -> DataFrame:
+    """Earliest level-0 run per rule: ``threshold_id, start_rank, start_ms, end_ms, count, duration_ms``.
+
+    ``levels`` are flat, validated ladders. Rules that never reach level 0 have no row.
+    """
+    return earliest_run(level0_runs(ranked, levels))
 
 
 def level_ends(anchors: DataFrame, levels: DataFrame, ranked: DataFrame, rank_col: str, ms_col: str) -> DataFrame:
@@ -148,7 +157,11 @@ def breach_ladder(
 
 
 def _ladder_from_breach_start(ranked: DataFrame, levels: DataFrame) -> DataFrame:
-    first = first_breach(ranked, levels)
+    return ladder_from_first(first_breach(ranked, levels), levels, ranked)
+
+
+def ladder_from_first(first: DataFrame, levels: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The breach-start ladder of the episodes opened by the level-0 runs in ``first``."""
     level0 = first.select(
         _KEY, F.lit(0).alias("level"), F.col("count").alias("event_count"), "start_ms", "end_ms",
         F.col("start_ms").alias("breach_start_ms"), F.col("end_ms").alias("_fire"),

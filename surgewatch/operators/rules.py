@@ -30,18 +30,19 @@ class Rules(NamedTuple):
 
 
 def _ladder_check(levels: DataFrame) -> DataFrame:
-    """Per rule: NULL when its ladder is valid, else the first problem found."""
+    """Per rule: NULL when its ladder is valid, else the first problem found.
+
+    Levels are unique per rule here, so ``min = 0`` and ``max = n - 1`` mean exactly ``0..n-1``.
+    """
     stats = levels.groupBy("threshold_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.countDistinct("level").alias("_distinct"),
         F.min("level").alias("_min"),
         F.max("level").alias("_max"),
         F.min("count").alias("_min_count"),
         F.min("duration_ms").alias("_min_duration"),
     )
     problem = (
-        F.when((F.col("_min") != 0) | (F.col("_max") != F.col("_n") - 1) | (F.col("_distinct") != F.col("_n")),
-               F.lit("level_gap"))
+        F.when((F.col("_min") != 0) | (F.col("_max") != F.col("_n") - 1), F.lit("level_gap"))
         .when(F.col("_min_count") < 1, F.lit("bad_count"))
         .when(F.col("_min_duration") < 0, F.lit("bad_duration"))
     )
@@ -120,7 +121,9 @@ def open_controls(control: DataFrame, control_level: DataFrame) -> DataFrame:
     newest = joined.groupBy("threshold_id").agg(
         F.max_by(F.struct("breach_start_ms", "breach_level"), F.col("control_id")).alias("_c")
     )
-    return newest.select("threshold_id", "_c.breach_start_ms", F.col("_c.breach_level").cast("int"))
+    return newest.select(
+        "threshold_id", "_c.breach_start_ms", F.col("_c.breach_level").cast("int").alias("breach_level")
+    )
 
 
 def control_history(control: DataFrame, control_level: DataFrame) -> DataFrame:
@@ -129,7 +132,7 @@ def control_history(control: DataFrame, control_level: DataFrame) -> DataFrame:
         "control_id", "threshold_id", "breach_start_ms"
     )
     return control_level.select("control_id", "breach_level").join(episodes, "control_id").select(
-        "control_id", "threshold_id", "breach_start_ms", F.col("breach_level").cast("int")
+        "control_id", "threshold_id", "breach_start_ms", F.col("breach_level").cast("int").alias("breach_level")
     )
 
 

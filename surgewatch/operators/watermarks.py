@@ -131,3 +131,41 @@ def drop_late(events: DataFrame, pane_ms: int = DEFAULT_PANE_MS, chunk_size: int
     end = pane_end("time_ms", pane_ms)
     keep = F.col("prev_watermark_ms").isNull() | (end - 1 > F.col("prev_watermark_ms"))
     return marks.filter(keep).drop("arrival_index", "watermark_ms", "prev_watermark_ms")
+
+
+# Reference statement of the watermark rule for DuckDB over the ``eoi_events`` table
+# (10-minute panes), used to check the distributed scan.
+_ARRIVAL_WATERMARKS_SQL = """
+WITH a AS (
+  SELECT eoi_id, shard_id, arrival_seq, time_ms,
+         row_number() OVER w AS i,
+         max(time_ms) OVER w AS m,
+         first_value(time_ms) OVER w AS t0
+  FROM eoi_events
+  WHERE time_ms IS NOT NULL
+  WINDOW w AS (PARTITION BY shard_id ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), b AS (
+  SELECT *, (m - t0) // 600000 + 1 - i AS d FROM a
+), c AS (
+  SELECT *,
+         t0 + (i + min(d) OVER (PARTITION BY shard_id ORDER BY i
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 2) * 600000 AS w
+  FROM b
+), arrivals AS (
+  SELECT *, lag(w) OVER (PARTITION BY shard_id ORDER BY i) AS w_prev FROM c
+)
+"""
+
+SHARD_WATERMARKS_SQL = _ARRIVAL_WATERMARKS_SQL + """
+SELECT shard_id, CAST(w AS BIGINT) AS watermark_ms, min(arrival_seq) AS first_arrival_seq
+FROM arrivals
+GROUP BY shard_id, w
+"""
+
+LATE_EVENTS_SQL = _ARRIVAL_WATERMARKS_SQL + """
+SELECT eoi_id, time_ms, shard_id, arrival_seq,
+       CAST(time_ms - (time_ms % 600000) + 600000 AS BIGINT) AS pane_end_ms,
+       CAST(w_prev AS BIGINT) AS watermark_ms
+FROM arrivals
+WHERE w_prev IS NOT NULL AND time_ms - (time_ms % 600000) + 600000 - 1 <= w_prev
+"""

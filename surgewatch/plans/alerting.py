@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surgewatch.operators import detect, enrich, rules as rules_ops
 from surgewatch.operators.watermarks import drop_late as drop_late_events
+from surgewatch.session import materialize as _materialize
 from surgewatch.sources.tables import read_table
 
 DELIVERY_COLUMNS = ("shard_id", "arrival_seq")
@@ -56,6 +57,7 @@ def detect_breaches(
     bucket_ms: int = detect.DEFAULT_BUCKET_MS,
     delivery_cols: tuple[str, ...] | None = DELIVERY_COLUMNS,
     drop_late: bool = False,
+    materialize: str | None = "persist",
 ) -> AlertRun:
     """Run detection over ``events`` (``eoi_id, time_ms`` and, optionally, delivery columns).
 
@@ -64,17 +66,23 @@ def detect_breaches(
     ``delivery_cols`` names the columns that identify a delivery, so redeliveries count
     once; pass ``None`` for inputs without them. ``drop_late`` removes the arrivals the live
     job would drop as late (it needs ``shard_id`` and ``arrival_seq``).
+
+    ``materialize`` says how the rule-sized tables and the ranked events, each read by
+    several joins, are computed once (see :func:`surgewatch.session.materialize`).
     """
     index = rules_ops.eoi_index(rules.mapping)
     if controls is not None:
         index = enrich.suppress_open_episodes(index, controls)
+    index = _materialize(index, materialize)
+    levels = _materialize(rules.levels.join(index.select("threshold_id").distinct(), "threshold_id", "left_semi"),
+                          materialize)
     present = [c for c in (delivery_cols or ()) if c in events.columns]
     source = events
     if drop_late:
         source = drop_late_events(events, pane_ms)
     mapped = enrich.map_events(source.select("eoi_id", "time_ms", *present), index)
-    ranked = detect.rank_rule_events(mapped, bucket_ms, present)
-    breaches = detect.breach_ladder(ranked, rules.levels, anchor, pane_ms)
+    ranked = _materialize(detect.rank_rule_events(mapped, bucket_ms, present), materialize)
+    breaches = detect.breach_ladder(ranked, levels, anchor, pane_ms)
     return AlertRun(breaches, detect.alert_records(breaches), detect.control_records(breaches), rules, ranked)
 
 

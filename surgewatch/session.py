@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -36,15 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, written tables and lineage cuts go below it, because a
-    machine-local folder does not survive the loss of an executor.
+    machine-local folder does not survive the loss of an executor. Where the session names
+    none, a folder below the SQL warehouse (the cluster's table storage) is set instead.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = ensure_checkpoint_dir(spark, f"{warehouse}/_surgewatch_checkpoints")
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -63,3 +64,24 @@ def ensure_checkpoint_dir(spark: SparkSession, path: str) -> str:
     spark.conf.set(CHECKPOINT_DIR_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df, how: str | None = "persist"):
+    """Compute ``df`` once for several consumers.
+
+    ``"persist"`` keeps it in executor memory and local disk (lost blocks are recomputed
+    from lineage); ``"checkpoint"`` writes it to the shared checkpoint folder and cuts the
+    lineage, for long plans or unreliable executors; ``None`` leaves it lazy.
+    """
+    from pyspark import StorageLevel
+
+    if how is None:
+        return df
+    if how == "persist":
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+        return out
+    if how == "checkpoint":
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+    raise ValueError(f"unknown materialization {how!r}")

@@ -55,10 +55,9 @@ def assign_event_time(events: DataFrame) -> DataFrame:
     )
 
 
-def write_events_json(events: DataFrame, path: str) -> None:
-    """Write events as JSON lines in the wire layout, ``"time": null`` kept where unknown."""
-    line = F.to_json(
-        F.struct(F.col("eoi_id").alias("eoiId"), F.col("time_ms").alias("time")),
-        {"ignoreNullFields": "false"},
-    )
-    events.select(line.alias("value")).write.mode("errorifexists").text(path)
+# Reference statement for DuckDB over the ``eoi_events`` table.
+EVENTS_WITH_TIME_SQL = """
+SELECT eoi_id, time_ms, epoch_ms(time_ms) AS event_time
+FROM eoi_events
+WHERE time_ms IS NOT NULL
+"""

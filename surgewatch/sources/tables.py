@@ -23,3 +23,21 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a parquet table as a file stream; ``path`` may be a folder or a single file.
+
+    The file source watches folders, so a single file is read as its folder with a
+    glob filter on the file name. The schema is taken from the table as it is now.
+    """
+    static = spark.read.parquet(path)
+    reader = spark.readStream.schema(static.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = static.inputFiles()
+    clean = path.rstrip("/")
+    if len(files) == 1 and files[0].rstrip("/").endswith(clean.split("://")[-1]):
+        folder, name = clean.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from surgewatch.functions.time import utc_date_of_ms
 from surgewatch.sources.messages import MESSAGE_EVENT_COLUMNS, decode_messages_split
+from surgewatch.sources.tables import read_parquet_stream
 
 
 class IngestPaths(NamedTuple):
@@ -27,11 +28,7 @@ class IngestPaths(NamedTuple):
 
 def decoded_message_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The message files under ``source_path`` as a decoded stream (valid and rejected rows)."""
-    schema = spark.read.parquet(source_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return decode_messages_split(reader.parquet(source_path))
+    return decode_messages_split(read_parquet_stream(spark, source_path, max_files_per_trigger))
 
 
 def start_ingest(spark: SparkSession, source_path: str, paths: IngestPaths,
