@@ -119,3 +119,18 @@ def simulate_panes(times, levels, pane_ms):
         cutoff = control[0] if control else p + pane_ms - levels[0][2]
         buffer = [t for t in events if t >= cutoff]
     return out
+
+
+def episodes_breach_start(times, levels, ttl):
+    """All episodes of one rule when each closes ``ttl`` after its latest breach end."""
+    out = []
+    cut = None
+    episode = 1
+    while True:
+        rest = sorted(t for t in times if cut is None or t >= cut)
+        ladder = ladder_breach_start(rest, levels)
+        if not ladder:
+            return out
+        out += [(episode, *b) for b in ladder]
+        cut = max(e for _, _, _, e in ladder) + ttl
+        episode += 1

@@ -44,21 +44,33 @@ ALL_LEVEL_EXPECTED = {
 }
 
 
+SCENARIOS = {
+    "all_levels": (ALL_LEVEL, ALL_LEVEL_EXPECTED),
+    "unordered": (UNORDERED, ALL_LEVEL_EXPECTED),
+    "multi_level": (MULTI_LEVEL, {("TH001", 0, 5, T0, T0 + 4000), ("TH001", 2, 15, T0, T0 + 13000)}),
+    "first_level": (FIRST_LEVEL, {("TH001", 0, 5, T0, T0 + 4000), ("TH002", 0, 2, T0 + 22000, T0 + 23000)}),
+    "no_breach": (NO_BREACH, set()),
+    "unmapped": (UNMAPPED, set()),
+}
+
+
+def scenario_tables():
+    """Every scenario as its own copy of the two rules, so one detection run covers them all."""
+    rules, events = {}, []
+    for name, (text, _) in SCENARIOS.items():
+        for rid, (eois, ladder) in TWO_RULES.items():
+            rules[f"{name}/{rid}"] = ([f"{name}/{e}" for e in eois], ladder)
+        events += [(f"{name}/{eoi}", t) for eoi, t in scenario(text)]
+    return rules, events
+
+
 @pytest.mark.parametrize("anchor", ["breach_start", "buffer"])
-@pytest.mark.parametrize(
-    "events, expected",
-    [
-        (ALL_LEVEL, ALL_LEVEL_EXPECTED),
-        (UNORDERED, ALL_LEVEL_EXPECTED),
-        (MULTI_LEVEL, {("TH001", 0, 5, T0, T0 + 4000), ("TH001", 2, 15, T0, T0 + 13000)}),
-        (FIRST_LEVEL, {("TH001", 0, 5, T0, T0 + 4000), ("TH002", 0, 2, T0 + 22000, T0 + 23000)}),
-        (NO_BREACH, set()),
-        (UNMAPPED, set()),
-    ],
-    ids=["all_levels", "unordered", "multi_level", "first_level", "no_breach", "unmapped"],
-)
-def test_reference_scenarios(spark, events, expected, anchor):
-    assert run_detect(spark, TWO_RULES, scenario(events), anchor=anchor, pane_ms=3000) == expected
+def test_reference_scenarios(spark, anchor):
+    rules, events = scenario_tables()
+    got = run_detect(spark, rules, events, anchor=anchor, pane_ms=3000)
+    for name, (_, expected) in SCENARIOS.items():
+        mine = {(rid.split("/", 1)[1], *rest) for rid, *rest in got if rid.startswith(name + "/")}
+        assert mine == expected, name
 
 
 BASE = 3_000_000
@@ -80,19 +92,18 @@ EDGE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("name, ladder, times, expected, expected_buffer", EDGE_CASES, ids=[c[0] for c in EDGE_CASES])
-def test_edge_cases(spark, name, ladder, times, expected, expected_buffer):
-    rules = {"R": (["E"], ladder)}
-    events = [("E", BASE + t) for t in times]
-    shift = {(lv, n, BASE + s, BASE + e) for lv, n, s, e in expected}
-    got = {(lv, n, s, e) for _, lv, n, s, e in run_detect(spark, rules, events, "breach_start", 3000)}
-    assert got == shift
-    want_buffer = expected if expected_buffer is None else expected_buffer
-    shift = {(lv, n, BASE + s, BASE + e) for lv, n, s, e in want_buffer}
-    got = {(lv, n, s, e) for _, lv, n, s, e in run_detect(spark, rules, events, "buffer", 3000)}
-    assert got == shift
-    # The plain-Python replay of the live job agrees with the buffer mode.
-    assert brute.simulate_panes([BASE + t for t in times], ladder, 3000) == shift
+@pytest.mark.parametrize("anchor", ["breach_start", "buffer"])
+def test_edge_cases(spark, anchor):
+    rules = {name: ([name], ladder) for name, ladder, _, _, _ in EDGE_CASES}
+    events = [(name, BASE + t) for name, _, times, _, _ in EDGE_CASES for t in times]
+    got = run_detect(spark, rules, events, anchor, 3000)
+    for name, ladder, times, expected, expected_buffer in EDGE_CASES:
+        want = expected if anchor == "breach_start" or expected_buffer is None else expected_buffer
+        want = {(lv, n, BASE + s, BASE + e) for lv, n, s, e in want}
+        assert {(lv, n, s, e) for rid, lv, n, s, e in got if rid == name} == want, name
+        if anchor == "buffer":
+            # The plain-Python replay of the live job agrees with the buffer mode.
+            assert brute.simulate_panes([BASE + t for t in times], ladder, 3000) == want, name
 
 
 def random_cases(seed, n_rules):
@@ -118,14 +129,88 @@ def random_cases(seed, n_rules):
     return rules, events, ladders, per_rule
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_random_against_brute_force(spark, seed):
-    rules, events, ladders, per_rule = random_cases(seed, 40)
+@pytest.mark.parametrize("anchor", ["breach_start", "buffer"])
+def test_random_against_brute_force(spark, anchor):
+    rules, events, ladders, per_rule = random_cases(7, 150)
     want = set()
     want_buffer = set()
     for rid, times in per_rule.items():
         want |= {(rid, *b) for b in brute.ladder_breach_start(times, ladders[rid])}
         want_buffer |= {(rid, *b) for b in brute.simulate_panes(times, ladders[rid], 3000)}
     # A small time bucket splits each rule over many cells, exercising the two-level ranking.
-    assert run_detect(spark, rules, events, "breach_start", 3000, bucket_ms=700) == want
-    assert run_detect(spark, rules, events, "buffer", 3000, bucket_ms=700) == want_buffer
+    got = run_detect(spark, rules, events, anchor, 3000, bucket_ms=700)
+    assert got == (want if anchor == "breach_start" else want_buffer)
+
+
+def test_repeated_episodes_against_brute_force(spark):
+    from detect_helpers import rule_tables
+    from surgewatch.operators.detect import rank_rule_events
+    from surgewatch.operators.episodes import episodes
+    from surgewatch.operators.enrich import map_events
+    from surgewatch.operators.rules import eoi_index
+
+    rules, events, ladders, per_rule = random_cases(11, 60)
+    # Stretch every rule over a longer time so several episodes fit.
+    events = events + [(eois[0], t + 40_000) for rid, (eois, _) in rules.items() for t in per_rule[rid]]
+    for rid, (eois, _) in rules.items():
+        per_rule[rid] = per_rule[rid] + [t + 40_000 for t in per_rule[rid]]
+    r = rule_tables(spark, rules)
+    ev = spark.createDataFrame(events, "eoi_id string, time_ms bigint")
+    ranked = rank_rule_events(map_events(ev, eoi_index(r.mapping)), 5000)
+    got = {(x.threshold_id, x.episode, x.level, x.event_count, x.start_ms, x.end_ms)
+           for x in episodes(ranked, r.levels, ttl_ms=3000).collect()}
+    want = {(rid, *b) for rid, times in per_rule.items() for b in brute.episodes_breach_start(times, ladders[rid], 3000)}
+    assert got == want
+
+
+def test_rules_validation_suppression_and_redelivery(spark):
+    from detect_helpers import rule_tables
+    from surgewatch.plans.alerting import detect_breaches
+
+    rules = {
+        "A": (["a"], [(0, 2, 100)]),
+        "B": (["b"], [(0, 2, 100), (2, 3, 100)]),      # gap in the ladder: rejected
+        "C": (["c"], [(0, 0, 100)]),                   # count 0: rejected
+        "D": (["d"], [(0, 2, -1)]),                    # negative duration: rejected
+        "E": (["shared"], [(0, 1, 0)]),                # loses "shared" to F (greatest id wins)
+        "F": (["shared", "f"], [(0, 3, 100)]),
+        "G": (["g"], [(0, 2, 100)]),                   # has an open episode: suppressed
+    }
+    r = rule_tables(spark, rules)
+    rejected = {(x.threshold_id, x.reason) for x in r.rejected.collect()}
+    assert rejected == {("B", "level_gap"), ("C", "bad_count"), ("D", "bad_duration")}
+    events = spark.createDataFrame(
+        [("a", 1000, "s1", 1), ("a", 1000, "s1", 1),      # one event delivered twice
+         ("shared", 5000, "s1", 2), ("shared", 5010, "s2", 1), ("f", 5020, "s2", 2),
+         ("g", 100, "s1", 3), ("g", 150, "s1", 4),
+         ("A", 1000, "s3", 1), ("a ", 1001, "s3", 2)],    # near-miss EOI spellings never match
+        "eoi_id string, time_ms bigint, shard_id string, arrival_seq bigint",
+    )
+    controls = spark.createDataFrame([("G", 50, 0)], "threshold_id string, breach_start_ms bigint, breach_level int")
+    run = detect_breaches(events, r, controls, delivery_cols=("shard_id", "arrival_seq"))
+    got = {(x.threshold_id, x.level, x.event_count, x.start_ms, x.end_ms) for x in run.alerts.collect()}
+    assert got == {("F", 0, 3, 5000, 5020)}
+    assert {tuple(x) for x in run.controls.collect()} == {("F", 5000, 0)}
+
+
+def test_level_progress(spark):
+    from detect_helpers import rule_tables
+    from surgewatch.operators.detect import level_progress
+    from surgewatch.plans.alerting import detect_breaches
+
+    rules = {
+        "P": (["p"], [(0, 3, 1000), (1, 5, 2000)]),   # level 0 fires, level 1 does not
+        "Q": (["q"], [(0, 4, 100), (1, 6, 1000)]),    # nothing fires
+    }
+    r = rule_tables(spark, rules)
+    events = spark.createDataFrame(
+        [("p", t) for t in (0, 400, 800, 5000)] + [("q", t) for t in (0, 500, 1000)],
+        "eoi_id string, time_ms bigint",
+    )
+    run = detect_breaches(events, r, None, delivery_cols=None)
+    got = {tuple(x) for x in level_progress(run.ranked, r.levels, run.breaches).collect()}
+    assert got == {
+        (False, "P", 1, 4, 0, 5000, 5000, 0),
+        (False, "Q", 0, 3, 0, 1000, 1000, -1),
+        (False, "Q", 1, -1, -1, -1, -1, -1),
+    }
