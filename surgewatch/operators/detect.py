@@ -235,20 +235,19 @@ def level_progress(ranked: DataFrame, levels: DataFrame, breaches: DataFrame) ->
     for higher levels or ``t[max(0, n - N_0 + 1)]`` for level 0. Levels above 0 of a rule that
     never reached level 0 are still gated and carry ``-1`` in every measure.
     """
-    start = breaches.filter(F.col("level") == 0).select(_KEY, "start_ms")
     stats = ranked.groupBy(_KEY).agg(
         F.count(F.lit(1)).alias("_total"), F.max("time_ms").alias("_last_ms"),
     )
     l0 = levels.filter(F.col("level") == 0).select(_KEY, F.col("count").alias("_n0"))
-    base = stats.join(l0, _KEY).join(start, _KEY, "left")
-    # Rank of the breach start, needed to count the buffered events once breached.
-    start_rank = ranked.join(start.withColumnRenamed("start_ms", "time_ms"), [_KEY, "time_ms"]).groupBy(_KEY).agg(
-        F.min("rank").alias("_start_rank")
+    # The breach start is the earliest event at its time, so its rank is the smallest there.
+    start = breaches.filter(F.col("level") == 0).select(_KEY, F.col("start_ms").alias("time_ms"))
+    start_rank = ranked.join(start, [_KEY, "time_ms"]).groupBy(_KEY).agg(
+        F.min("rank").alias("_start_rank"), F.min("time_ms").alias("start_ms")
     )
-    base = base.join(start_rank, _KEY, "left").withColumn(
+    base = stats.join(l0, _KEY).join(start_rank, _KEY, "left").withColumn(
         "_n", F.when(F.col("_start_rank").isNull(), F.col("_total")).otherwise(F.col("_total") - F.col("_start_rank"))
     ).withColumn(
-        "_probe_rank", F.greatest(F.lit(0), F.col("_total") - F.col("_n0") + 1)
+        "_probe_rank", F.when(F.col("_start_rank").isNull(), F.greatest(F.lit(0), F.col("_total") - F.col("_n0") + 1))
     )
     probe = ranked.select(_KEY, F.col("rank").alias("_probe_rank"), F.col("time_ms").alias("_probe_ms"))
     base = base.join(probe, [_KEY, "_probe_rank"], "left")

@@ -10,8 +10,8 @@ level-0 run or an escalation from rank ``i`` only looks at events from ``i`` on.
 runs and ranks of one global ranking serve every episode: the level-0 runs are found once,
 and each round only picks, per rule, the earliest run at or after the rule's cut-off and
 looks up that episode's ladder. A round is two joins against persisted tables and touches
-only rules still re-arming; the per-rule cut-offs (one row per rule) are checkpointed each
-round to keep the lineage short. The number of rounds is the largest number of episodes
+only rules still re-arming; each round's ladder is checkpointed, which keeps the lineage
+and the query plans short however many rounds there are. The number of rounds is the largest number of episodes
 any rule has.
 """
 
@@ -46,19 +46,17 @@ def episodes(
         available = runs if cutoffs is None else runs.join(cutoffs, _KEY).filter(
             F.col("start_ms") >= F.col("_from")
         ).drop("_from")
-        first = materialize(earliest_run(available), cut_lineage)
-        if first.isEmpty():
+        ladder = ladder_from_first(earliest_run(available), levels, ranked).withColumn("episode", F.lit(round_no))
+        ladder = materialize(ladder, cut_lineage)
+        if ladder.isEmpty():
+            if not found:
+                found.append(ladder)
             break
-        ladder = materialize(ladder_from_first(first, levels, ranked).withColumn("episode", F.lit(round_no)),
-                             cut_lineage)
         found.append(ladder)
-        cutoffs = materialize(
-            ladder.groupBy(_KEY).agg((F.max("end_ms") + F.lit(ttl_ms)).alias("_from")), cut_lineage
-        )
+        # One row per rule, derived from the materialized ladder, so the lineage stays short.
+        cutoffs = ladder.groupBy(_KEY).agg((F.max("end_ms") + F.lit(ttl_ms)).alias("_from"))
     else:
         raise RuntimeError(f"more than {max_rounds} episodes for some rule; raise max_rounds")
-    if not found:
-        return ladder_from_first(first, levels, ranked).withColumn("episode", F.lit(0))
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surgewatch.functions.time import epoch_ms_to_timestamp
 from surgewatch.schemas import EVENT_WIRE
@@ -25,7 +26,7 @@ def read_events_json(spark: SparkSession, path: str, streaming: bool = False) ->
     with the raw line. Nothing is inferred, and ``eoiId`` text is kept exactly (case, spaces
     and Unicode). ``streaming=True`` reads the folder as a file stream with the same rules.
     """
-    schema = EVENT_WIRE.add(_CORRUPT, "string")
+    schema = T.StructType([*EVENT_WIRE.fields, T.StructField(_CORRUPT, T.StringType())])
     reader = spark.readStream if streaming else spark.read
     raw = (
         reader.schema(schema)
