@@ -69,3 +69,38 @@ def test_live_detector_equals_batch(spark, scratch, anchor):
            for x in spark.read.parquet(out).collect()}
     assert got == run_detect(spark, rules, events, anchor=anchor, pane_ms=3000)
     assert all(x.duration_ms == x.end_ms - x.start_ms for x in spark.read.parquet(out).collect())
+
+
+def test_rule_refresh_applies_edited_and_new_rules(spark, scratch):
+    from surgewatch.streaming.refresh import run_refreshing
+
+    schema = "eoi_id string, time_ms bigint, shard_id string, arrival_seq bigint"
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "breaches")
+    # "z" is watched by no rule; it only moves event time on so that earlier panes close.
+    arrivals = [
+        [("a", 0), ("a", 100), ("b", 0), ("b", 100), ("z", 20_000)],
+        [("a", 30_000), ("a", 30_100), ("c", 30_000), ("c", 30_200), ("b", 30_000), ("z", 60_000)],
+    ]
+    versions = [
+        {"r1": (["a"], [(0, 3, 1000)]), "r2": (["b"], [(0, 2, 1000), (1, 3, 5000)])},
+        {"r1": (["a"], [(0, 2, 1000)]), "r2": (["b"], [(0, 2, 1000), (1, 3, 50_000)]),
+         "r3": (["c"], [(0, 2, 1000)])},
+    ]
+    spark.createDataFrame([], schema).write.parquet(os.path.join(landing, "empty"))
+    stream = spark.readStream.schema(schema).parquet(landing + "/*")
+
+    def load(run):
+        rows = [(e, t, "s0", run * 100 + i) for i, (e, t) in enumerate(arrivals[run])]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"run-{run}"))
+        return rule_tables(spark, versions[run]), None
+
+    def start(rules, controls):
+        return (live.detect_stream(stream, rules, controls, pane_ms=3000).writeStream.format("parquet")
+                .option("path", out).option("checkpointLocation", os.path.join(scratch, "ckpt"))
+                .trigger(availableNow=True).start())
+
+    assert run_refreshing(load, start, 0.0, runs=2, sleep=lambda s: None) == 2
+    got = {(x.threshold_id, x.level, x.event_count, x.start_ms, x.end_ms) for x in spark.read.parquet(out).collect()}
+    # r1 did not breach under its first ladder and does under the edited one; r3 is new.
+    # r2's edited definition starts afresh, so b at 30000 is one event and opens nothing.
+    assert got == {("r2", 0, 2, 0, 100), ("r1", 0, 2, 30_000, 30_100), ("r3", 0, 2, 30_000, 30_200)}
