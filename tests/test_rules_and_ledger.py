@@ -52,6 +52,27 @@ def test_rule_and_control_documents(spark):
     assert controls == {("TH001", -1, -1), ("TH002", 1000, 0)}
 
 
+def test_rules_as_of_a_moment(spark):
+    import datetime
+
+    from surgewatch.streaming.refresh import arrival_bounds, published_as_of
+
+    docs = documents(spark)
+    # Before the second document TH001 has its first, three-level ladder.
+    rules, controls = published_as_of(docs, datetime.datetime(2025, 3, 1, 12))
+    got = {r.threshold_id: [tuple(lv) for lv in r.levels] for r in rules.rules.collect()}
+    assert got["TH001"] == [(0, 5, 5), (1, 10, 10), (2, 15, 20)]
+    assert {tuple(r) for r in controls.collect()} == {("TH001", -1, -1), ("TH002", 1000, 0)}
+    rules, _ = published_as_of(docs, datetime.datetime(2025, 2, 1))
+    assert rules.rules.count() == 0
+    rules, _ = published_as_of(docs, None)
+    assert {r.threshold_id: [tuple(lv) for lv in r.levels] for r in rules.rules.collect()}["TH001"] == [(0, 3, 7), (1, 10, 10)]
+    arrivals = spark.createDataFrame([(datetime.datetime(2025, 3, 3),), (None,), (datetime.datetime(2025, 3, 7),)],
+                                     "received_at timestamp")
+    assert arrival_bounds(arrivals, 2) == [datetime.datetime(2025, 3, 3), datetime.datetime(2025, 3, 5),
+                                           datetime.datetime(2025, 3, 7)]
+
+
 def ledger_tables(spark):
     control = spark.createDataFrame(
         [(1, "TH001", 1000, "closed"), (2, "TH002", 2000, "inprgrs"), (3, "TH003", 3000, "INPRGRS "),
