@@ -104,3 +104,34 @@ def test_rule_refresh_applies_edited_and_new_rules(spark, scratch):
     # r1 did not breach under its first ladder and does under the edited one; r3 is new.
     # r2's edited definition starts afresh, so b at 30000 is one event and opens nothing.
     assert got == {("r2", 0, 2, 0, 100), ("r1", 0, 2, 30_000, 30_100), ("r3", 0, 2, 30_000, 30_200)}
+
+
+def test_alert_pipeline_with_custom_sinks_writes_ledger_once(spark, scratch):
+    rules, events, _, _ = random_cases(7, 40)
+    ordered = sorted(events, key=lambda e: e[1])
+    stamped = [(eoi, t, "s0", i) for i, (eoi, t) in enumerate(ordered)]
+    folder = os.path.join(scratch, "events")
+    write_parts(spark, stamped, "eoi_id string, time_ms bigint, shard_id string, arrival_seq bigint", folder, 2)
+    r = rule_tables(spark, rules)
+    empty_control = spark.createDataFrame(
+        [], "control_id bigint, threshold_id string, breach_start_ms bigint, status string, created_at timestamp")
+    empty_levels = spark.createDataFrame([], "control_id bigint, breach_level int, created_at timestamp")
+    out = os.path.join(scratch, "out")
+
+    def to_parquet(alerts, controls, batch_id):
+        alerts.write.mode("overwrite").parquet(os.path.join(out, "my_alerts", f"batch={batch_id}"))
+        controls.write.mode("overwrite").parquet(os.path.join(out, "my_controls", f"batch={batch_id}"))
+
+    def start(stream):
+        return live.alert_pipeline(spark, stream, r, None, empty_control, empty_levels, out,
+                                   pane_ms=3000, write_outputs=to_parquet)
+
+    live.replay(spark, folder + "/*", scratch, start, pane_ms=3000)
+    want = run_detect(spark, rules, events, pane_ms=3000)
+    assert want
+    alerts = spark.read.parquet(os.path.join(out, "my_alerts"))
+    assert {(x.threshold_id, x.level, x.event_count, x.start_ms, x.end_ms) for x in alerts.collect()} == want
+    controls = spark.read.parquet(os.path.join(out, "my_controls"))
+    assert controls.count() == len(want)
+    episodes = spark.read.parquet(os.path.join(out, "ledger_control"))
+    assert episodes.count() == len({k[0] for k in want if k[1] == 0})
