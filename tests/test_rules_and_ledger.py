@@ -1,6 +1,7 @@
 """Rule documents, ledger controls, ledger writes and the wire formats of the outputs."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -142,3 +143,23 @@ def test_json_sink_round_trip(spark, scratch):
     sinks.write_alerts_json(alerts, path)
     back = spark.read.schema(sinks.ALERT_WIRE_SCHEMA).json(path)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in alerts.collect())
+
+
+def test_ledger_with_pipeline_rows(spark, scratch):
+    from surgewatch.streaming.refresh import ledger_with_pipeline_rows
+
+    control, levels = ledger_tables(spark)
+    out = os.path.join(scratch, "out")
+    same, same_levels = ledger_with_pipeline_rows(spark, control, levels, out)
+    assert same.count() == control.count() and same_levels.count() == levels.count()
+    # Rows as the pipeline writes them: an episode it opened for TH009 and the level it reached.
+    spark.createDataFrame([(77, "TH009", 9000, "inprgrs")],
+                          "control_id bigint, threshold_id string, breach_start_ms bigint, status string") \
+        .withColumn("created_at", F.current_timestamp()).write.parquet(os.path.join(out, "ledger_control", "batch=0"))
+    spark.createDataFrame([(77, 1)], "control_id bigint, breach_level int") \
+        .withColumn("created_at", F.current_timestamp()).write.parquet(os.path.join(out, "ledger_level", "batch=0"))
+    merged, merged_levels = ledger_with_pipeline_rows(spark, control, levels, out)
+    controls = {tuple(r) for r in rules_ops.open_controls(merged, merged_levels).collect()}
+    assert ("TH009", 9000, 1) in controls
+    assert len(controls) == rules_ops.open_controls(control, levels).count() + 1
+
