@@ -32,7 +32,8 @@ from surgewatch.llm.suffixes import PrefixHashes, equal_suffixes, sliding, sort_
 
 SPAN = 50
 GRAM = 16
-CELL_BYTES = 16 << 20
+CELL_BYTES = 8 << 20
+BUCKETS_PER_CELL = 3
 BLOCK_BYTES = 1 << 20
 LAST_ID = np.iinfo(np.int64).max
 
@@ -245,14 +246,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cells = max(-(-total // CELL_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = cells * BUCKETS_PER_CELL
     others = [name for name in docs.columns if name not in ("text", "n_bytes", "n_removed", "n_spans", "kept")]
     dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(cells)).alias("cell"), *others, data.alias("_bytes"))
 
-    sent = dealt.groupBy("cell").applyInArrow(_hashes_by_bucket(cells), "bucket long, cell long, hashes binary, several binary")
+    sent = dealt.groupBy("cell").applyInArrow(_hashes_by_bucket(buckets), "bucket long, cell long, hashes binary, several binary")
     repeated = sent.groupBy("bucket").applyInArrow(_repeated, "cell long, hashes binary")
     pieces = dealt.groupBy("cell").cogroup(repeated.groupBy("cell"))
     pieces = pieces.applyInArrow(
-        _pieces_by_bucket(cells), "bucket long, cell long, rows binary, ids binary, starts binary, lengths binary, data binary"
+        _pieces_by_bucket(buckets), "bucket long, cell long, rows binary, ids binary, starts binary, lengths binary, data binary"
     )
     spans = pieces.groupBy("bucket").applyInArrow(_spans_by_cell, "cell long, rows binary, starts binary, ends binary")
     fields = ", ".join(f"`{name}` {kind}" for name, kind in dealt.dtypes if name not in ("cell", "_bytes"))
