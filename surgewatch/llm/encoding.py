@@ -128,9 +128,17 @@ def word_tokenizer(path: str) -> WordwiseEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    model = tokenizer.model
 
     def encode_words(words: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Lower-case ASCII words need no normalising and splitting, so the model takes them as they are."""
+        plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        others = [word for word, is_plain in zip(words, plain, strict=True) if not is_plain]
+        rest = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [
+            [token.id for token in model.tokenize(word)] if is_plain else next(rest).ids
+            for word, is_plain in zip(words, plain, strict=True)
+        ]
 
     def parts(word: str) -> tuple[str, ...]:
         stem, end = (word[:-1], word[-1:]) if word[-1:] in (".", ",") else (word, "")

@@ -35,7 +35,7 @@ BANDS, ROWS = 45, 7
 MINIMA = BANDS * ROWS
 SHARED, TOTAL = 80, 100  # linked when TOTAL * intersection >= SHARED * union
 AGREEMENT = 0.68  # five standard errors below 0.8
-NEIGHBOURS = 4
+NEIGHBOURS = 2
 LARGE_BUCKET = 5000
 BROADCAST_BUCKETS = 100_000
 WORDS_KEPT = 600_000
@@ -218,7 +218,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     pairs = materialize(candidate_pairs(compared), "checkpoint")
     tops = materialize(agreeing(pairs.where("first"), compared), "checkpoint")
     others = materialize(agreeing(pairs.where("not first"), compared), "checkpoint")
-    needed = tops.union(others).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    agreed = tops.union(others)
+    needed = agreed.select(F.col("a").alias("doc_id")).union(agreed.select("b")).distinct()
     sets = pair_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     sets = materialize(sets, "checkpoint")
 
