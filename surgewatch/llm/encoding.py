@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
-VOCABULARY_LIMIT = 600_000
+VOCABULARY_LIMIT = 400_000
+
+
+_HELPERS: dict[object, object] = {}
+
+
+def process_helper(key: object, make: Callable[[], object]) -> object:
+    """A helper that a worker process keeps for its later tasks.
+
+    Only the one used last is kept, so that the vocabularies of successive jobs do not add up.
+    """
+    if key not in _HELPERS:
+        _HELPERS.clear()
+        _HELPERS[key] = make()
+    return _HELPERS[key]
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[str]]]:
@@ -118,13 +131,16 @@ class WordwiseEncoder:
         return np.split(ids, ends[cuts[1:-1]]) if texts else []
 
 
-@cache
 def word_tokenizer(path: str) -> WordwiseEncoder:
     """An encoder for a lower-casing ``tokenizers`` file that drops white space and splits off punctuation.
 
     Such a tokenizer treats the stretches between spaces and line feeds on their own, so a text's ids
     (without added special tokens) are those of the stretches. It is kept for later tasks of the process.
     """
+    return process_helper(("words", path), lambda: _word_tokenizer(path))
+
+
+def _word_tokenizer(path: str) -> WordwiseEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)

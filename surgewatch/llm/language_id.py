@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.encoding import text_slices
+from surgewatch.llm.encoding import process_helper, text_slices
 
 DIMENSIONS = 1024
 TRAINING_DOCUMENTS = 20_000
@@ -73,7 +73,7 @@ class Profiles:
     def _letter(self, point: int) -> np.ndarray:
         if point not in self.letters:
             signs = np.random.default_rng(point).integers(0, 2, self.dimensions)
-            self.letters[point] = (2 * signs - 1).astype(np.float32)
+            self.letters[point] = (2 * signs - 1).astype(np.int8)
         return self.letters[point]
 
     def _run(self, run: tuple[int, ...]) -> np.ndarray:
@@ -93,7 +93,7 @@ class Profiles:
         for start in range(0, len(known), width):
             if len(self.runs) > self.limit:
                 self.runs.clear()
-            vectors = np.stack([self._run(tuple(run)) for run in known[start : start + width].tolist()])
+            vectors = np.stack([self._run(tuple(run)) for run in known[start : start + width].tolist()]).astype(np.float32)
             here = (place >= start) & (place < start + width) if len(known) > width else slice(None)
             cells = owner[here] * len(vectors) + place[here] - start
             counts = np.bincount(cells, minlength=height * len(vectors)).reshape(height, -1)
@@ -115,7 +115,7 @@ def learn_prototypes(
     sample = labelled.where(F.pmod(mark, F.lit(every)) == 0).repartition(TRAINING_TASKS, mark)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        profiles, sums = Profiles(dimensions), {}
+        profiles, sums = process_helper(("profiles", dimensions), lambda: Profiles(dimensions)), {}
         for batch in batches:
             langs = batch.column(1).to_pylist()
             for first, texts in text_slices(batch.column(0)):
@@ -138,7 +138,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     matrix = np.stack([*prototypes.values(), np.zeros(dimensions)]).astype(np.float32).T
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        profiles = Profiles(dimensions)
+        profiles = process_helper(("profiles", dimensions), lambda: Profiles(dimensions))
         for batch in batches:
             for first, texts in text_slices(batch.column(batch.num_columns - 1)):
                 found = profiles.bundle(texts)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgewatch.llm.components import connected_components
-from surgewatch.llm.encoding import text_slices
+from surgewatch.llm.encoding import process_helper, text_slices
 from surgewatch.llm.spreading import with_group_minimum
 from surgewatch.session import materialize
 
@@ -38,7 +38,7 @@ AGREEMENT = 0.68  # five standard errors below 0.8
 NEIGHBOURS = 2
 LARGE_BUCKET = 5000
 BROADCAST_BUCKETS = 100_000
-WORDS_KEPT = 600_000
+WORDS_KEPT = 200_000
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -52,14 +52,9 @@ class _WordHashes(dict):
         return found
 
 
-@cache
-def _word_hashes() -> _WordHashes:
-    return _WordHashes()
-
-
 def word_pairs(text: str) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct word pairs."""
-    hashes = _word_hashes()
+    hashes = process_helper("word hashes", _WordHashes)
     if len(hashes) > WORDS_KEPT:
         hashes.clear()
     words = text.encode("utf-8", "surrogatepass").lower().split()

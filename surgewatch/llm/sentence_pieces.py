@@ -14,7 +14,6 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.encoding import WordwiseEncoder, text_slices
+from surgewatch.llm.encoding import WordwiseEncoder, process_helper, text_slices
 
 SPACE_MARK = "▁"
 # Field numbers and values of the model format.
@@ -151,10 +150,9 @@ class PieceCodec:
         return [text[1:] if self.model["dummy_prefix"] and text[:1] == " " else text for text in texts]
 
 
-@cache
 def piece_codec(path: str) -> PieceCodec:
     """The codec for a model file, kept for later tasks of the process."""
-    return PieceCodec(path)
+    return process_helper(("pieces", path), lambda: PieceCodec(path))
 
 
 def encode_documents(docs: DataFrame, model_path: str, with_ids: bool = True) -> DataFrame:
