@@ -180,7 +180,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passed = []
-            for ours, theirs in zip(batch.column("pairs_a").to_pylist(), batch.column("pairs_b").to_pylist(), strict=True):
+            for ours, theirs in zip(batch.column("pairs_a"), batch.column("pairs_b"), strict=True):
+                ours, theirs = ours.as_py(), theirs.as_py()  # one pair at a time: sets can be large
                 total = (len(ours) + len(theirs)) // 8
                 both = np.concatenate([np.frombuffer(ours, np.uint64), np.frombuffer(theirs, np.uint64)])
                 both.sort()
