@@ -5,11 +5,11 @@ white space, is a single JSON object whose member ``eoiId`` is a string and whos
 ``time`` is an integer (no fraction or exponent) that fits a bigint. Member names are
 case-sensitive and other members are ignored.
 
-Parsing uses Spark's VARIANT parser (``try_parse_json``), which is strict about the JSON
-grammar (no NaN, comments, single quotes or leading zeros) and keeps the JSON type of each
-member, so ``"time": 1.0`` or ``"time": "1"`` can be told apart from ``"time": 1``. It stops
-after the first value, so a second check wraps the text in an array: ``[text]`` must hold
-exactly one element and ``[text,0]`` exactly two, which rules out any trailing content.
+The text is parsed once, as the first element of an array whose second element is a marker.
+If the array has exactly these two elements, the text is one JSON value with nothing after it.
+``eoiId`` and ``time`` are read as VARIANT, which keeps the JSON type, so ``"time": 1.0`` or
+``"time": "1"`` can be told apart from ``"time": 1``. Long numbers, deep nesting and repeated
+names in other members do not matter; of a repeated ``eoiId`` or ``time`` the last one counts.
 """
 
 from __future__ import annotations
@@ -27,46 +27,46 @@ QUARANTINE_REASONS = ("empty", "not_utf8", "not_json", "bad_eoi_id", "bad_time")
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _member_type(doc: Column, name: str) -> Column:
-    member = F.variant_get(doc, f"$.{name}", "variant")
-    return F.schema_of_variant(member)
+_MARKER = "end of text"
+_SCHEMA = f"array<struct<eoiId variant, time variant, `{_MARKER}` boolean>>"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
+}
 
 
-def _single_json_value(text: Column) -> Column:
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce((one == 1) & (two == 2), F.lit(False))
-
-
-def event_json_reason(text: Column, doc: Column) -> Column:
-    """Why ``text`` is not a valid event, or NULL when it is; ``doc`` is ``try_parse_json(text)``."""
+def _decoded(text: Column, values: Column) -> Column:
+    """Reason, ``eoi_id`` and ``time_ms`` of one text; ``values`` is the parsed array."""
+    event = F.get(values, F.lit(0))
     blank = text.isNull() | (F.length(F.btrim(text, F.lit(JSON_WHITESPACE))) == 0)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
-    eoi_type = _member_type(doc, "eoiId")
-    time_type = _member_type(doc, "time")
-    return (
+    single = (F.size(values) == 2) & event.isNotNull() & F.get(values, F.lit(1))[_MARKER]
+    is_text = F.schema_of_variant(event["eoiId"]) == "STRING"
+    is_integer = F.schema_of_variant(event["time"]).isin(*_INTEGER_TYPES)
+    reason = (
         F.when(blank, F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(~is_object | ~_single_json_value(text), F.lit("not_json"))
-        .when(~F.coalesce(eoi_type == "STRING", F.lit(False)), F.lit("bad_eoi_id"))
-        .when(~F.coalesce(time_type.isin(*_INTEGER_TYPES), F.lit(False)), F.lit("bad_time"))
+        .when(~F.coalesce(single, F.lit(False)), F.lit("not_json"))
+        .when(~F.coalesce(is_text, F.lit(False)), F.lit("bad_eoi_id"))
+        .when(~F.coalesce(is_integer, F.lit(False)), F.lit("bad_time"))
+    )
+    return F.struct(
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.try_variant_get(event["eoiId"], "$", "string")).alias("eoi_id"),
+        F.when(reason.isNull(), F.try_variant_get(event["time"], "$", "bigint")).alias("time_ms"),
     )
 
 
 def decode_event_json(df: DataFrame, text_col: str) -> DataFrame:
     """Add ``eoi_id``, ``time_ms`` and ``reason`` (NULL when valid) decoded from ``text_col``.
 
-    The VARIANT document is built once in its own projection and shared by the checks and
-    the extraction. ``eoi_id`` is the decoded string exactly (escapes decoded, no trimming).
+    ``eoi_id`` is the decoded string exactly (escapes decoded, no trimming). The result is exploded
+    from an array of one, because Spark would copy the parsing into any filter on a plain projection.
     """
     text = F.col(text_col)
-    parsed = df.withColumn("_doc", F.try_parse_json(text))
-    doc = F.col("_doc")
-    reason = event_json_reason(text, doc)
-    out = (
-        parsed
-        .withColumn("reason", reason)
-        .withColumn("eoi_id", F.when(F.col("reason").isNull(), F.variant_get(doc, "$.eoiId", "string")))
-        .withColumn("time_ms", F.when(F.col("reason").isNull(), F.variant_get(doc, "$.time", "bigint")))
-    )
-    return out.drop("_doc")
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":true}}]'))
+    parsed = F.array(F.from_json(marked, _SCHEMA, _STRICT))
+    decoded = df.withColumn("_decoded", F.explode(F.transform(parsed, lambda values: _decoded(text, values))))
+    return decoded.withColumns({name: F.col(f"_decoded.{name}") for name in ("reason", "eoi_id", "time_ms")}).drop("_decoded")

@@ -37,8 +37,13 @@ def events_with_event_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decoded_message_events(spark: SparkSession, root: str) -> DataFrame:
-    """Valid message payloads decoded into typed events, repeated deliveries kept."""
-    return decode_messages(read_table(spark, root, "event_messages")).events
+    """Valid message payloads decoded into typed events, repeated deliveries kept.
+
+    The others are written to a quarantine table below the shared checkpoint folder.
+    """
+    decoded = decode_messages(read_table(spark, root, "event_messages"))
+    decoded.quarantine.write.parquet(fresh_dir(spark, "message-quarantine"))
+    return decoded.events
 
 
 def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +58,7 @@ def message_quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def decoded_events_once(spark: SparkSession, root: str) -> DataFrame:
     """Decoded events with each delivered record kept once."""
-    return dedupe_deliveries(decoded_message_events(spark, root))
+    return dedupe_deliveries(decode_messages(read_table(spark, root, "event_messages")).events)
 
 
 def landed_event_stream(spark: SparkSession, root: str) -> DataFrame:

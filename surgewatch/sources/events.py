@@ -6,12 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from surgewatch.functions.payload import decode_event_json
 from surgewatch.functions.time import epoch_ms_to_timestamp
-from surgewatch.schemas import EVENT_WIRE
-
-_CORRUPT = "_corrupt_record"
 
 
 class JsonEvents(NamedTuple):
@@ -22,31 +19,14 @@ class JsonEvents(NamedTuple):
 def read_events_json(spark: SparkSession, path: str, streaming: bool = False) -> JsonEvents:
     """Read one ``{"eoiId": ..., "time": ...}`` object per line with the fixed event schema.
 
-    Lines that do not parse, or lack a non-null ``eoiId`` or ``time``, go to ``quarantine``
-    with the raw line. Nothing is inferred, and ``eoiId`` text is kept exactly (case, spaces
-    and Unicode). ``streaming=True`` reads the folder as a file stream with the same rules.
+    Lines follow the rules for message payloads (:mod:`surgewatch.functions.payload`); all others go to
+    ``quarantine`` with the raw line and the reason. ``eoiId`` text is kept exactly (case, spaces and
+    Unicode). ``streaming=True`` reads the folder as a file stream with the same rules.
     """
-    schema = T.StructType([*EVENT_WIRE.fields, T.StructField(_CORRUPT, T.StringType())])
-    reader = spark.readStream if streaming else spark.read
-    raw = (
-        reader.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .json(path)
-    )
-    # Spark refuses a query over raw JSON that reads only the corrupt-record column, so the
-    # check below always reads the parsed fields alongside it.
-    good = F.col(_CORRUPT).isNull() & F.col("eoiId").isNotNull() & F.col("time").isNotNull()
-    flagged = raw.withColumn("_good", good)
-    events = flagged.filter("_good").select(F.col("eoiId").alias("eoi_id"), F.col("time").alias("time_ms"))
-    quarantine = flagged.filter(~F.col("_good")).select(
-        F.coalesce(F.col(_CORRUPT), F.to_json(F.struct("eoiId", "time"))).alias("line"),
-        F.when(F.col(_CORRUPT).isNotNull(), F.lit("not_json"))
-        .when(F.col("eoiId").isNull(), F.lit("bad_eoi_id"))
-        .otherwise(F.lit("bad_time"))
-        .alias("reason"),
-    )
-    return JsonEvents(events, quarantine)
+    lines = (spark.readStream if streaming else spark.read).text(path).withColumnRenamed("value", "line")
+    decoded = decode_event_json(lines, "line")
+    events = decoded.filter(F.col("reason").isNull()).select("eoi_id", "time_ms")
+    return JsonEvents(events, decoded.filter(F.col("reason").isNotNull()).select("line", "reason"))
 
 
 def assign_event_time(events: DataFrame) -> DataFrame:

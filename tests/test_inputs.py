@@ -42,6 +42,13 @@ PAYLOADS = [
     b'{"eoiId": "a","time": 1e3}',
     b'{"eoiId": "a","time": 9223372036854775808}',
     b'{"eoiId": "a","time": true}',
+    b'{"eoiId": "a","time": 1,"x": 1,"x": 2,"y": {"z": 1,"z": 2}}',
+    b'{"eoiId": "a","time": 1,"x": ' + b"9" * 1200 + b"}",
+    b'{"eoiId": "a","time": 1,"x": ' + b"[" * 1100 + b"]" * 1100 + b"}",
+    b'{"eoiId": "a","time": 1},{"eoiId": "b","time": 2}',
+    b'"eoiId"',
+    b"17",
+    b"null",
 ]
 
 
@@ -112,6 +119,11 @@ def test_json_lines_reader(spark, scratch):
         '{"time": 4}',
         'not json at all',
         '{"eoiId": "c", "time": "x"}',
+        '{"eoiId": 17, "time": 1}',
+        '{"eoiId": {"a": 1}, "time": 1}',
+        '{"eoiId": "a", "time": 1} and more',
+        "{'eoiId': 'a', 'time': 1}",
+        '[{"eoiId": "a", "time": 1}, {"eoiId": "b", "time": 2}]',
     ]
     path = os.path.join(scratch, "events")
     os.makedirs(path)
@@ -120,7 +132,7 @@ def test_json_lines_reader(spark, scratch):
     got = read_events_json(spark, path)
     rows = collections.Counter((r.eoi_id, r.time_ms) for r in got.events.collect())
     assert rows == collections.Counter({("a-1:x", 1): 2, (" A-1:x ", 2): 1, ("sensör:暑", 3): 1})
-    assert got.quarantine.count() == 4
+    assert {r.line for r in got.quarantine.collect()} == set(lines[4:])
 
 
 def test_assign_event_time(spark):
