@@ -260,7 +260,7 @@ def level_progress(ranked: DataFrame, levels: DataFrame, breaches: DataFrame) ->
     neg = F.lit(-1)
     return rows.select(
         F.lit(False).alias("breached"), _KEY, F.col("level").cast("int"),
-        F.when(gated, neg).otherwise(F.col("_n")).cast("int").alias("event_count"),
+        F.when(gated, neg).otherwise(F.col("_n")).cast("long").alias("event_count"),
         F.when(gated, neg.cast("long")).otherwise(level_start).alias("start_ms"),
         F.when(gated, neg.cast("long")).otherwise(F.col("_last_ms")).alias("end_ms"),
         F.when(gated, neg.cast("long")).otherwise(F.col("_last_ms") - level_start).alias("duration_ms"),

@@ -2,7 +2,7 @@
 
 Only the tables are read; assembly, validation and the current-control aggregate run in
 Spark (:mod:`surgewatch.operators.rules`), with filters pushed to the database where the
-JDBC source can. Pass ``partition_column`` with bounds to read a large table in parallel.
+JDBC source can. Each table is read in one task; they are as large as the rule catalogue.
 """
 
 from __future__ import annotations

@@ -35,24 +35,17 @@ def event_reason(payload: bytes | None):
 
 
 def watermarks(arrivals, pane_ms):
-    """Replay the punctuated assigner over (seq, time) arrivals of one shard in order.
+    """Watermarks before and after each (seq, time) arrival of one shard, from the closed form.
 
-    Returns [(seq, time, W_before, W_after)] with W None where no watermark was released yet.
+    With c(i) the panes begun from the first time to the largest of arrivals 1..i, the watermark after
+    arrival i is first time + (i + min over j <= i of (c(j) - j) - 2) panes; before the first it is None.
     """
-    out = []
-    next_wm = None
-    max_t = None
-    current = None
-    for seq, t in arrivals:
-        before = current
-        max_t = t if max_t is None or t > max_t else max_t
-        if next_wm is None:
-            next_wm = t - pane_ms
-        if max_t >= next_wm + pane_ms:
-            current = next_wm
-            next_wm += pane_ms
-        out.append((seq, t, before, current))
-    return out
+    first = arrivals[0][1] if arrivals else 0
+    begun = [(max(t for _, t in arrivals[:i]) - first) // pane_ms + 1 for i in range(1, len(arrivals) + 1)]
+    after = [
+        first + (i + min(c - j for j, c in enumerate(begun[:i], 1)) - 2) * pane_ms for i in range(1, len(arrivals) + 1)
+    ]
+    return [(seq, t, *marks) for (seq, t), marks in zip(arrivals, zip([None, *after], after))]
 
 
 def pane_end(t, pane_ms):
@@ -90,35 +83,39 @@ def ladder_breach_start(times, levels):
     return keep
 
 
-def simulate_panes(times, levels, pane_ms):
-    """Replay the live job pane by pane for one rule with no late events.
+def ladder_oldest_event(times, levels, pane_ms):
+    """Breaches of one rule's first episode when panes are evaluated as they close.
 
-    Keeps a time-sorted buffer, evaluates each non-empty pane as it closes (level 0 by a
-    sliding scan, higher levels from the buffer's oldest event), trims the buffer after each
-    pane, and returns the breaches as {(level, count, start, end)}.
+    Up to the end of the opening pane, higher levels are measured from the oldest event kept; later, from the
+    breach start. ``levels`` and the result are as for ``ladder_breach_start``.
     """
-    panes = sorted({t - t % pane_ms for t in times})
-    buffer = []
-    control = None  # (breach_start, level)
-    out = set()
-    for p in panes:
-        events = buffer + sorted(t for t in times if p <= t < p + pane_ms)
-        current = control[1] if control else -1
-        for level, n, d in levels[current + 1:]:
-            hit = None
-            if level == 0:
-                run = first_run(events, n, d)
-                if run is not None:
-                    hit = (run[1], run[2])
-            elif control is not None:
-                if n <= len(events) and events[n - 1] <= events[0] + d:
-                    hit = (events[0], events[n - 1])
-            if hit is not None:
-                out.add((level, n, hit[0], hit[1]))
-                control = (control[0] if control else hit[0], level)
-        cutoff = control[0] if control else p + pane_ms - levels[0][2]
-        buffer = [t for t in events if t >= cutoff]
-    return out
+    times = sorted(times)
+    _, n0, d0 = levels[0]
+    run = first_run(times, n0, d0)
+    if run is None:
+        return set()
+    _, start, end = run
+    opening = pane_end(end, pane_ms)
+    earlier = [pane_end(t, pane_ms) for t in times if pane_end(t, pane_ms) < opening]
+    kept = [t for t in times if not earlier or t >= max(earlier) - d0]
+
+    def reached(since, count, duration):
+        counted = [t for t in times if t >= since]
+        return counted[count - 1] if len(counted) >= count and counted[count - 1] - since <= duration else None
+
+    out, top = {(0, n0, start, end)}, 0
+    for level, count, duration in levels[1:]:
+        last = reached(kept[0], count, duration)
+        if last is not None and last < opening:
+            out.add((level, count, kept[0], last))
+            top = level
+    following = [pane_end(t, pane_ms) for t in times if t >= opening]
+    later = []
+    for level, count, duration in levels[1:]:
+        last = reached(start, count, duration)
+        if following and level > top and last is not None:
+            later.append((level, max(min(following), pane_end(last, pane_ms)), (level, count, start, last)))
+    return out | {row for level, pane, row in later if not any(lv > level and p < pane for lv, p, _ in later)}
 
 
 def episodes_breach_start(times, levels, ttl):

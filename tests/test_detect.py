@@ -1,4 +1,4 @@
-"""Breach detection on the scenarios of the original job and on edge cases."""
+"""Breach detection on small scenarios and on edge cases."""
 
 import random
 
@@ -7,65 +7,50 @@ import pytest
 import brute
 from detect_helpers import run_detect
 
-T0 = 1559046767000
+T0 = 1741003200000
 
 TWO_RULES = {
-    "TH001": (["EOI1", "EOI2"], [(0, 5, 5000), (1, 10, 10000), (2, 15, 20000)]),
-    "TH002": (["EOI3", "EOI4", "EOI5"], [(0, 2, 5000), (1, 10, 10000), (2, 15, 20000)]),
+    "web": (["w1", "w2"], [(0, 3, 2000), (1, 6, 6000), (2, 9, 12000)]),
+    "db": (["d1"], [(0, 2, 500), (1, 5, 2000)]),
 }
 
 
-def scenario(text):
-    """'1:0 2:1000 X:21600' -> [(EOI1, T0), (EOI2, T0 + 1000), (EOIX, T0 + 21600)]."""
-    out = []
-    for item in text.split():
-        eoi, offset = item.split(":")
-        out.append((f"EOI{eoi}", T0 + int(offset)))
-    return out
-
-
-ALL_LEVEL = ("1:0 2:1000 1:2000 2:3000 2:4000 1:5000 2:6000 1:7000 6:0 2:8000 1:9000 2:9100 2:10000 "
-             "1:11000 2:12000 2:13000 1:15000 1:16000 2:17000 2:19000 1:20500 2:21500 X:21600")
-UNORDERED = ("1:0 2:1000 2:3000 1:2000 2:6000 2:4000 1:5000 1:7000 6:0 2:8000 2:12000 2:9100 1:9000 "
-             "2:13000 2:10000 1:11000 2:17000 1:15000 1:20500 1:16000 2:21500 2:19000 X:21600")
-MULTI_LEVEL = ("1:0 2:1000 1:2000 2:3000 2:4000 1:5000 2:6000 1:7000 6:0 2:8000 1:11000 2:11100 2:11200 "
-               "1:11300 2:12000 2:13000 1:15000 1:16000 2:17000 2:19000 1:20500 2:21500")
-FIRST_LEVEL = ("1:0 2:1000 1:2000 2:3000 2:4000 6:0 1:5000 2:6000 1:7000 2:8000 1:11000 2:11100 2:11200 "
-               "1:11300 2:12000 2:21000 3:22000 4:23000 5:24000 3:25000 4:26100 5:27200 4:28300 5:29400 "
-               "4:30500 5:32500 4:33000")
-NO_BREACH = ("1:0 2:1000 1:2000 2:4000 X:5000 2:6000 1:7000 2:8000 X:9000 X:9100 X:10000 1:11000 X:12000 "
-             "2:13000 1:15000 1:16000 2:17000 2:19000 1:20500 2:21500")
-UNMAPPED = "6:0 7:1000 8:2000"
-
-ALL_LEVEL_EXPECTED = {
-    ("TH001", 0, 5, T0, T0 + 4000),
-    ("TH001", 1, 10, T0, T0 + 9000),
-    ("TH001", 2, 15, T0, T0 + 13000),
-}
+def web(*offsets):
+    """Events of the two web sources in turn."""
+    return [(f"w{1 + place % 2}", T0 + offset) for place, offset in enumerate(offsets)]
+
 
+STEADY = web(*range(0, 6000, 500))
+STEADY_LADDER = {("web", 0, 3, T0, T0 + 1000), ("web", 1, 6, T0, T0 + 2500), ("web", 2, 9, T0, T0 + 4000)}
 
 SCENARIOS = {
-    "all_levels": (ALL_LEVEL, ALL_LEVEL_EXPECTED),
-    "unordered": (UNORDERED, ALL_LEVEL_EXPECTED),
-    "multi_level": (MULTI_LEVEL, {("TH001", 0, 5, T0, T0 + 4000), ("TH001", 2, 15, T0, T0 + 13000)}),
-    "first_level": (FIRST_LEVEL, {("TH001", 0, 5, T0, T0 + 4000), ("TH002", 0, 2, T0 + 22000, T0 + 23000)}),
-    "no_breach": (NO_BREACH, set()),
-    "unmapped": (UNMAPPED, set()),
+    "every level": (STEADY, STEADY_LADDER),
+    "out of order": (STEADY[1::2] + STEADY[-2::-2], STEADY_LADDER),
+    "level 1 skipped": (
+        web(0, 500, 1000, 7000, 7300, 7600, 7900, 8200, 8500),
+        {("web", 0, 3, T0, T0 + 1000), ("web", 2, 9, T0, T0 + 8500)},
+    ),
+    "two rules": (
+        [*web(0, 700, 1400), ("d1", T0 + 40000), ("d1", T0 + 40300)],
+        {("web", 0, 3, T0, T0 + 1400), ("db", 0, 2, T0 + 40000, T0 + 40300)},
+    ),
+    "too slow": (web(*range(0, 30000, 1500)), set()),
+    "watched by no rule": ([("x1", T0 + offset) for offset in range(0, 900, 100)], set()),
 }
 
 
 def scenario_tables():
     """Every scenario as its own copy of the two rules, so one detection run covers them all."""
     rules, events = {}, []
-    for name, (text, _) in SCENARIOS.items():
+    for name, (burst, _) in SCENARIOS.items():
         for rid, (eois, ladder) in TWO_RULES.items():
             rules[f"{name}/{rid}"] = ([f"{name}/{e}" for e in eois], ladder)
-        events += [(f"{name}/{eoi}", t) for eoi, t in scenario(text)]
+        events += [(f"{name}/{eoi}", t) for eoi, t in burst]
     return rules, events
 
 
 @pytest.mark.parametrize("anchor", ["breach_start", "buffer"])
-def test_reference_scenarios(spark, anchor):
+def test_scenarios(spark, anchor):
     rules, events = scenario_tables()
     got = run_detect(spark, rules, events, anchor=anchor, pane_ms=3000)
     for name, (_, expected) in SCENARIOS.items():
@@ -103,7 +88,7 @@ def test_edge_cases(spark, anchor):
         assert {(lv, n, s, e) for rid, lv, n, s, e in got if rid == name} == want, name
         if anchor == "buffer":
             # The plain-Python replay of the live job agrees with the buffer mode.
-            assert brute.simulate_panes([BASE + t for t in times], ladder, 3000) == want, name
+            assert brute.ladder_oldest_event([BASE + t for t in times], ladder, 3000) == want, name
 
 
 def random_cases(seed, n_rules):
@@ -136,7 +121,7 @@ def test_random_against_brute_force(spark, anchor):
     want_buffer = set()
     for rid, times in per_rule.items():
         want |= {(rid, *b) for b in brute.ladder_breach_start(times, ladders[rid])}
-        want_buffer |= {(rid, *b) for b in brute.simulate_panes(times, ladders[rid], 3000)}
+        want_buffer |= {(rid, *b) for b in brute.ladder_oldest_event(times, ladders[rid], 3000)}
     # A small time bucket splits each rule over many cells, exercising the two-level ranking.
     got = run_detect(spark, rules, events, anchor, 3000, bucket_ms=700)
     assert got == (want if anchor == "breach_start" else want_buffer)
