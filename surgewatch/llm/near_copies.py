@@ -35,7 +35,7 @@ BANDS, ROWS = 45, 7
 MINIMA = BANDS * ROWS
 SHARED, TOTAL = 80, 100  # linked when TOTAL * intersection >= SHARED * union
 AGREEMENT = 0.68  # five standard errors below 0.8
-NEIGHBOURS = 2
+NEIGHBOURS = 4
 LARGE_BUCKET = 5000
 BROADCAST_BUCKETS = 100_000
 WORDS_KEPT = 200_000
