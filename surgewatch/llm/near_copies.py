@@ -8,7 +8,8 @@ Each set has 315 minima of universal hash functions, in 45 bands of 7. Sets that
 a bucket, each set is compared with the smallest id and with its neighbours in the order of the minima that
 follow the band, so the work grows with the bucket and not with its square. A pair passes if its signatures agree well
 enough, and is linked if its full sets confirm it. Pairs with the smallest id come first; neighbours are confirmed
-only where they would join two components.
+only where they would join two components. Buckets that still hold several components are then searched in full:
+each set meets every set of another component there, in blocks, so no pair that shares a bucket is missed.
 
 A pair at the threshold shares a bucket with a probability of 0.99997, and a more similar one with more.
 Defined cases: a null or empty text, or one of white space, has no set and is linked with nothing; repeated rows
@@ -37,6 +38,7 @@ SHARED, TOTAL = 80, 100  # linked when TOTAL * intersection >= SHARED * union
 AGREEMENT = 0.68  # five standard errors below 0.8
 NEIGHBOURS = 4
 LARGE_BUCKET = 5000
+BLOCK = 4000
 BROADCAST_BUCKETS = 100_000
 WORDS_KEPT = 200_000
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -174,6 +176,12 @@ def pair_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, pairs binary")
 
 
+def sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The full sets of the documents in ``pairs``."""
+    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    return pair_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
@@ -202,6 +210,44 @@ def across(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return pairs.where("in_a != in_b").select("a", "b")
 
 
+def remaining_pairs(signed: DataFrame, components: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` that share a bucket, lie in two components and have signatures and sizes near enough.
+
+    In each bucket, the sets outside its smallest component are the left side and all its sets the right side. Both
+    are dealt to blocks, and a task compares one block with another. A large component is never compared with itself
+    if it is the smallest one, so one that fills a bucket costs no more than the sets around it.
+    """
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, sizes, groups, left = (block.column(name).to_numpy() for name in ("doc_id", "n_shingles", "component", "left"))
+        marks = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint8).reshape(-1, MINIMA)
+        right = np.flatnonzero(~left)
+        found_a, found_b = [], []
+        for row in np.flatnonzero(left):
+            small, large = np.minimum(sizes[right], sizes[row]), np.maximum(sizes[right], sizes[row])
+            others = right[(groups[right] != groups[row]) & (TOTAL * small >= SHARED * large)]
+            near = others[np.count_nonzero(marks[others] == marks[row], axis=1) >= AGREEMENT * MINIMA]
+            found_a.append(np.maximum(ids[near], ids[row]))
+            found_b.append(np.minimum(ids[near], ids[row]))
+        empty = [np.empty(0, np.int64)]
+        return pa.table({"a": np.concatenate(found_a or empty), "b": np.concatenate(found_b or empty)})
+
+    known = components.withColumnRenamed("node", "doc_id")
+    placed = signed.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    keys = placed.select("doc_id", "component", F.explode("bands").alias("key"))
+    held = keys.groupBy("key").agg(F.count("*").alias("held"), F.min("component").alias("low"), F.max("component").alias("high"))
+    members = keys.join(held.where("low != high"), "key")
+    blocks = F.ceil(F.col("held") / BLOCK)
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    every = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    as_right = F.transform(every, lambda other: F.struct(other.alias("x"), own.alias("y"), F.lit(False).alias("left")))
+    as_left = F.transform(every, lambda other: F.struct(own.alias("x"), other.alias("y"), F.lit(True).alias("left")))
+    sides = F.when(F.col("component") == F.col("low"), as_right).otherwise(F.concat(as_right, as_left))
+    dealt = members.select("doc_id", "component", "key", F.explode(sides).alias("side")).select("*", "side.*").drop("side")
+    dealt = dealt.join(signed.select("doc_id", "n_shingles", "signature"), "doc_id")
+    return dealt.groupBy("key", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``."""
     signed = materialize(signatures(docs), "checkpoint")
@@ -209,19 +255,20 @@ def near_copies(docs: DataFrame) -> DataFrame:
     classes = with_group_minimum(with_set.select("doc_id", "n_shingles", "digest"), ["digest"], "doc_id", "class_id")
     classes = materialize(classes, "checkpoint")
     firsts = classes.where("doc_id = class_id").select("doc_id").distinct()
-    compared = with_set.select("doc_id", "signature", "bands").join(firsts, "doc_id").dropDuplicates(["doc_id"])
+    compared = with_set.select("doc_id", "n_shingles", "signature", "bands").join(firsts, "doc_id").dropDuplicates(["doc_id"])
 
     pairs = materialize(candidate_pairs(compared), "checkpoint")
     tops = materialize(agreeing(pairs.where("first"), compared), "checkpoint")
     others = materialize(agreeing(pairs.where("not first"), compared), "checkpoint")
     agreed = tops.union(others)
-    needed = agreed.select(F.col("a").alias("doc_id")).union(agreed.select("b")).distinct()
-    sets = pair_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    sets = materialize(sets, "checkpoint")
+    sets = materialize(sets_of(docs, agreed), "checkpoint")
 
     links = materialize(confirmed(tops, sets), "checkpoint")
     more = confirmed(across(others, connected_components(links)), sets)
-    components = connected_components(links.union(more)).withColumnRenamed("node", "class_id")
+    joined = connected_components(links.union(more))
+    rest = materialize(remaining_pairs(compared, joined), "checkpoint")
+    last = confirmed(rest, sets_of(docs, rest))
+    components = connected_components(joined.toDF("a", "b").union(last)).withColumnRenamed("node", "class_id")
 
     linked = classes.join(components, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
     alone = signed.where("digest is null or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

@@ -107,7 +107,11 @@ def jaccard_components(texts):
     return sets, root
 
 
-def test_near_copies_equal_all_pairs(docs, empty, spark):
+@pytest.mark.parametrize(("neighbours", "block"), [(4, 4000), (1, 5)])
+def test_near_copies_equal_all_pairs(docs, empty, spark, monkeypatch, neighbours, block):
+    """Neighbours and blocks decide how the search runs, not what it finds."""
+    monkeypatch.setattr(near_copies, "NEIGHBOURS", neighbours)
+    monkeypatch.setattr(near_copies, "BLOCK", block)
     texts = list(TEXTS)
     for _ in range(60):  # chains of edits, so that some links exist between copies only
         words = texts[rng.integers(20, len(texts)) if len(texts) > 20 else 1].split(" ")
@@ -122,6 +126,16 @@ def test_near_copies_equal_all_pairs(docs, empty, spark):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_remaining_pairs_meet_across_components_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 3)
+    mark = bytes(near_copies.MINIMA)
+    rows = [(i, 100, mark, [1, 2]) for i in range(10)] + [(10, 70, mark, [1]), (11, 100, b"\1" * near_copies.MINIMA, [1])]
+    signed = spark.createDataFrame(rows, "doc_id long, n_shingles long, signature binary, bands array<long>")
+    known = spark.createDataFrame([(i, i % 2) for i in range(10)], "node long, component long")
+    found = {(r.a, r.b) for r in near_copies.remaining_pairs(signed, known).collect()}
+    assert found == {(a, b) for a in range(10) for b in range(a) if (a - b) % 2}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
