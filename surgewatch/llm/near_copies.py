@@ -38,7 +38,7 @@ SHARED, TOTAL = 80, 100  # linked when TOTAL * intersection >= SHARED * union
 AGREEMENT = 0.68  # five standard errors below 0.8
 NEIGHBOURS = 4
 LARGE_BUCKET = 5000
-BLOCK = 4000
+BLOCK, BLOCK_PAIRS = 4000, 4_000_000  # sets in a block, and word pairs in all of them
 BROADCAST_BUCKETS = 100_000
 WORDS_KEPT = 200_000
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -176,10 +176,13 @@ def pair_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, pairs binary")
 
 
-def sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The full sets of the documents in ``pairs``."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    return pair_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+def similar(ours: bytes, theirs: bytes) -> bool:
+    """Whether two full sets are similar enough for a link."""
+    total = (len(ours) + len(theirs)) // 8
+    both = np.frombuffer(ours + theirs, np.uint64).copy()
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return TOTAL * shared >= SHARED * (total - shared)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -187,14 +190,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passed = []
-            for ours, theirs in zip(batch.column("pairs_a"), batch.column("pairs_b"), strict=True):
-                ours, theirs = ours.as_py(), theirs.as_py()  # one pair at a time: sets can be large
-                total = (len(ours) + len(theirs)) // 8
-                both = np.concatenate([np.frombuffer(ours, np.uint64), np.frombuffer(theirs, np.uint64)])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                passed.append(TOTAL * shared >= SHARED * (total - shared))
+            sets = zip(batch.column("pairs_a"), batch.column("pairs_b"), strict=True)
+            passed = [similar(ours.as_py(), theirs.as_py()) for ours, theirs in sets]  # one pair at a time: sets can be large
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
     for side in ("a", "b"):
@@ -210,42 +207,78 @@ def across(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return pairs.where("in_a != in_b").select("a", "b")
 
 
-def remaining_pairs(signed: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs ``a, b`` that share a bucket, lie in two components and have signatures and sizes near enough.
+def _candidates(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """For each left row of a block, the right rows that may be linked to it and are in another component.
 
-    In each bucket, the sets outside its smallest component are the left side and all its sets the right side. Both
-    are dealt to blocks, and a task compares one block with another. A large component is never compared with itself
-    if it is the smallest one, so one that fills a bucket costs no more than the sets around it.
+    A pair may share several buckets and is given in the first of them only.
     """
+    names = ("doc_id", "n_shingles", "component", "low", "left", "key")
+    ids, sizes, groups, low, left, key = (block.column(name).to_numpy() for name in names)
+    marks = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint8).reshape(-1, MINIMA)
+    buckets = block.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    right = np.flatnonzero(~left)
+    for row in np.flatnonzero(left):
+        once = (groups[right] == low[row]) | (ids[right] < ids[row])
+        small, large = np.minimum(sizes[right], sizes[row]), np.maximum(sizes[right], sizes[row])
+        near = right[once & (groups[right] != groups[row]) & (TOTAL * small >= SHARED * large)]
+        near = near[np.count_nonzero(marks[near] == marks[row], axis=1) >= AGREEMENT * MINIMA]
+        first = (buckets[near] == buckets[row]).argmax(axis=1)
+        near = near[buckets[near, first] == key[row]]
+        if len(near):
+            yield int(row), near
+
+
+def _with_candidates(block: pa.Table) -> pa.Table:
+    """The rows of a block that have a candidate in it."""
+    wanted = np.zeros(block.num_rows, bool)
+    for row, near in _candidates(block):
+        wanted[row] = wanted[near] = True
+    return block.filter(pa.array(wanted))
+
+
+def _joining_links(block: pa.Table) -> pa.Table:
+    """Links, confirmed on full sets, that join the components of a block; none between those already joined."""
+    ids, groups = block.column("doc_id").to_numpy(), block.column("component").to_numpy()
+    sets = block.column("pairs")
+    joined = {group: group for group in groups.tolist()}
+    links = []
+    for row, near in _candidates(block):
+        ours = sets[row].as_py()
+        for other in near.tolist():
+            old, new = joined[groups[row]], joined[groups[other]]
+            if old != new and similar(ours, sets[other].as_py()):
+                links.append((int(ids[row]), int(ids[other])))
+                joined = {group: new if now == old else now for group, now in joined.items()}
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def remaining_links(docs: DataFrame, signed: DataFrame, components: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join all components with a link between them in any bucket.
 
-    def compare(block: pa.Table) -> pa.Table:
-        ids, sizes, groups, left = (block.column(name).to_numpy() for name in ("doc_id", "n_shingles", "component", "left"))
-        marks = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint8).reshape(-1, MINIMA)
-        right = np.flatnonzero(~left)
-        found_a, found_b = [], []
-        for row in np.flatnonzero(left):
-            small, large = np.minimum(sizes[right], sizes[row]), np.maximum(sizes[right], sizes[row])
-            others = right[(groups[right] != groups[row]) & (TOTAL * small >= SHARED * large)]
-            near = others[np.count_nonzero(marks[others] == marks[row], axis=1) >= AGREEMENT * MINIMA]
-            found_a.append(np.maximum(ids[near], ids[row]))
-            found_b.append(np.minimum(ids[near], ids[row]))
-        empty = [np.empty(0, np.int64)]
-        return pa.table({"a": np.concatenate(found_a or empty), "b": np.concatenate(found_b or empty)})
-
+    In each bucket, the sets outside its smallest component are the left side and all its sets the right side. Both
+    are dealt to blocks of a bounded number and size of sets, and a task compares one block with another. No pairs
+    are stored: rows with a candidate fetch their full sets, and only links leave a task.
+    """
     known = components.withColumnRenamed("node", "doc_id")
     placed = signed.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    keys = placed.select("doc_id", "component", F.explode("bands").alias("key"))
-    held = keys.groupBy("key").agg(F.count("*").alias("held"), F.min("component").alias("low"), F.max("component").alias("high"))
-    members = keys.join(held.where("low != high"), "key")
-    blocks = F.ceil(F.col("held") / BLOCK)
-    own = F.pmod(F.xxhash64("doc_id"), blocks)
-    every = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    keys = placed.select("doc_id", "n_shingles", "component", F.explode("bands").alias("key"))
+    held = keys.groupBy("key").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_PAIRS)).alias("blocks"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+    )
+    members = keys.drop("n_shingles").join(held.where("low != high").drop("high"), "key")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     as_right = F.transform(every, lambda other: F.struct(other.alias("x"), own.alias("y"), F.lit(False).alias("left")))
     as_left = F.transform(every, lambda other: F.struct(own.alias("x"), other.alias("y"), F.lit(True).alias("left")))
     sides = F.when(F.col("component") == F.col("low"), as_right).otherwise(F.concat(as_right, as_left))
-    dealt = members.select("doc_id", "component", "key", F.explode(sides).alias("side")).select("*", "side.*").drop("side")
-    dealt = dealt.join(signed.select("doc_id", "n_shingles", "signature"), "doc_id")
-    return dealt.groupBy("key", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+    dealt = members.select("doc_id", "component", "low", "key", F.inline(sides))
+    dealt = dealt.join(signed, "doc_id")
+    near = materialize(dealt.groupBy("key", "x", "y").applyInArrow(_with_candidates, dealt.schema), "checkpoint")
+    needed = near.select("doc_id").distinct()
+    sets = pair_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return near.join(sets, "doc_id").groupBy("key", "x", "y").applyInArrow(_joining_links, "a long, b long")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -261,13 +294,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     tops = materialize(agreeing(pairs.where("first"), compared), "checkpoint")
     others = materialize(agreeing(pairs.where("not first"), compared), "checkpoint")
     agreed = tops.union(others)
-    sets = materialize(sets_of(docs, agreed), "checkpoint")
+    needed = agreed.select(F.col("a").alias("doc_id")).union(agreed.select("b")).distinct()
+    sets = pair_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    sets = materialize(sets, "checkpoint")
 
     links = materialize(confirmed(tops, sets), "checkpoint")
     more = confirmed(across(others, connected_components(links)), sets)
     joined = connected_components(links.union(more))
-    rest = materialize(remaining_pairs(compared, joined), "checkpoint")
-    last = confirmed(rest, sets_of(docs, rest))
+    last = remaining_links(docs, compared, joined)
     components = connected_components(joined.toDF("a", "b").union(last)).withColumnRenamed("node", "class_id")
 
     linked = classes.join(components, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))

@@ -126,14 +126,16 @@ def test_near_copies_equal_all_pairs(docs, empty, spark, monkeypatch, neighbours
     assert near_copies.near_copies(empty).count() == 0
 
 
-def test_remaining_pairs_meet_across_components_and_blocks(spark, monkeypatch):
+def test_remaining_links_join_components_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 3)
-    mark = bytes(near_copies.MINIMA)
-    rows = [(i, 100, mark, [1, 2]) for i in range(10)] + [(10, 70, mark, [1]), (11, 100, b"\1" * near_copies.MINIMA, [1])]
-    signed = spark.createDataFrame(rows, "doc_id long, n_shingles long, signature binary, bands array<long>")
-    known = spark.createDataFrame([(i, i % 2) for i in range(10)], "node long, component long")
-    found = {(r.a, r.b) for r in near_copies.remaining_pairs(signed, known).collect()}
-    assert found == {(a, b) for a in range(10) for b in range(a) if (a - b) % 2}
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*words, f"end{i}"]) for i in range(10)] + [" ".join(words[:60]), "something else"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame([(i, i % 3) for i in range(10)], "node long, component long")
+    links = near_copies.remaining_links(docs, near_copies.signatures(docs), known)
+    found = {(r.a, r.b) for r in links.collect()}
+    assert {a % 3 for pair in found for a in pair} == {0, 1, 2}
+    assert all(max(pair) < 10 and pair[0] % 3 != pair[1] % 3 for pair in found)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
