@@ -36,7 +36,7 @@ BANDS, ROWS = 45, 7
 MINIMA = BANDS * ROWS
 SHARED, TOTAL = 80, 100  # linked when TOTAL * intersection >= SHARED * union
 AGREEMENT = 0.68  # five standard errors below 0.8
-NEIGHBOURS = 4
+NEIGHBOURS = 2  # decides how many components the last search still finds apart, not the result
 LARGE_BUCKET = 5000
 BLOCK, BLOCK_PAIRS = 4000, 4_000_000  # sets in a block, and word pairs in all of them
 BROADCAST_BUCKETS = 100_000
