@@ -229,25 +229,29 @@ def _candidates(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _with_candidates(block: pa.Table) -> pa.Table:
-    """The rows of a block that have a candidate in it."""
-    wanted = np.zeros(block.num_rows, bool)
+    """The rows of a block that have a candidate in it; left rows list the ids of theirs."""
+    ids = block.column("doc_id").to_numpy()
+    wanted, lists = np.zeros(block.num_rows, bool), [None] * block.num_rows
     for row, near in _candidates(block):
         wanted[row] = wanted[near] = True
-    return block.filter(pa.array(wanted))
+        lists[row] = ids[near]
+    found = block.select(["key", "x", "y", "doc_id", "component"])
+    return found.append_column("near", pa.array(lists, pa.list_(pa.int64()))).filter(pa.array(wanted))
 
 
 def _joining_links(block: pa.Table) -> pa.Table:
     """Links, confirmed on full sets, that join the components of a block; none between those already joined."""
-    ids, groups = block.column("doc_id").to_numpy(), block.column("component").to_numpy()
-    sets = block.column("pairs")
-    joined = {group: group for group in groups.tolist()}
+    ids, groups = block.column("doc_id").to_pylist(), block.column("component").to_pylist()
+    sets, lists = block.column("pairs"), block.column("near")
+    place = {doc_id: row for row, doc_id in enumerate(ids)}
+    joined = {group: group for group in groups}
     links = []
-    for row, near in _candidates(block):
+    for row, doc_id in enumerate(ids):
         ours = sets[row].as_py()
-        for other in near.tolist():
-            old, new = joined[groups[row]], joined[groups[other]]
-            if old != new and similar(ours, sets[other].as_py()):
-                links.append((int(ids[row]), int(ids[other])))
+        for other in lists[row].as_py() or ():
+            old, new = joined[groups[row]], joined[groups[place[other]]]
+            if old != new and similar(ours, sets[place[other]].as_py()):
+                links.append((doc_id, other))
                 joined = {group: new if now == old else now for group, now in joined.items()}
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
@@ -275,7 +279,8 @@ def remaining_links(docs: DataFrame, signed: DataFrame, components: DataFrame) -
     sides = F.when(F.col("component") == F.col("low"), as_right).otherwise(F.concat(as_right, as_left))
     dealt = members.select("doc_id", "component", "low", "key", F.inline(sides))
     dealt = dealt.join(signed, "doc_id")
-    near = materialize(dealt.groupBy("key", "x", "y").applyInArrow(_with_candidates, dealt.schema), "checkpoint")
+    columns = "key long, x long, y long, doc_id long, component long, near array<long>"
+    near = materialize(dealt.groupBy("key", "x", "y").applyInArrow(_with_candidates, columns), "checkpoint")
     needed = near.select("doc_id").distinct()
     sets = pair_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     return near.join(sets, "doc_id").groupBy("key", "x", "y").applyInArrow(_joining_links, "a long, b long")
