@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgewatch.llm.spreading import with_group_minimum
-from surgewatch.session import materialize
+from surgewatch.llm.spreading import stored, with_group_minimum
 
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
@@ -26,9 +25,12 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a > b").distinct()
 
 
-def _mark(links: DataFrame) -> tuple:
-    """Count and checksum, to see whether a step changed anything."""
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every node is either linked to one smaller node or the smallest of its component."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,12 +40,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of the number of nodes, and no node's links meet in one task.
     """
     ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    ordered = materialize(ordered, "checkpoint")
-    before = None
-    while (mark := _mark(ordered)) != before:
-        before = mark
-        large = materialize(_star(ordered, larger=True), "checkpoint")
-        ordered = materialize(_star(large, larger=False), "checkpoint")
+    ordered = stored(ordered)
+    while not _settled(ordered):
+        ordered = stored(_star(stored(_star(ordered, larger=True)), larger=False))
     smallest = ordered.select(F.col("b").alias("node")).distinct()
     return ordered.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         smallest.select("node", F.col("node").alias("component"))

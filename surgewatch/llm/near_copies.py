@@ -4,8 +4,8 @@ A document's set holds its distinct pairs of consecutive words (ASCII letters lo
 white space); a text of one word has that word alone. Two documents are linked when their sets have a Jaccard
 similarity of 0.8 or more. Documents with equal sets are one case, and only their smallest id is compared.
 
-Each set has 315 minima of universal hash functions, in 45 bands of 7. Sets that agree on a band share a bucket. In
-a bucket, each set is compared with the smallest id and with its neighbours in the order of the minima that
+Each set has 315 minima of universal hash functions, in 45 bands of 7; a byte of each is its signature. Sets whose
+signatures agree on a band share a bucket. In a bucket, each set is compared with the smallest id and with its neighbours in the order of the minima that
 follow the band, so the work grows with the bucket and not with its square. A pair passes if its signatures agree well
 enough, and is linked if its full sets confirm it. Pairs with the smallest id come first; neighbours are confirmed
 only where they would join two components. Buckets that still hold several components are then searched in full:
@@ -29,8 +29,7 @@ from pyspark.sql import functions as F
 
 from surgewatch.llm.components import connected_components
 from surgewatch.llm.encoding import process_helper, text_slices
-from surgewatch.llm.spreading import with_group_minimum
-from surgewatch.session import materialize
+from surgewatch.llm.spreading import stored, with_group_minimum
 
 BANDS, ROWS = 45, 7
 MINIMA = BANDS * ROWS
@@ -83,63 +82,67 @@ def minima(pairs: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, signature, bands`` of every document; the last three are null without words."""
+    """``doc_id, n_shingles, digest, signature`` of every document; the last two are null without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
-        places = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
-                sizes, digests, marks, bands = [], [], [], []
+                sizes, digests, marks = [], [], []
                 for pairs in map(word_pairs, texts):
                     sizes.append(len(pairs))
                     if not len(pairs):
-                        digests.append(None), marks.append(None), bands.append(None)
+                        digests.append(None), marks.append(None)
                         continue
-                    least = minima(pairs)
-                    mixed = (least.astype(np.uint64) + np.uint64(1)) * MIX
+                    mixed = (minima(pairs).astype(np.uint64) + np.uint64(1)) * MIX
                     digests.append(xxh3_128_digest(pairs.tobytes()))
                     marks.append((mixed >> np.uint64(56)).astype(np.uint8).tobytes())
-                    key = places
-                    for row in mixed.reshape(BANDS, ROWS).T:
-                        key = (key ^ row ^ (key >> np.uint64(31))) * MIX
-                    bands.append((key ^ (key >> np.uint64(32))).view(np.int64))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": batch.column(0).slice(first, len(texts)),
                         "n_shingles": pa.array(sizes, pa.int64()),
                         "digest": pa.array(digests, pa.binary()),
                         "signature": pa.array(marks, pa.binary()),
-                        "bands": pa.array(bands, pa.list_(pa.int64())),
                     }
                 )
 
-    columns = "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"
+    columns = "doc_id long, n_shingles long, digest binary, signature binary"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, columns)
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs ``a > b`` that share a bucket; ``first`` marks those with the bucket's smallest id.
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """``doc_id, band, key`` of every set that is not alone in a bucket, with the ids it is compared with there.
 
-    A large bucket is dealt to parts by a hash of the id. Its members still meet its smallest id.
+    ``tops`` holds the smallest ids of the bucket, ``near`` the neighbours. A large bucket is dealt to parts by a hash of
+    the id. Its members still meet its smallest id.
     """
-    after = F.substring("signature", (F.col("band") + 1) % BANDS * ROWS + 1, F.lit(ROWS))
-    members = signed.select("doc_id", "signature", F.posexplode("bands").alias("band", "key"))
-    members = members.select("doc_id", "key", after.alias("after"))
+
+    def marks(band: Column) -> Column:
+        return F.substring("signature", band * ROWS + 1, F.lit(ROWS))
+
+    members = signed.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
+    band = F.col("band")
+    members = members.select("doc_id", "band", F.xxhash64("band", marks(band)).alias("key"), marks((band + 1) % BANDS).alias("after"))
     large = members.groupBy("key").agg(F.count("*").alias("held"), F.min("doc_id").alias("top"))
-    large = materialize(large.where(F.col("held") > LARGE_BUCKET), "checkpoint")
+    large = stored(large.where(F.col("held") > LARGE_BUCKET))
     known = F.broadcast(large) if large.count() <= BROADCAST_BUCKETS else large
     parts = F.ceil(F.coalesce("held", F.lit(1)) / LARGE_BUCKET)
     members = members.join(known, "key", "left").withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
     bucket = Window.partitionBy("key", "part")
     near = [F.lag("doc_id", step).over(bucket.orderBy("after", "doc_id")) for step in range(1, NEIGHBOURS + 1)]
-    met = members.select("doc_id", F.array("top", F.min("doc_id").over(bucket)).alias("tops"), F.array(*near).alias("near"))
+    tops = F.array("top", F.min("doc_id").over(bucket))
+    met = members.select("doc_id", "band", "key", "held", F.count("*").over(bucket).alias("here"), tops.alias("tops"), F.array(*near).alias("near"))
+    return met.where("here > 1 or held is not null").drop("here", "held")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``a > b`` that are compared in a bucket; ``first`` marks those with the bucket's smallest id."""
 
     def partners(column: str, first: bool) -> Column:
         return F.transform(column, lambda other: F.struct(other.alias("other"), F.lit(first).alias("first")))
 
-    pairs = met.select("doc_id", F.explode(F.concat(partners("tops", True), partners("near", False))).alias("met"))
+    pairs = shared.select("doc_id", F.explode(F.concat(partners("tops", True), partners("near", False))).alias("met"))
     pairs = pairs.where("met.other != doc_id")
     ordered = pairs.select(F.greatest("doc_id", "met.other").alias("a"), F.least("doc_id", "met.other").alias("b"), "met.first")
     return ordered.groupBy("a", "b").agg(F.max("first").alias("first"))
@@ -156,12 +159,12 @@ def agreeing(pairs: DataFrame, signed: DataFrame) -> DataFrame:
                     for name in ("signature_a", "signature_b")
                 )
                 passed = (ours == theirs).mean(axis=1) >= AGREEMENT
-                yield batch.select(["a", "b"]).filter(pa.array(passed))
+                yield batch.select(["a", "b", "first"]).filter(pa.array(passed))
 
     for side in ("a", "b"):
         marks = signed.select(F.col("doc_id").alias(side), F.col("signature").alias(f"signature_{side}"))
         pairs = pairs.join(marks, side)
-    return pairs.select("a", "b", "signature_a", "signature_b").mapInArrow(check, "a long, b long")
+    return pairs.select("a", "b", "first", "signature_a", "signature_b").mapInArrow(check, "a long, b long, first boolean")
 
 
 def pair_sets(docs: DataFrame) -> DataFrame:
@@ -212,18 +215,17 @@ def _candidates(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
 
     A pair may share several buckets and is given in the first of them only.
     """
-    names = ("doc_id", "n_shingles", "component", "low", "left", "key")
-    ids, sizes, groups, low, left, key = (block.column(name).to_numpy() for name in names)
+    names = ("doc_id", "n_shingles", "component", "low", "left", "band")
+    ids, sizes, groups, low, left, band = (block.column(name).to_numpy() for name in names)
     marks = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint8).reshape(-1, MINIMA)
-    buckets = block.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
     right = np.flatnonzero(~left)
     for row in np.flatnonzero(left):
         once = (groups[right] == low[row]) | (ids[right] < ids[row])
         small, large = np.minimum(sizes[right], sizes[row]), np.maximum(sizes[right], sizes[row])
         near = right[once & (groups[right] != groups[row]) & (TOTAL * small >= SHARED * large)]
         near = near[np.count_nonzero(marks[near] == marks[row], axis=1) >= AGREEMENT * MINIMA]
-        first = (buckets[near] == buckets[row]).argmax(axis=1)
-        near = near[buckets[near, first] == key[row]]
+        agreed = (marks[near] == marks[row]).reshape(-1, BANDS, ROWS).all(axis=2)
+        near = near[agreed.argmax(axis=1) == band[row]]
         if len(near):
             yield int(row), near
 
@@ -256,7 +258,7 @@ def _joining_links(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def remaining_links(docs: DataFrame, signed: DataFrame, components: DataFrame) -> DataFrame:
+def remaining_links(docs: DataFrame, signed: DataFrame, shared: DataFrame, components: DataFrame) -> DataFrame:
     """Links ``a, b`` that join all components with a link between them in any bucket.
 
     In each bucket, the sets outside its smallest component are the left side and all its sets the right side. Both
@@ -264,8 +266,9 @@ def remaining_links(docs: DataFrame, signed: DataFrame, components: DataFrame) -
     are stored: rows with a candidate fetch their full sets, and only links leave a task.
     """
     known = components.withColumnRenamed("node", "doc_id")
-    placed = signed.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    keys = placed.select("doc_id", "n_shingles", "component", F.explode("bands").alias("key"))
+    placed = signed.select("doc_id", "n_shingles").join(known, "doc_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    keys = shared.select("doc_id", "band", "key").join(placed, "doc_id")
     held = keys.groupBy("key").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_PAIRS)).alias("blocks"),
         F.min("component").alias("low"),
@@ -277,10 +280,10 @@ def remaining_links(docs: DataFrame, signed: DataFrame, components: DataFrame) -
     as_right = F.transform(every, lambda other: F.struct(other.alias("x"), own.alias("y"), F.lit(False).alias("left")))
     as_left = F.transform(every, lambda other: F.struct(own.alias("x"), other.alias("y"), F.lit(True).alias("left")))
     sides = F.when(F.col("component") == F.col("low"), as_right).otherwise(F.concat(as_right, as_left))
-    dealt = members.select("doc_id", "component", "low", "key", F.inline(sides))
+    dealt = members.select("doc_id", "component", "low", "band", "key", F.inline(sides))
     dealt = dealt.join(signed, "doc_id")
     columns = "key long, x long, y long, doc_id long, component long, near array<long>"
-    near = materialize(dealt.groupBy("key", "x", "y").applyInArrow(_with_candidates, columns), "checkpoint")
+    near = stored(dealt.groupBy("key", "x", "y").applyInArrow(_with_candidates, columns))
     needed = near.select("doc_id").distinct()
     sets = pair_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     return near.join(sets, "doc_id").groupBy("key", "x", "y").applyInArrow(_joining_links, "a long, b long")
@@ -288,25 +291,22 @@ def remaining_links(docs: DataFrame, signed: DataFrame, components: DataFrame) -
 
 def near_copies(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``."""
-    signed = materialize(signatures(docs), "checkpoint")
+    signed = stored(signatures(docs))
     with_set = signed.where("digest is not null and doc_id is not null")
-    classes = with_group_minimum(with_set.select("doc_id", "n_shingles", "digest"), ["digest"], "doc_id", "class_id")
-    classes = materialize(classes, "checkpoint")
+    classes = stored(with_group_minimum(with_set.select("doc_id", "n_shingles", "digest"), ["digest"], "doc_id", "class_id"))
     firsts = classes.where("doc_id = class_id").select("doc_id").distinct()
-    compared = with_set.select("doc_id", "n_shingles", "signature", "bands").join(firsts, "doc_id").dropDuplicates(["doc_id"])
+    compared = with_set.select("doc_id", "n_shingles", "signature").join(firsts, "doc_id")
+    compared = stored(compared.dropDuplicates(["doc_id"]))
 
-    pairs = materialize(candidate_pairs(compared), "checkpoint")
-    tops = materialize(agreeing(pairs.where("first"), compared), "checkpoint")
-    others = materialize(agreeing(pairs.where("not first"), compared), "checkpoint")
-    agreed = tops.union(others)
+    shared = stored(shared_buckets(compared))
+    agreed = stored(agreeing(candidate_pairs(shared), compared))
     needed = agreed.select(F.col("a").alias("doc_id")).union(agreed.select("b")).distinct()
-    sets = pair_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    sets = materialize(sets, "checkpoint")
+    sets = stored(pair_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
 
-    links = materialize(confirmed(tops, sets), "checkpoint")
-    more = confirmed(across(others, connected_components(links)), sets)
+    links = stored(confirmed(agreed.where("first"), sets))
+    more = confirmed(across(agreed.where("not first"), connected_components(links)), sets)
     joined = connected_components(links.union(more))
-    last = remaining_links(docs, compared, joined)
+    last = remaining_links(docs, compared, shared, joined)
     components = connected_components(joined.toDF("a", "b").union(last)).withColumnRenamed("node", "class_id")
 
     linked = classes.join(components, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))

@@ -132,7 +132,8 @@ def test_remaining_links_join_components_across_blocks(spark, monkeypatch):
     texts = [" ".join([*words, f"end{i}"]) for i in range(10)] + [" ".join(words[:60]), "something else"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     known = spark.createDataFrame([(i, i % 3) for i in range(10)], "node long, component long")
-    links = near_copies.remaining_links(docs, near_copies.signatures(docs), known)
+    signed = near_copies.signatures(docs)
+    links = near_copies.remaining_links(docs, signed, near_copies.shared_buckets(signed), known)
     found = {(r.a, r.b) for r in links.collect()}
     assert {a % 3 for pair in found for a in pair} == {0, 1, 2}
     assert all(max(pair) < 10 and pair[0] % 3 != pair[1] % 3 for pair in found)
