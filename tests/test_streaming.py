@@ -79,7 +79,7 @@ def test_rule_refresh_applies_edited_and_new_rules(spark, scratch):
     # "z" is watched by no rule; it only moves event time on so that earlier panes close.
     arrivals = [
         [("a", 0), ("a", 100), ("b", 0), ("b", 100), ("z", 20_000)],
-        [("a", 30_000), ("a", 30_100), ("c", 30_000), ("c", 30_200), ("b", 30_000), ("z", 60_000)],
+        [("a", 30_000), ("a", 30_100), ("c", 30_000), ("c", 30_200), ("b", 30_000), ("b", 30_100), ("z", 60_000)],
     ]
     versions = [
         {"r1": (["a"], [(0, 3, 1000)]), "r2": (["b"], [(0, 2, 1000), (1, 3, 5000)])},
@@ -102,7 +102,7 @@ def test_rule_refresh_applies_edited_and_new_rules(spark, scratch):
     assert run_refreshing(load, start, 0.0, runs=2, sleep=lambda s: None) == 2
     got = {(x.threshold_id, x.level, x.event_count, x.start_ms, x.end_ms) for x in spark.read.parquet(out).collect()}
     # r1 did not breach under its first ladder and does under the edited one; r3 is new.
-    # r2's edited definition starts afresh, so b at 30000 is one event and opens nothing.
+    # r2's episode is open and keeps its first ladder: no second alert, and no level 1 within 50 s.
     assert got == {("r2", 0, 2, 0, 100), ("r1", 0, 2, 30_000, 30_100), ("r3", 0, 2, 30_000, 30_200)}
 
 
@@ -111,7 +111,7 @@ def test_alert_pipeline_with_custom_sinks_writes_ledger_once(spark, scratch):
     ordered = sorted(events, key=lambda e: e[1])
     stamped = [(eoi, t, "s0", i) for i, (eoi, t) in enumerate(ordered)]
     folder = os.path.join(scratch, "events")
-    write_parts(spark, stamped, "eoi_id string, time_ms bigint, shard_id string, arrival_seq bigint", folder, 2)
+    write_parts(spark, stamped, "eoi_id string, time_ms bigint, shard_id string, arrival_seq bigint", folder, 4)
     r = rule_tables(spark, rules)
     empty_control = spark.createDataFrame(
         [], "control_id bigint, threshold_id string, breach_start_ms bigint, status string, created_at timestamp")
@@ -126,7 +126,7 @@ def test_alert_pipeline_with_custom_sinks_writes_ledger_once(spark, scratch):
         return live.alert_pipeline(spark, stream, r, None, empty_control, empty_levels, out,
                                    pane_ms=3000, write_outputs=to_parquet)
 
-    live.replay(spark, folder + "/*", scratch, start, pane_ms=3000)
+    live.replay(spark, folder + "/*", scratch, start, pane_ms=3000, max_files_per_trigger=1)
     want = run_detect(spark, rules, events, pane_ms=3000)
     assert want
     alerts = spark.read.parquet(os.path.join(out, "my_alerts"))
@@ -135,3 +135,70 @@ def test_alert_pipeline_with_custom_sinks_writes_ledger_once(spark, scratch):
     assert controls.count() == len(want)
     episodes = spark.read.parquet(os.path.join(out, "ledger_control"))
     assert episodes.count() == len({k[0] for k in want if k[1] == 0})
+    levels = spark.read.parquet(os.path.join(out, "ledger_level")).join(episodes, "control_id")
+    assert sorted((x.threshold_id, x.breach_level) for x in levels.collect()) == sorted(k[:2] for k in want)
+
+
+def test_episodes_expire_and_stored_controls_silence_idle_rules(spark, scratch):
+    """Three runs from one checkpoint; "z" is watched by no rule and only moves event time on."""
+    from surgewatch.streaming.refresh import run_refreshing
+
+    schema = "eoi_id string, time_ms bigint, shard_id string, arrival_seq bigint"
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "breaches")
+    rules = rule_tables(spark, {r: ([e], [(0, 2, 1000), (1, 4, 9000)]) for r, e in (("r1", "a"), ("r2", "b"), ("r3", "c"))})
+    burst = [0, 100]
+    arrivals = [
+        [("a", t) for t in burst] + [("b", t) for t in burst] + [("c", t) for t in burst] + [("z", 11_000)],
+        [("a", 8000), ("a", 8100), ("z", 40_000)],
+        [(e, 50_000 + t) for e in "abc" for t in burst] + [("z", 90_000)],
+    ]
+    stored = [["r3"], ["r1", "r2", "r3"], ["r2"]]  # rules whose episode the ledger holds open at each run
+    spark.createDataFrame([], schema).write.parquet(os.path.join(landing, "empty"))
+    stream = spark.readStream.schema(schema).parquet(landing + "/*")
+
+    def load(run):
+        rows = [(e, t, "s0", run * 100 + i) for i, (e, t) in enumerate(arrivals[run])]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"run-{run}"))
+        controls = [(r, 0, 0) for r in stored[run]]
+        return rules, spark.createDataFrame(controls, "threshold_id string, breach_start_ms bigint, breach_level int")
+
+    def start(rules, controls):
+        return (live.detect_stream(stream, rules, controls, pane_ms=3000, ttl_ms=20_000).writeStream.format("parquet")
+                .option("path", out).option("checkpointLocation", os.path.join(scratch, "ckpt"))
+                .trigger(availableNow=True).start())
+
+    run_refreshing(load, start, 0.0, runs=3, sleep=lambda s: None)
+    got = sorted((x.threshold_id, x.level, x.start_ms, x.end_ms) for x in spark.read.parquet(out).collect())
+    assert got == [
+        ("r1", 0, 0, 100), ("r1", 0, 50_000, 50_100), ("r1", 1, 0, 8100),  # escalates though the ledger lists it
+        ("r2", 0, 0, 100),  # expired, but still open in the ledger
+        ("r3", 0, 50_000, 50_100),  # silent until the ledger closed its episode
+    ]
+
+
+def test_repeated_live_episodes_equal_batch():
+    """One pane after another, each rule gives the episodes that a scan of its sorted times gives."""
+    import numpy as np
+
+    from surgewatch.streaming.pane_state import Episode
+
+    rng = np.random.default_rng(5)
+    counts, durations, ttl, pane = [2, 4], [300, 900], 2000, 1000
+    for case in range(50):
+        times = np.sort(rng.integers(0, 30_000, 60))
+        rule = Episode([], -1, -1, -1, (counts, durations), (counts, durations), case % 2 == 1)
+        got = []
+        for first in range(0, 30_000, pane):
+            events = times[(times >= first) & (times < first + pane)]
+            if len(events) and not rule.muted:
+                got += [(k, s, e) for k, _, s, e, _ in rule.take_pane(events, first + pane, "breach_start", ttl)]
+        want, rest = [], times
+        while starts := [i for i in range(len(rest) - 1) if rest[i + 1] - rest[i] <= 300]:
+            i = starts[0]
+            want.append((0, rest[i], rest[i + 1]))
+            if i + 3 < len(rest) and rest[i + 3] - rest[i] <= 900:
+                want.append((1, rest[i], rest[i + 3]))
+            rest = rest[rest >= want[-1][2] + ttl]
+            if rule.silenced:  # the ledger holds the first episode open
+                break
+        assert got == want
