@@ -1,7 +1,7 @@
 """Near copies among documents: MinHash with banding, checked signatures and full sets, connected components.
 
-A document's set holds its distinct pairs of consecutive words (ASCII letters lower-cased, words parted by ASCII
-white space); a text of one word has that word alone. Two documents are linked when their sets have a Jaccard
+A document's set holds its distinct shingles: runs of ``width`` consecutive words (ASCII letters lower-cased, words
+parted by ASCII white space), five unless told otherwise. A text of fewer words is one shingle. Two documents are linked when their sets have a Jaccard
 similarity of 0.8 or more. Documents with equal sets are one case, and only their smallest id is compared.
 
 Each set has 315 minima of universal hash functions, in 45 bands of 7; a byte of each is its signature. Sets whose
@@ -33,11 +33,12 @@ from surgewatch.llm.spreading import stored, with_group_minimum
 
 BANDS, ROWS = 45, 7
 MINIMA = BANDS * ROWS
+WIDTH = 5  # words in a shingle; fewer link texts that share phrases only
 SHARED, TOTAL = 80, 100  # linked when TOTAL * intersection >= SHARED * union
 AGREEMENT = 0.68  # five standard errors below 0.8
 NEIGHBOURS = 2  # decides how many components the last search still finds apart, not the result
 LARGE_BUCKET = 5000
-BLOCK, BLOCK_PAIRS = 4000, 4_000_000  # sets in a block, and word pairs in all of them
+BLOCK, BLOCK_SHINGLES = 4000, 4_000_000  # sets in a block, and shingles in all of them
 BROADCAST_BUCKETS = 100_000
 WORDS_KEPT = 200_000
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -53,15 +54,17 @@ class _WordHashes(dict):
         return found
 
 
-def word_pairs(text: str) -> np.ndarray:
-    """The sorted 64-bit hashes of a text's distinct word pairs."""
+def word_shingles(text: str, width: int = WIDTH) -> np.ndarray:
+    """The sorted 64-bit hashes of a text's distinct shingles."""
     hashes = process_helper("word hashes", _WordHashes)
     if len(hashes) > WORDS_KEPT:
         hashes.clear()
     words = text.encode("utf-8", "surrogatepass").lower().split()
-    found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    if len(found) > 1:
-        found = found[:-1] * MIX + (found[1:] ^ (found[1:] >> np.uint64(29)))
+    single = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    following = single ^ (single >> np.uint64(29))
+    found = single
+    for place in range(1, min(width, len(words))):
+        found = found[:-1] * MIX + following[place:]
     found = (found ^ (found >> np.uint64(32))) * MIX
     return np.unique(found ^ (found >> np.uint64(32)))
 
@@ -73,15 +76,15 @@ def _hash_functions() -> tuple[np.ndarray, np.ndarray]:
     return factors | np.uint32(1), shifts
 
 
-def minima(pairs: np.ndarray) -> np.ndarray:
+def minima(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over a set."""
     factors, shifts = _hash_functions()
-    short = (pairs >> np.uint64(32)).astype(np.uint32)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
     blocks = [(factors * short[start : start + 2048] + shifts).min(axis=1) for start in range(0, len(short), 2048)]
     return np.min(blocks, axis=0)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``doc_id, n_shingles, digest, signature`` of every document; the last two are null without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,13 +93,14 @@ def signatures(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
                 sizes, digests, marks = [], [], []
-                for pairs in map(word_pairs, texts):
-                    sizes.append(len(pairs))
-                    if not len(pairs):
+                for text in texts:
+                    shingles = word_shingles(text, width)
+                    sizes.append(len(shingles))
+                    if not len(shingles):
                         digests.append(None), marks.append(None)
                         continue
-                    mixed = (minima(pairs).astype(np.uint64) + np.uint64(1)) * MIX
-                    digests.append(xxh3_128_digest(pairs.tobytes()))
+                    mixed = (minima(shingles).astype(np.uint64) + np.uint64(1)) * MIX
+                    digests.append(xxh3_128_digest(shingles.tobytes()))
                     marks.append((mixed >> np.uint64(56)).astype(np.uint8).tobytes())
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -167,16 +171,16 @@ def agreeing(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "first", "signature_a", "signature_b").mapInArrow(check, "a long, b long, first boolean")
 
 
-def pair_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and its full set, as ``word_pairs`` gives it."""
+def shingle_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``doc_id`` and its full set, as ``word_shingles`` gives it."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
-                found = pa.array([word_pairs(text).tobytes() for text in texts], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), found], ["doc_id", "pairs"])
+                found = pa.array([word_shingles(text, width).tobytes() for text in texts], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), found], ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, pairs binary")
+    return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, shingles binary")
 
 
 def similar(ours: bytes, theirs: bytes) -> bool:
@@ -193,13 +197,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = zip(batch.column("pairs_a"), batch.column("pairs_b"), strict=True)
+            sets = zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True)
             passed = [similar(ours.as_py(), theirs.as_py()) for ours, theirs in sets]  # one pair at a time: sets can be large
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("pairs").alias(f"pairs_{side}")), side)
-    return pairs.select("a", "b", "pairs_a", "pairs_b").mapInArrow(check, "a long, b long")
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
+    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(check, "a long, b long")
 
 
 def across(pairs: DataFrame, components: DataFrame) -> DataFrame:
@@ -244,7 +248,7 @@ def _with_candidates(block: pa.Table) -> pa.Table:
 def _joining_links(block: pa.Table) -> pa.Table:
     """Links, confirmed on full sets, that join the components of a block; none between those already joined."""
     ids, groups = block.column("doc_id").to_pylist(), block.column("component").to_pylist()
-    sets, lists = block.column("pairs"), block.column("near")
+    sets, lists = block.column("shingles"), block.column("near")
     place = {doc_id: row for row, doc_id in enumerate(ids)}
     joined = {group: group for group in groups}
     links = []
@@ -258,7 +262,9 @@ def _joining_links(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def remaining_links(docs: DataFrame, signed: DataFrame, shared: DataFrame, components: DataFrame) -> DataFrame:
+def remaining_links(
+    docs: DataFrame, signed: DataFrame, shared: DataFrame, components: DataFrame, width: int = WIDTH
+) -> DataFrame:
     """Links ``a, b`` that join all components with a link between them in any bucket.
 
     In each bucket, the sets outside its smallest component are the left side and all its sets the right side. Both
@@ -270,7 +276,7 @@ def remaining_links(docs: DataFrame, signed: DataFrame, shared: DataFrame, compo
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     keys = shared.select("doc_id", "band", "key").join(placed, "doc_id")
     held = keys.groupBy("key").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_PAIRS)).alias("blocks"),
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"),
         F.min("component").alias("low"),
         F.max("component").alias("high"),
     )
@@ -285,13 +291,13 @@ def remaining_links(docs: DataFrame, signed: DataFrame, shared: DataFrame, compo
     columns = "key long, x long, y long, doc_id long, component long, near array<long>"
     near = stored(dealt.groupBy("key", "x", "y").applyInArrow(_with_candidates, columns))
     needed = near.select("doc_id").distinct()
-    sets = pair_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    sets = shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width)
     return near.join(sets, "doc_id").groupBy("key", "x", "y").applyInArrow(_joining_links, "a long, b long")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``."""
-    signed = stored(signatures(docs))
+    signed = stored(signatures(docs, width))
     with_set = signed.where("digest is not null and doc_id is not null")
     classes = stored(with_group_minimum(with_set.select("doc_id", "n_shingles", "digest"), ["digest"], "doc_id", "class_id"))
     firsts = classes.where("doc_id = class_id").select("doc_id").distinct()
@@ -301,12 +307,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     shared = stored(shared_buckets(compared))
     agreed = stored(agreeing(candidate_pairs(shared), compared))
     needed = agreed.select(F.col("a").alias("doc_id")).union(agreed.select("b")).distinct()
-    sets = stored(pair_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
+    sets = stored(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width))
 
     links = stored(confirmed(agreed.where("first"), sets))
     more = confirmed(across(agreed.where("not first"), connected_components(links)), sets)
     joined = connected_components(links.union(more))
-    last = remaining_links(docs, compared, shared, joined)
+    last = remaining_links(docs, compared, shared, joined, width)
     components = connected_components(joined.toDF("a", "b").union(last)).withColumnRenamed("node", "class_id")
 
     linked = classes.join(components, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
@@ -321,5 +327,5 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
 
 def corpus_near_copies(spark: SparkSession, root: str) -> DataFrame:
-    """Components of near copies among all documents."""
-    return near_copies(spark.read.parquet(f"{root}/documents.parquet"))
+    """Components of near copies among all documents, by pairs of words."""
+    return near_copies(spark.read.parquet(f"{root}/documents.parquet"), width=2)

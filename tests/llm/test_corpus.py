@@ -92,11 +92,12 @@ def test_exact_copies_follow_normalized_text(docs, empty, spark):
     assert exact_copies.drop_exact_copies(repeated).count() == len(set(normal))
 
 
-def jaccard_components(texts):
+def jaccard_components(texts, width):
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
-        sets.append(set(zip(words, words[1:], strict=False)) or set(words))
+        size = min(width, len(words))
+        sets.append({tuple(words[i : i + size]) for i in range(len(words) - size + 1) if size})
     root = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
@@ -107,8 +108,8 @@ def jaccard_components(texts):
     return sets, root
 
 
-@pytest.mark.parametrize(("neighbours", "block"), [(4, 4000), (1, 5)])
-def test_near_copies_equal_all_pairs(docs, empty, spark, monkeypatch, neighbours, block):
+@pytest.mark.parametrize(("neighbours", "block", "width"), [(4, 4000, 2), (1, 5, 2), (2, 4000, 5)])
+def test_near_copies_equal_all_pairs(docs, empty, spark, monkeypatch, neighbours, block, width):
     """Neighbours and blocks decide how the search runs, not what it finds."""
     monkeypatch.setattr(near_copies, "NEIGHBOURS", neighbours)
     monkeypatch.setattr(near_copies, "BLOCK", block)
@@ -118,14 +119,22 @@ def test_near_copies_equal_all_pairs(docs, empty, spark, monkeypatch, neighbours
         for place in rng.integers(0, len(words), rng.integers(1, 9)):
             words[place] = str(rng.choice(VOCABULARY))
         texts.append(" ".join(words))
-    sets, root = jaccard_components(texts)
-    found = by_id(near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    sets, root = jaccard_components(texts, width)
+    found = by_id(near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width))
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in found.items()} == {
         i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))
     }
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_texts_that_share_word_pairs_only_are_kept(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = [f"new{i}" if i % 20 == 10 else word for i, word in enumerate(words)]  # 89 of 109 pairs, 71 of 121 runs of five
+    docs = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(edited)), (2, " ".join([*words, "end"]))], "doc_id long, text string")
+    assert {r.doc_id for r in near_copies.drop_near_copies(docs).collect()} == {0, 1}
+    assert {r.doc_id for r in near_copies.near_copies(docs, width=2).where("kept").collect()} == {0}
+
+
 def test_remaining_links_join_components_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 3)
     words = [f"w{i}" for i in range(100)]
