@@ -5,52 +5,52 @@ Punctuation is gone from the text by then, so "Version 2.0" reads "version 2 0".
 
 LICENCE = "licen[sc]e"
 
-#: label, a word that any wording has, the name as texts write it, and the identifier
+#: label, what every form of the name holds (a space where a word must begin), the name as texts write it, and the identifier
 LICENSES = [
-    ("mit", "mit", f"(mit|mit x11|mit style) {LICENCE}", "mit"),
-    ("mit-0", "mit", f"mit no attribution( {LICENCE})?", "mit 0"),
-    ("x11", "x11", f"x11 {LICENCE}", "x11"),
-    ("isc", "isc", f"isc {LICENCE}", "isc"),
-    ("apache-1.1", "apache", f"apache (software )?{LICENCE},?( version)? 1 1", "apache 1 1"),
-    ("apache-2.0", "apache", f"apache (software )?{LICENCE}( version| v)? ?2( 0)?", "apache 2 0"),
+    ("mit", " mit", f"(mit|mit x11|mit style) {LICENCE}", "mit"),
+    ("mit-0", " mit", f"mit no attribution( {LICENCE})?", "mit 0"),
+    ("x11", " x11", f"x11 {LICENCE}", "x11"),
+    ("isc", " isc", f"isc {LICENCE}", "isc"),
+    ("apache-1.1", " apache", f"apache (software )?{LICENCE},?( version)? 1 1", "apache 1 1"),
+    ("apache-2.0", " apache", f"apache (software )?{LICENCE}( version| v)? ?2( 0)?", "apache 2 0"),
     ("bsd-2-clause", "bsd", f"(simplified bsd|freebsd|bsd 2 clause|2 clause bsd)( {LICENCE})?", "bsd 2 clause"),
     ("bsd-3-clause", "bsd", f"(new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)( {LICENCE})?", "bsd 3 clause"),
     ("bsd-4-clause", "bsd", f"(original bsd|bsd 4 clause|4 clause bsd)( {LICENCE})?", "bsd 4 clause"),
     ("bsd-0-clause", "bsd", f"(zero clause bsd|bsd zero clause|0bsd)( {LICENCE})?", "0bsd"),
-    ("gpl-1.0", "general", f"(gnu )?general public {LICENCE}( gpl)?( version| v)? ?1( 0)?", "gpl 1 0( only| or later)?"),
-    ("gpl-2.0", "general", f"(gnu )?general public {LICENCE}( gpl)?( version| v)? ?2( 0)?", "gpl 2 0( only| or later)?"),
-    ("gpl-3.0", "general", f"(gnu )?general public {LICENCE}( gpl)?( version| v)? ?3( 0)?", "gpl 3 0( only| or later)?"),
-    ("gpl", "general", f"(gnu )?general public {LICENCE}", "gpl"),
-    ("lgpl-2.0", "general", f"(gnu )?library general public {LICENCE}( version| v)? ?2( 0)?", "lgpl 2 0( only| or later)?"),
-    ("lgpl-2.1", "general", f"(gnu )?lesser general public {LICENCE}( lgpl)?( version| v)? ?2 1", "lgpl 2 1( only| or later)?"),
-    ("lgpl-3.0", "general", f"(gnu )?lesser general public {LICENCE}( lgpl)?( version| v)? ?3( 0)?", "lgpl 3 0( only| or later)?"),
-    ("lgpl", "general", f"(gnu )?(lesser|library) general public {LICENCE}", "lgpl"),
-    ("agpl-3.0", "affero", f"(gnu )?affero general public {LICENCE}( agpl)?( version| v)? ?3( 0)?", "agpl 3 0( only| or later)?"),
-    ("agpl", "affero", f"(gnu )?affero general public {LICENCE}", "agpl"),
-    ("gfdl", "free", f"(gnu )?free documentation {LICENCE}( version| v)?( 1 [123])?", "gfdl 1 [123]( only| or later)?"),
-    ("mpl-1.1", "mozilla", f"mozilla public {LICENCE}( version| v)? ?1 1", "mpl 1 1"),
-    ("mpl-2.0", "mozilla", f"mozilla public {LICENCE}( version| v)? ?2( 0)?", "mpl 2 0"),
-    ("epl-1.0", "eclipse", f"eclipse public {LICENCE}( version| v)? ?1( 0)?", "epl 1 0"),
-    ("epl-2.0", "eclipse", f"eclipse public {LICENCE}( version| v)? ?2( 0)?", "epl 2 0"),
-    ("cddl-1.0", "common", f"common development and distribution {LICENCE}( cddl)?( version| v)?( 1 0)?", "cddl 1 0"),
-    ("cpl-1.0", "common", f"common public {LICENCE}( version| v)?( 1 0)?", "cpl 1 0"),
-    ("eupl-1.2", "european", f"european union public {LICENCE}( version| v)?( 1 2)?", "eupl 1 2"),
-    ("artistic-2.0", "artistic", f"artistic {LICENCE}( version| v)?( 2 0)?", "artistic 2 0"),
-    ("bsl-1.0", "boost", f"boost software {LICENCE}( version| v)?( 1 0)?", "bsl 1 0"),
-    ("busl-1.1", "business", f"business source {LICENCE}( version| v)?( 1 1)?", "busl 1 1"),
-    ("zlib", "zlib", f"zlib( libpng)? {LICENCE}", "zlib"),
-    ("unlicense", "unlicense", "unlicense", "unlicense"),
-    ("wtfpl", "public", f"do what the fuck you want to public {LICENCE}", "wtfpl"),
-    ("python-2.0", "python", f"python software foundation {LICENCE}( version| v)?( 2)?", "(python|psf) 2 0"),
-    ("php-3.01", "php", f"php {LICENCE}( version| v)?( 3 01)?", "php 3 01"),
-    ("postgresql", "postgresql", f"postgresql {LICENCE}", "postgresql"),
-    ("openssl", "openssl", f"openssl {LICENCE}", "openssl"),
-    ("ofl-1.1", "open", f"(sil )?open font {LICENCE}( version| v)?( 1 1)?", "ofl 1 1"),
-    ("odbl-1.0", "open", f"open (data commons open )?database {LICENCE}( odbl)?( version| v)?( 1 0)?", "odbl 1 0"),
-    ("sspl-1.0", "server", f"server side public {LICENCE}( version| v)?( 1)?", "sspl 1 0"),
-    ("ms-pl", "microsoft", f"microsoft public {LICENCE}", "ms pl"),
-    ("cc0-1.0", "cc0", "(creative commons )?cc0( 1 0)?( universal)?", "cc0 1 0"),
-    ("proprietary", "rights", "all rights reserved", "licenseref proprietary"),
+    ("gpl-1.0", " general", f"(gnu )?general public {LICENCE}( gpl)?( version| v)? ?1( 0)?", "gpl 1 0( only| or later)?"),
+    ("gpl-2.0", " general", f"(gnu )?general public {LICENCE}( gpl)?( version| v)? ?2( 0)?", "gpl 2 0( only| or later)?"),
+    ("gpl-3.0", " general", f"(gnu )?general public {LICENCE}( gpl)?( version| v)? ?3( 0)?", "gpl 3 0( only| or later)?"),
+    ("gpl", " general", f"(gnu )?general public {LICENCE}", "gpl"),
+    ("lgpl-2.0", " general", f"(gnu )?library general public {LICENCE}( version| v)? ?2( 0)?", "lgpl 2 0( only| or later)?"),
+    ("lgpl-2.1", " general", f"(gnu )?lesser general public {LICENCE}( lgpl)?( version| v)? ?2 1", "lgpl 2 1( only| or later)?"),
+    ("lgpl-3.0", " general", f"(gnu )?lesser general public {LICENCE}( lgpl)?( version| v)? ?3( 0)?", "lgpl 3 0( only| or later)?"),
+    ("lgpl", " general", f"(gnu )?(lesser|library) general public {LICENCE}", "lgpl"),
+    ("agpl-3.0", " affero", f"(gnu )?affero general public {LICENCE}( agpl)?( version| v)? ?3( 0)?", "agpl 3 0( only| or later)?"),
+    ("agpl", " affero", f"(gnu )?affero general public {LICENCE}", "agpl"),
+    ("gfdl", " free", f"(gnu )?free documentation {LICENCE}( version| v)?( 1 [123])?", "gfdl 1 [123]( only| or later)?"),
+    ("mpl-1.1", " mozilla", f"mozilla public {LICENCE}( version| v)? ?1 1", "mpl 1 1"),
+    ("mpl-2.0", " mozilla", f"mozilla public {LICENCE}( version| v)? ?2( 0)?", "mpl 2 0"),
+    ("epl-1.0", " eclipse", f"eclipse public {LICENCE}( version| v)? ?1( 0)?", "epl 1 0"),
+    ("epl-2.0", " eclipse", f"eclipse public {LICENCE}( version| v)? ?2( 0)?", "epl 2 0"),
+    ("cddl-1.0", " common", f"common development and distribution {LICENCE}( cddl)?( version| v)?( 1 0)?", "cddl 1 0"),
+    ("cpl-1.0", " common", f"common public {LICENCE}( version| v)?( 1 0)?", "cpl 1 0"),
+    ("eupl-1.2", " european", f"european union public {LICENCE}( version| v)?( 1 2)?", "eupl 1 2"),
+    ("artistic-2.0", " artistic", f"artistic {LICENCE}( version| v)?( 2 0)?", "artistic 2 0"),
+    ("bsl-1.0", " boost", f"boost software {LICENCE}( version| v)?( 1 0)?", "bsl 1 0"),
+    ("busl-1.1", " business", f"business source {LICENCE}( version| v)?( 1 1)?", "busl 1 1"),
+    ("zlib", " zlib", f"zlib( libpng)? {LICENCE}", "zlib"),
+    ("unlicense", " unlicense", "unlicense", "unlicense"),
+    ("wtfpl", " public", f"do what the fuck you want to public {LICENCE}", "wtfpl"),
+    ("python-2.0", " python", f"python software foundation {LICENCE}( version| v)?( 2)?", "(python|psf) 2 0"),
+    ("php-3.01", " php", f"php {LICENCE}( version| v)?( 3 01)?", "php 3 01"),
+    ("postgresql", " postgresql", f"postgresql {LICENCE}", "postgresql"),
+    ("openssl", " openssl", f"openssl {LICENCE}", "openssl"),
+    ("ofl-1.1", " open", f"(sil )?open font {LICENCE}( version| v)?( 1 1)?", "ofl 1 1"),
+    ("odbl-1.0", " open", f"open (data commons open )?database {LICENCE}( odbl)?( version| v)?( 1 0)?", "odbl 1 0"),
+    ("sspl-1.0", " server", f"server side public {LICENCE}( version| v)?( 1)?", "sspl 1 0"),
+    ("ms-pl", " microsoft", f"microsoft public {LICENCE}", "ms pl"),
+    ("cc0-1.0", " cc0", "(creative commons )?cc0( 1 0)?( universal)?", "cc0 1 0"),
+    ("proprietary", " rights", "all rights reserved", "licenseref proprietary"),
 ]
 
 #: Creative Commons terms: the abbreviation and the words for it
@@ -64,6 +64,9 @@ CREATIVE_COMMONS = {
 }
 CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
+#: What every identifier holds: the licence's name need not stand beside it
+IDENTIFIER_KEYWORD = " spdx "
+
 #: How a name is used, with the rule's priority: an identifier says more than a grant, and a grant more than a mention
 WORDINGS = [
     (3, f"spdx {LICENCE} identifier {{identifier}}"),
@@ -73,17 +76,20 @@ WORDINGS = [
 
 
 def signature_rules() -> list[tuple[str, str, int, str]]:
-    """All rules as ``(label, keyword, priority, pattern)``: every licence in every wording."""
+    """All rules as ``(label, keyword, priority, pattern)``: every licence in every wording.
+
+    Whatever a pattern matches holds its keyword, so texts without the keyword can be passed over.
+    """
     named = list(LICENSES)
     for terms, words in CREATIVE_COMMONS.items():
         short = f"cc {terms.replace('-', ' ')}"
         for version in CREATIVE_COMMONS_VERSIONS:
             number = version.replace(".", " ")
-            for keyword, name in (("cc", short), ("commons", f"creative commons {words}( {LICENCE})?")):
+            for keyword, name in ((" cc", short), (" commons", f"creative commons {words}( {LICENCE})?")):
                 named.append((f"cc-{terms}-{version}", keyword, f"{name} {number}", f"{short} {number}"))
     return [
-        (label, keyword, priority, f"(?<= ){wording.format(name=f'({name})', identifier=f'({identifier})')}(?= )")
+        (label, IDENTIFIER_KEYWORD if priority == 3 else keyword, priority, f"(?<= ){wording.format(name=f'({name})', identifier=f'({identifier})')}(?= )")
         for label, keyword, name, identifier in named
         for priority, wording in WORDINGS
-        if (priority < 3 or keyword != "commons")
+        if (priority < 3 or keyword != " commons")
     ]

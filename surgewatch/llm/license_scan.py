@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from surgewatch.llm.license_rules import signature_rules
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-GATE = "licen[sc]e|cc0|spdx| cc by |creative commons|all rights reserved|bsd"
+GATE = "licen[sc]e|cc0|spdx| cc by |creative commons|all rights reserved|bsd| mit no attribution "
 TOP_PRIORITY = 3
 
 
@@ -76,7 +76,7 @@ def _matches(words: Column) -> Column:
         none = F.array().cast("array<struct<start int, end int, rank int, label string>>")
         return F.aggregate(lengths, F.struct(F.lit(0).alias("at"), none.alias("spans")), next_span, lambda found: found["spans"])
 
-    tried = F.filter(rules, lambda rule: F.contains(words, F.concat(F.lit(" "), rule["keyword"])))
+    tried = F.filter(rules, lambda rule: F.contains(words, rule["keyword"]))
     return F.array_sort(F.flatten(F.transform(tried, spans)))
 
 

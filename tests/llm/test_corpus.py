@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from surgewatch.llm import (
     exact_copies,
     fingerprints,
     language_id,
+    license_rules,
     license_scan,
     near_copies,
     packing,
@@ -312,6 +314,43 @@ def test_license_places_and_labels(docs, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def wordings(pattern):
+    """Every text that a pattern of groups, character sets and optional parts can match."""
+    if group := re.search(r"\(([^()]*)\)(\??)", pattern):
+        choices = group[1].split("|") + [""] * bool(group[2])
+    elif group := re.search(r"\[([^]]*)\]", pattern):
+        choices = group[1]
+    elif group := re.search(r"(.)\?", pattern):
+        choices = [group[1], ""]
+    else:
+        yield pattern
+        return
+    for choice in choices:
+        yield from wordings(pattern[: group.start()] + choice + pattern[group.end() :])
+
+
+def test_every_license_rule_fires_on_its_own_wordings(spark):
+    examples = []
+    for label, _, priority, pattern in license_rules.signature_rules():
+        texts = wordings(pattern.removeprefix("(?<= )").removesuffix("(?= )"))
+        examples += [(label, priority, text) for text in (islice(texts, 1) if priority == 2 else texts)]
+    docs = spark.createDataFrame([(i, text) for i, (_, _, text) in enumerate(examples)], "doc_id long, text string")
+    found = by_id(license_scan.scan_licenses(docs.repartition(8)))
+    missed = [
+        example
+        for i, example in enumerate(examples)
+        if example[0] not in found[i]["labels"].split(",") or round(3 * found[i]["score"]) < example[1]
+    ]
+    assert not missed
+
+
+def test_license_identifiers_need_no_name(spark):
+    lines = ["GPL-3.0-or-later", "LGPL-2.1-only", "MPL-2.0", "0BSD", "OFL-1.1", "CC-BY-SA-4.0"]
+    docs = spark.createDataFrame([(i, f"# SPDX-License-Identifier: {line}") for i, line in enumerate(lines)], "doc_id long, text string")
+    found = by_id(license_scan.scan_licenses(docs))
+    assert [found[i]["labels"] for i in range(6)] == ["gpl-3.0", "lgpl-2.1", "mpl-2.0", "bsd-0-clause", "ofl-1.1", "cc-by-sa-4.0"]
+
+
 def test_pipeline_stages_keep_the_columns(docs, spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "").cache()
