@@ -49,11 +49,13 @@ def _ladder_check(levels: DataFrame) -> DataFrame:
     return stats.select("threshold_id", problem.alias("reason"))
 
 
-def assemble_rules(mapping: DataFrame, levels: DataFrame) -> Rules:
+def assemble_rules(mapping: DataFrame, levels: DataFrame, catalogue: DataFrame | None = None) -> Rules:
     """Nest flat mapping and level rows into validated rules, levels ascending.
 
     ``mapping`` has ``threshold_id, eoi_id``; ``levels`` has ``threshold_id, level, count,
     duration_ms``. Both are small rule-catalogue tables; every step is a grouped aggregate.
+    ``catalogue`` has the ``threshold_id`` of every rule; without it, rules that have neither
+    mapping nor levels are unknown here and cannot be reported as rejected.
     """
     mapping = mapping.select("threshold_id", "eoi_id").dropDuplicates()
     levels = levels.select(
@@ -64,6 +66,8 @@ def assemble_rules(mapping: DataFrame, levels: DataFrame) -> Rules:
     has_mapping = mapping.select("threshold_id").distinct().withColumn("_mapped", F.lit(True))
     ladder = _ladder_check(levels).withColumn("_leveled", F.lit(True))
     ids = has_mapping.join(ladder, "threshold_id", "full_outer")
+    if catalogue is not None:
+        ids = ids.join(catalogue.select("threshold_id").distinct(), "threshold_id", "full_outer")
     verdict = ids.select(
         "threshold_id",
         F.when(F.col("_mapped").isNull(), F.lit("no_mapping"))

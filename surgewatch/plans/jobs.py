@@ -100,7 +100,8 @@ def assembled_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rules that cannot run, with the reason (no mapping, no levels, broken ladder)."""
-    return _rules(spark, root).rejected
+    t = load_alert_tables(spark, root)
+    return rules_ops.assemble_rules(t.mapping, t.levels, read_table(spark, root, "threshold")).rejected
 
 
 def eoi_rule_index(spark: SparkSession, root: str) -> DataFrame:
@@ -375,7 +376,7 @@ WITH lv AS (
   SELECT threshold_id, min(level) AS mn, max(level) AS mx, count(*) AS k, min(n) AS min_n, min(d) AS min_d
   FROM lv GROUP BY threshold_id
 ), ids AS (
-  SELECT threshold_id FROM threshold_mapping UNION SELECT threshold_id FROM lv
+  SELECT threshold_id FROM threshold UNION SELECT threshold_id FROM threshold_mapping UNION SELECT threshold_id FROM lv
 )
 SELECT ids.threshold_id,
        CASE WHEN ids.threshold_id NOT IN (SELECT threshold_id FROM threshold_mapping) THEN 'no_mapping'
