@@ -1,8 +1,11 @@
 """Document fingerprints: Merkle trees over paragraphs and sections.
 
-A section is a stretch between line feeds. Its paragraphs are the stretches that end in a punctuation
-mark before a space; in a text of under 256 characters, they are the words. Paragraph digests are
-hashed into the section's, and section digests into the root. A fingerprint is written as
+A section is a stretch between line feeds. It is read as words: ASCII letters up to and with the next other
+character, so scripts without spaces are read by character. Each of a section's first eight words is a paragraph,
+which gives short texts enough of them. After these, a paragraph ends with a word whose hash meets a fixed
+condition, or at 256 characters. An edit thus changes the paragraphs around it only, whatever the text's length,
+script or punctuation; one in a single stretch of more than 256 letters also changes those that follow in it.
+Paragraph digests are hashed into the section's, and section digests into the root. A fingerprint is written as
 ``root:section marks/section marks/...``, where the marks are eight hexadecimal digits per paragraph.
 
 Equal texts have equal fingerprints, and equal roots mean equal texts. Sections that differ show where two
@@ -15,18 +18,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SHORT_TEXT = 256
+WORD_END = "(?s)(?<=[^A-Za-z])(?=.)"
+SINGLE_WORDS = 8
+WORDS_PER_PARAGRAPH = 12  # on average
+LONGEST_PARAGRAPH = 256
 MARK_DIGITS = 8
 SECTION_DIGITS = 16
 
 
+def paragraphs(line: Column) -> Column:
+    """The paragraphs of a section, which together are the section; an empty one has one empty paragraph."""
+
+    def closed(word: Column, place: Column) -> Column:
+        last = (place < SINGLE_WORDS) | (F.pmod(F.xxhash64(word), F.lit(WORDS_PER_PARAGRAPH)) == 0)
+        return F.when(last, F.concat(word, F.lit("\n"))).otherwise(word)  # a section has no line feed of its own
+
+    marked = F.array_join(F.transform(F.split(line, WORD_END), closed), "")
+    return F.regexp_extract_all(F.when(line == "", "").otherwise(marked), F.lit(f"[^\n]{{1,{LONGEST_PARAGRAPH}}}|^$"), F.lit(0))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text."""
     text = F.coalesce(text, F.lit(""))
-    parting = F.when(F.length(text) < SHORT_TEXT, F.lit(" ")).otherwise(F.lit("(?<=[.,;:!?]) "))
 
     def section(line: Column) -> Column:
-        digests = F.transform(F.split(line, parting), lambda paragraph: F.sha2(paragraph, 256))
+        digests = F.transform(paragraphs(line), lambda paragraph: F.sha2(paragraph, 256))
         return F.transform(
             F.array(digests),
             lambda found: F.struct(

@@ -304,6 +304,31 @@ def test_fingerprints_locate_edits(spark):
     assert other["near"] < 0.1 and nothing["same"] and nothing["near"] == 1 and one_empty["near"] == 0
 
 
+def test_fingerprints_keep_likeness_after_one_edit(spark):
+    """Made-up texts without punctuation, without spaces, in one long run, and cut to three quarters."""
+    plain = " ".join(rng.choice(VOCABULARY, 2000))
+    han = "".join(map(chr, rng.integers(0x4E00, 0x9FFF, 2000)))
+    short = " ".join(rng.choice(VOCABULARY, 60))[:328]
+    pairs = [
+        (plain, f"{plain[:5000]}edited{plain[5000:]}", 0.95),
+        (han, f"{han[:1000]}x{han[1000:]}", 0.95),
+        ("é" * 300 + plain, "é" * 290 + plain, 0.95),
+        (short, short[:246], 0.7),
+        ("one two three four", "one two three five", 0.7),
+    ]
+    frame = spark.createDataFrame(pairs, "a string, b string, least double")
+    a, b = fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b"))
+    found = frame.select(a.alias("a"), b.alias("b"), "least").select(fingerprints.likeness(F.col("a"), F.col("b")).alias("near"), "least")
+    assert all(row["least"] <= row["near"] < 1 for row in found.collect())
+
+
+def test_paragraphs_are_bounded_and_lose_nothing(docs):
+    lines = docs.select(F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
+    for row in lines.select("line", fingerprints.paragraphs(F.col("line")).alias("parts")).collect():
+        assert row["parts"] and "".join(row["parts"]) == row["line"]
+        assert max(map(len, row["parts"])) <= 256
+
+
 def test_license_places_and_labels(docs, empty):
     found = by_id(license_scan.scan_licenses(docs))
     mit = found[17]
