@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 
@@ -21,11 +23,22 @@ def process_helper(key: object, make: Callable[[], object]) -> object:
     Only the one used last is kept, so that the vocabularies of successive jobs do not add up.
     """
     if key not in _HELPERS:
-        _HELPERS.clear()
+        if _HELPERS:
+            _HELPERS.clear()
+            _give_back_memory()
         _HELPERS[key] = make()
     return _HELPERS[key]
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system, which allocators otherwise keep for the process."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[str]]]:
     """Yield ``(first row, texts)`` in runs of about ``limit`` bytes; null becomes the empty string.
 

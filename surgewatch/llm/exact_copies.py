@@ -68,11 +68,12 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each text: that with the smallest id."""
-    kept = exact_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
-    read = docs.withColumn("_text", F.sha2(normalized_text(F.col("text")), 256))
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text") == F.col("_kept_text"))
-    return read.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
+    """``docs`` with one row for each text: that with the smallest id. Columns may have any name."""
+    text = F.sha2(normalized_text(F.col("text")), 256)
+    read = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), "doc_id", text.alias("digest"))
+    kept = exact_copies(docs).where("kept").select(F.col("doc_id").alias("keep_id"), F.col("text_sha256").alias("kept"))
+    same = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("kept"))
+    return read.join(kept, same, "left_semi").dropDuplicates(["doc_id", "digest"]).select("row.*")
 
 
 def corpus_exact_copies(spark: SparkSession, root: str) -> DataFrame:

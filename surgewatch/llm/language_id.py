@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from surgewatch.llm.encoding import process_helper, text_slices
 
 DIMENSIONS = 1024
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 5_000  # of each language
 TRAINING_TASKS = 8
 UNDETERMINED = "und"
 GAP = 32
@@ -106,13 +106,13 @@ def learn_prototypes(
 ) -> dict[str, np.ndarray]:
     """Prototypes from ``text`` and ``lang``, by language.
 
-    Where there are more labelled documents than about ``max_documents``, an even sample by a hash of the
-    text is used. Each of a few tasks returns one vector per language.
+    Of a language with more labelled documents than ``max_documents``, about that many are used, chosen by a hash of the
+    text; equal texts count once. Each of a few tasks returns one vector per language.
     """
     labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
-    every = max(1, -(-labelled.count() // max_documents))
-    mark = F.xxhash64("text")
-    sample = labelled.where(F.pmod(mark, F.lit(every)) == 0).repartition(TRAINING_TASKS, mark)
+    shares = labelled.groupBy("lang").agg(F.ceil(F.count("*") / max_documents).alias("every"))
+    sample = labelled.join(shares, "lang").where(F.pmod(F.xxhash64("text"), "every") == 0)
+    sample = sample.select("text", "lang").distinct().repartition(TRAINING_TASKS)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiles, sums = process_helper(("profiles", dimensions), lambda: Profiles(dimensions)), {}
@@ -132,38 +132,47 @@ def learn_prototypes(
 
 
 def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (the cosine, 0 to 1) to ``docs``; only ``text`` is looked at."""
+    """Add ``lang_pred`` and ``score`` (the cosine, 0 to 1) to ``docs``, in place of columns of these names.
+
+    Only ``text`` is looked at.
+    """
     langs = np.array([*prototypes, UNDETERMINED])
     dimensions = len(next(iter(prototypes.values()))) if prototypes else DIMENSIONS
     matrix = np.stack([*prototypes.values(), np.zeros(dimensions)]).astype(np.float32).T
+    given = docs.drop("lang_pred", "score")
+    place = given.columns.index("text")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiles = process_helper(("profiles", dimensions), lambda: Profiles(dimensions))
         for batch in batches:
-            for first, texts in text_slices(batch.column(batch.num_columns - 1)):
+            for first, texts in text_slices(batch.column(place)):
                 found = profiles.bundle(texts)
                 norms = np.linalg.norm(found, axis=1)
                 cosines = found @ matrix / np.maximum(norms, 1e-9)[:, None]
                 best = np.where(norms > 0, cosines[:, :-1].argmax(axis=1) if len(langs) > 1 else -1, len(langs) - 1)
                 score = np.clip(cosines[np.arange(len(texts)), best], 0, 1).astype(np.float64)
-                kept = batch.slice(first, len(texts)).columns[:-1]
+                kept = batch.slice(first, len(texts)).columns
                 yield pa.RecordBatch.from_arrays(
-                    [*kept, pa.array(langs[best]), pa.array(score)], names=[*map(str, range(len(kept))), "lang", "score"]
+                    [*kept, pa.array(langs[best]), pa.array(score)], names=[*batch.schema.names, "lang_pred", "score"]
                 )
 
-    # The text goes along as an extra last column, so that columns of any name and number may precede it.
-    kept = [name for name in docs.columns if name not in ("lang_pred", "score")]
-    given = docs.select(*(F.col(f"`{name}`") for name in kept), F.col("text").cast("string").alias("_read"))
-    fields = [f"`{name}` {kind}" for name, kind in given.dtypes[:-1]]
+    fields = [f"`{name}` {kind}" for name, kind in given.dtypes]
     return given.mapInArrow(predict, ", ".join([*fields, "lang_pred string", "score double"]))
 
 
-def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without those in no language, that is, without a letter; learns from their own ``lang``."""
-    prototypes = learn_prototypes(docs)
+def fill_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` that are in a language, with a missing ``lang`` filled in; learns from the ``lang`` of the others.
+
+    Documents without a letter are in none and go. Without labelled text, ``lang`` stays as it is. Other columns may have
+    any name and stay as they are, and so does a table without ``lang``.
+    """
+    prototypes = learn_prototypes(docs) if "lang" in docs.columns else {}
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, prototypes).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name not in ("text", "lang")))
+    found = identify_languages(docs.select("text", "lang", others.alias("others")), prototypes).where(F.col("lang_pred") != UNDETERMINED)
+    filled = found.select("text", F.coalesce("lang", "lang_pred").alias("lang"), "others.*")
+    return filled.select(*(F.col(f"`{name}`") for name in docs.columns))
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,7 @@ NEIGHBOURS = 2  # decides how many components the last search still finds apart,
 LARGE_BUCKET = 5000
 BLOCK, BLOCK_SHINGLES = 4000, 4_000_000  # sets in a block, and shingles in all of them
 BROADCAST_BUCKETS = 100_000
+MARKS = 1 << 25  # bits of the field that tells which documents' sets are needed
 WORDS_KEPT = 200_000
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -171,16 +172,37 @@ def agreeing(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "first", "signature_a", "signature_b").mapInArrow(check, "a long, b long, first boolean")
 
 
-def shingle_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """``doc_id`` and its full set, as ``word_shingles`` gives it."""
+def _place(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS))
+
+
+def marked_ids(ids: DataFrame) -> np.ndarray:
+    """A bit field of fixed size with a mark at the hash of every ``doc_id``."""
+    place = _place("doc_id")
+    bits = ids.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {MARKS}) % 64 as int))").alias("bit"))
+    found = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    field = np.zeros(MARKS // 64, np.int64)
+    field[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return field
+
+
+def shingle_sets(docs: DataFrame, needed: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``doc_id`` and full set, as ``word_shingles`` gives it, of the ``needed`` ids and of few others.
+
+    Texts stay where they are: the needed ids reach them as marks in a bit field, which some other ids share.
+    """
+    field = marked_ids(needed)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array(field[place >> 6] >> (place & 63) & 1 == 1))
             for first, texts in text_slices(batch.column(1)):
                 found = pa.array([word_shingles(text, width).tobytes() for text in texts], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), found], ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, shingles binary")
+    ids = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return ids.select("doc_id", "text", _place("doc_id")).mapInArrow(collect, "doc_id long, shingles binary")
 
 
 def similar(ours: bytes, theirs: bytes) -> bool:
@@ -206,6 +228,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(check, "a long, b long")
 
 
+def confirmed_links(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """The pairs of documents that are linked."""
+    pairs = stored(pairs)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    return confirmed(pairs, stored(shingle_sets(docs, ids, width)))
+
+
 def across(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs that are not in one component yet."""
     for side in ("a", "b"):
@@ -290,8 +319,7 @@ def remaining_links(
     dealt = dealt.join(signed, "doc_id")
     columns = "key long, x long, y long, doc_id long, component long, near array<long>"
     near = stored(dealt.groupBy("key", "x", "y").applyInArrow(_with_candidates, columns))
-    needed = near.select("doc_id").distinct()
-    sets = shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width)
+    sets = shingle_sets(docs, near, width)
     return near.join(sets, "doc_id").groupBy("key", "x", "y").applyInArrow(_joining_links, "a long, b long")
 
 
@@ -306,11 +334,11 @@ def near_copies(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     shared = stored(shared_buckets(compared))
     agreed = stored(agreeing(candidate_pairs(shared), compared))
-    needed = agreed.select(F.col("a").alias("doc_id")).union(agreed.select("b")).distinct()
-    sets = stored(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width))
 
-    links = stored(confirmed(agreed.where("first"), sets))
-    more = confirmed(across(agreed.where("not first"), connected_components(links)), sets)
+    # One partner of each set first: most sets then are in their component, and few other pairs are left to confirm.
+    partner = agreed.groupBy("a").agg(F.min_by("b", F.struct(~F.col("first"), "b")).alias("b"))
+    links = stored(confirmed_links(docs, partner, width))
+    more = stored(confirmed_links(docs, across(agreed.select("a", "b"), connected_components(links)), width))
     joined = connected_components(links.union(more))
     last = remaining_links(docs, compared, shared, joined, width)
     components = connected_components(joined.toDF("a", "b").union(last)).withColumnRenamed("node", "class_id")
@@ -321,9 +349,9 @@ def near_copies(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component: that with the smallest id."""
-    kept = near_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    """``docs`` with one document of each component: that with the smallest id. Columns may have any name."""
+    kept = near_copies(docs).where("kept").select("doc_id")
+    return docs.alias("given").join(kept.alias("kept"), F.col("given.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")
 
 
 def corpus_near_copies(spark: SparkSession, root: str) -> DataFrame:

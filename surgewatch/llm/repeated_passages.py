@@ -217,7 +217,16 @@ def _spans_by_cell(bucket: pa.Table) -> pa.Table:
     return pa.table({"cell": found, **{name: pa.array(parts, pa.binary()) for name, parts in packed.items()}})
 
 
-def _removed(cell: pa.Table, spans: pa.Table) -> pa.Table:
+def _whole(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """A span of UTF-8 text, widened to whole characters."""
+    while 0 < start < len(text) and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def _removed(cell: pa.Table, spans: pa.Table, whole_characters: bool) -> pa.Table:
     """The cell's documents without the spans."""
     cell = _ordered(cell)
     texts = cell["_bytes"].to_pylist()
@@ -225,6 +234,8 @@ def _removed(cell: pa.Table, spans: pa.Table) -> pa.Table:
     order = np.lexsort((starts, rows))
     removed, runs, last, kept = [0] * len(texts), [0] * len(texts), [0] * len(texts), {}
     for row, start, end in zip(rows[order].tolist(), starts[order].tolist(), ends[order].tolist(), strict=True):
+        if whole_characters:
+            start, end = _whole(texts[row], start, end)
         parts = kept.setdefault(row, [])
         if start > last[row] or not runs[row]:
             parts.append(texts[row][last[row] : start])
@@ -241,8 +252,11 @@ def _removed(cell: pa.Table, spans: pa.Table) -> pa.Table:
     return out.append_column("kept", pa.array(left, pa.binary()))
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Add ``n_bytes, n_removed, n_spans`` and ``kept`` (the remaining bytes) to ``docs``, in place of ``text``."""
+def remove_repeated_passages(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
+    """Add ``n_bytes, n_removed, n_spans`` and ``kept`` (the remaining bytes) to ``docs``, in place of ``text``.
+
+    With ``whole_characters``, a character that a passage shares in part goes with it, so that text is left.
+    """
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cells = max(-(-total // CELL_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -259,22 +273,24 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     spans = pieces.groupBy("bucket").applyInArrow(_spans_by_cell, "cell long, rows binary, starts binary, ends binary")
     fields = ", ".join(f"`{name}` {kind}" for name, kind in dealt.dtypes if name not in ("cell", "_bytes"))
     return dealt.groupBy("cell").cogroup(spans.groupBy("cell")).applyInArrow(
-        _removed, f"{fields}, n_bytes long, n_removed long, n_spans long, kept binary"
+        lambda cell, spans: _removed(cell, spans, whole_characters), f"{fields}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with their texts, and ``n_chars`` where there is one, without repeated passages.
 
-    A character that a passage shares in part goes with it. Texts without such passages stay as they are, null too.
+    A character that a passage shares in part goes with it. Null texts stay null. Columns may have any name.
     """
-    read = docs.withColumn("_text", F.col("text"))
-    left = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
-    found = remove_repeated_passages(read).withColumn("text", F.when(F.col("n_removed") == 0, F.col("_text")).otherwise(left))
-    if "n_chars" in docs.columns:
-        changed = F.length("text").cast(docs.schema["n_chars"].dataType)
-        found = found.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(changed))
-    return found.select(docs.columns)
+    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    given = docs.select("doc_id", "text", F.col("text").isNull().alias("missing"), F.struct(*others).alias("others"))
+    found = remove_repeated_passages(given, whole_characters=True)
+    text = F.when(~F.col("missing"), F.col("kept").cast("string"))
+    columns = {name: F.col(f"others.`{name}`") for name in docs.columns if name != "text"} | {"text": text}
+    if "n_chars" in columns:
+        changed = F.length(text).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") == 0, columns["n_chars"]).otherwise(changed)
+    return found.select(*(columns[name].alias(name) for name in docs.columns))
 
 
 def corpus_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

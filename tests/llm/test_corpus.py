@@ -384,3 +384,27 @@ def test_pipeline_stages_keep_the_columns(docs, spark):
     assert {0, 1, 4, 5, 12} <= set(left) and not {2, 3, 9, 10, 11, 13, 14} & set(left)
     assert left[0]["text"] == TEXTS[0] and PASSAGE not in left[5]["text"]
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").select("doc_id").distinct().count() == len(left)
+
+
+def test_pipeline_stages_take_columns_of_any_name(spark):
+    names = ["_text", "_kept_id", "_kept_text", "cell", "_bytes", "n_removed", "kept", "score", "lang_pred", "digest", "row", "others", "missing"]
+    # Made up for the test: a mark for unreadable characters that the document had before, and a passage cut inside characters.
+    texts = [f"{PASSAGE} \uFFFD {prose(30)}", f"\uFFFD {'é' * 40}ê {PASSAGE}x \uFFFD {prose(20)}", f"{'é' * 40}ë {prose(40)}", None, "12"]
+    langs = ["en", "en", None, None, "en"]
+    rows = [(i, text, lang, *map(str, range(len(names)))) for i, (text, lang) in enumerate(zip(texts, langs, strict=True))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{name} string" for name in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns, docs = docs.columns, stage(spark, docs, "").cache()
+        assert docs.columns == columns
+        assert {row[3:] for row in docs.collect()} == {rows[0][3:]}
+    left = by_id(docs)
+    assert set(left) == {0, 1, 2} and {row["lang"] for row in left.values()} == {"en"}
+    assert left[0]["text"] == texts[0] and left[1]["text"].count("\uFFFD") == 2 and PASSAGE not in left[1]["text"]
+    assert left[2]["text"] == texts[2][41:]  # the first byte of its ë is shared
+
+
+def test_pipeline_of_an_empty_table(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "")
+    assert docs.isEmpty()
