@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, root)`` and returns a table, which is written as Parquet and read again for the next
-one. The first four return the columns of the documents they were given.
+one. The first four return the columns of the documents they were given, whatever their names.
+
+Documents need ``doc_id`` and ``text``. Texts that are null or have no letter go in the first stage. Of equal texts and of
+near copies, the smallest id stays; a row that repeats another goes. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -11,16 +14,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from surgewatch.llm.exact_copies import drop_exact_copies
-from surgewatch.llm.language_id import drop_undetermined
+from surgewatch.llm.language_id import fill_languages
 from surgewatch.llm.near_copies import drop_near_copies
 from surgewatch.llm.packing import pack_documents
 from surgewatch.llm.repeated_passages import drop_repeated_passages
 from surgewatch.session import fresh_dir
 
+ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are in no language."""
-    return drop_undetermined(docs)
+    """Drop documents that are in no language, and fill in a missing ``lang``."""
+    spark.conf.set(ROWS_PER_BATCH, "2000")  # texts are long, and each task holds a batch several times over
+    return fill_languages(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
