@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
-VOCABULARY_LIMIT = 400_000
+VOCABULARY_LIMIT = 150_000
 
 
 _HELPERS: dict[object, object] = {}

@@ -110,8 +110,11 @@ def learn_prototypes(
     text; equal texts count once. Each of a few tasks returns one vector per language.
     """
     labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
-    shares = labelled.groupBy("lang").agg(F.ceil(F.count("*") / max_documents).alias("every"))
-    sample = labelled.join(shares, "lang").where(F.pmod(F.xxhash64("text"), "every") == 0)
+    counts = labelled.groupBy("lang").count().collect()  # one row per language, as the prototypes have
+    if not counts:
+        return {}
+    every = F.create_map(*(F.lit(value) for lang, count in counts for value in (lang, -(-count // max_documents))))
+    sample = labelled.where(F.pmod(F.xxhash64("text"), every[F.col("lang")]) == 0)
     sample = sample.select("text", "lang").distinct().repartition(TRAINING_TASKS)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
