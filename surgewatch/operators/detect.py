@@ -130,11 +130,12 @@ def _mask_lower(rows: DataFrame, fire_col: str) -> DataFrame:
     )
 
 
-def _breach_rows(df: DataFrame) -> DataFrame:
+def breach_rows(df: DataFrame, *more: str) -> DataFrame:
+    """The columns of a breach, and ``more`` behind them."""
     return df.select(
         F.lit(True).alias("breached"), _KEY, F.col("level").cast("int"),
         F.col("event_count").cast("int"), "start_ms", "end_ms",
-        (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"), "breach_start_ms",
+        (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"), "breach_start_ms", *more,
     )
 
 
@@ -171,7 +172,7 @@ def ladder_from_first(first: DataFrame, levels: DataFrame, ranked: DataFrame) ->
         _KEY, "level", F.col("_count_k").alias("event_count"), "start_ms", F.col("_end_ms").alias("end_ms"),
         F.col("start_ms").alias("breach_start_ms"), F.greatest("_end_ms", "_end0").alias("_fire"),
     )
-    return _breach_rows(_mask_lower(level0.unionByName(higher), "_fire"))
+    return breach_rows(_mask_lower(level0.unionByName(higher), "_fire"))
 
 
 def _ladder_from_buffer(ranked: DataFrame, levels: DataFrame, pane_ms: int) -> DataFrame:
@@ -224,7 +225,7 @@ def _ladder_from_buffer(ranked: DataFrame, levels: DataFrame, pane_ms: int) -> D
         _KEY, F.lit(0).alias("level"), F.col("count").alias("event_count"), "start_ms", "end_ms",
         F.col("start_ms").alias("breach_start_ms"), F.col("_op").alias("_fire"),
     )
-    return _breach_rows(_mask_lower(level0.unionByName(opening_rows).unionByName(later_rows), "_fire"))
+    return breach_rows(_mask_lower(level0.unionByName(opening_rows).unionByName(later_rows), "_fire"))
 
 
 def level_progress(ranked: DataFrame, levels: DataFrame, breaches: DataFrame) -> DataFrame:

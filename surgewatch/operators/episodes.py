@@ -1,63 +1,65 @@
 """Repeated episodes: a rule re-arms once its episode has expired.
 
-An episode's control expires ``ttl_ms`` after its last write, which happens when its last
-level fired, i.e. at the latest end among its breaches. With expiry treated as closing the
-episode, the first event at or after the expiry starts a new, empty buffer, and detection
-starts over from there.
-
-Cutting a rule's history at a time keeps a suffix of its time-ordered events, and a
-level-0 run or an escalation from rank ``i`` only looks at events from ``i`` on. So the
-runs and ranks of one global ranking serve every episode: the level-0 runs are found once,
-and each round only picks, per rule, the earliest run at or after the rule's cut-off and
-looks up that episode's ladder. A round is two joins against persisted tables and touches
-only rules still re-arming; each round's ladder is checkpointed, which keeps the lineage
-and the query plans short however many rounds there are. The number of rounds is the largest number of episodes
-any rule has.
+An episode expires ``ttl_ms`` after the latest end among its breaches so far. A level that would fire at or after that
+moment does not. The first event from then on starts a new, empty buffer, and detection starts over from there.
+
+A level-0 run or an escalation only looks at events from its first one on, so the runs and ranks of a rule's whole
+history serve every episode. Each run is given the ladder of the episode it would open, and a link to the first run after
+that episode has expired. A rule's episodes are then the runs reached from its first one. Links are doubled in each round
+(to the next run but one, but three, ...), so the number of rounds grows with the logarithm of the number of episodes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgewatch.operators.detect import earliest_run, ladder_from_first, level0_runs
-from surgewatch.session import materialize
+from surgewatch.operators.as_of import latest_mark
+from surgewatch.operators.detect import breach_rows, level0_runs, level_ends
+from surgewatch.session import saved_table
 
 _KEY = "threshold_id"
+_RUN = [_KEY, "start_ms"]
+
+
+def possible_episodes(ranked: DataFrame, levels: DataFrame, ttl_ms: int) -> DataFrame:
+    """The breaches of the episode that would open at each time with a level-0 run."""
+    first = F.min(F.struct("start_rank", "end_ms", "count")).alias("run")
+    runs = level0_runs(ranked, levels).groupBy(*_RUN).agg(first).select(*_RUN, "run.*")
+    level0 = runs.select(*_RUN, F.lit(0).alias("level"), F.col("count").alias("event_count"), "end_ms", F.col("end_ms").alias("fire"))
+    anchors = runs.select(*_RUN, "start_rank", F.col("end_ms").alias("_end0"))
+    higher = level_ends(anchors, levels, ranked, "start_rank", "start_ms").select(
+        *_RUN, "level", F.col("_count_k").alias("event_count"), F.col("_end_ms").alias("end_ms"), F.greatest("_end_ms", "_end0").alias("fire")
+    )
+    above = Window.partitionBy(*_RUN).orderBy("level").rowsBetween(1, Window.unboundedFollowing)
+    fired = level0.unionByName(higher).withColumn("above", F.min("fire").over(above)).where("above is null or above >= fire")
+    in_turn = Window.partitionBy(*_RUN).orderBy("fire", "level")
+    waited = F.col("fire") - F.lag("fire", 1).over(in_turn)
+    late = F.coalesce((waited > 0) & (waited >= ttl_ms), F.lit(False))
+    return fired.withColumn("late", late).withColumn("late", F.max("late").over(in_turn)).where("not late")
 
 
-def episodes(
-    ranked: DataFrame,
-    levels: DataFrame,
-    ttl_ms: int,
-    max_rounds: int = 10_000,
-    cut_lineage: str | None = "checkpoint",
-) -> DataFrame:
+def episodes(ranked: DataFrame, levels: DataFrame, ttl_ms: int) -> DataFrame:
     """Every episode of every rule: the breach columns plus ``episode`` (from 1).
 
     ``ranked`` comes from :func:`surgewatch.operators.detect.rank_rule_events`.
     """
     if ttl_ms < 0:
         raise ValueError("ttl_ms must be >= 0")
-    runs = materialize(level0_runs(ranked, levels), "persist" if cut_lineage else None)
-    cutoffs = None
-    found = []
-    for round_no in range(1, max_rounds + 1):
-        available = runs if cutoffs is None else runs.join(cutoffs, _KEY).filter(
-            F.col("start_ms") >= F.col("_from")
-        ).drop("_from")
-        ladder = ladder_from_first(earliest_run(available), levels, ranked).withColumn("episode", F.lit(round_no))
-        ladder = materialize(ladder, cut_lineage)
-        if ladder.isEmpty():
-            if not found:
-                found.append(ladder)
+    possible = saved_table(possible_episodes(ranked, levels, ttl_ms), "episodes")
+    # The first run from an expiry on is the latest mark when time runs backwards.
+    expiries = possible.groupBy(*_RUN).agg((-F.max("end_ms") - ttl_ms).alias("time_ms"))
+    starts = expiries.select(_KEY, (-F.col("start_ms")).alias("time_ms"), F.col("start_ms").alias("mark"))
+    links = latest_mark(expiries, starts, _KEY).where("mark is not null").select(*_RUN, F.col("mark").alias("next_ms"))
+    links = saved_table(links, "episode-links")
+    opened, step = expiries.groupBy(_KEY).agg(F.min("start_ms").alias("start_ms"), F.lit(1).alias("episode")), 1
+    while True:
+        opened = saved_table(opened, "episode-starts")
+        further = opened.join(links, _RUN).select(_KEY, F.col("next_ms").alias("start_ms"), (F.col("episode") + step).alias("episode"))
+        if further.isEmpty():
             break
-        found.append(ladder)
-        # One row per rule, derived from the materialized ladder, so the lineage stays short.
-        cutoffs = ladder.groupBy(_KEY).agg((F.max("end_ms") + F.lit(ttl_ms)).alias("_from"))
-    else:
-        raise RuntimeError(f"more than {max_rounds} episodes for some rule; raise max_rounds")
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+        opened, step = opened.unionByName(further), step * 2
+        following = links.select(_KEY, F.col("start_ms").alias("next_ms"), F.col("next_ms").alias("after_ms"))
+        links = saved_table(links.join(following, [_KEY, "next_ms"]).select(*_RUN, F.col("after_ms").alias("next_ms")), "episode-links")
+    found = possible.join(opened, _RUN).withColumn("breach_start_ms", F.col("start_ms"))
+    return breach_rows(found, "episode")

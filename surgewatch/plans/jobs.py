@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.operators import detect, enrich, ledger, panes
+from surgewatch.operators import detect, enrich, ledger, panes, revisions
 from surgewatch.operators import rules as rules_ops
 from surgewatch.operators.episodes import episodes
 from surgewatch.operators.talkers import top_talkers
@@ -235,6 +235,29 @@ def repeated_episodes(spark: SparkSession, root: str) -> DataFrame:
     return episodes(run.ranked, run.rules.levels, EPISODE_TTL_MS)
 
 
+# ---------------------------------------------------------------- published rule revisions
+
+def _revisions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Events, each delivery once, and all published revisions."""
+    events = read_table(spark, root, "eoi_events").where("time_ms is not null")
+    return dedupe_deliveries(events, *DELIVERY_COLUMNS), read_table(spark, root, "rule_revisions")
+
+
+def revision_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What every published rule revision would have alerted over the whole history, and the change by each edit."""
+    return revisions.backtest(*_revisions(spark, root), EPISODE_TTL_MS)
+
+
+def misspelt_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Watched EOIs whose events are lost by letter case or surrounding white space only."""
+    return revisions.mapping_near_misses(*_revisions(spark, root))
+
+
+def peak_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The most events each rule saw within the window of each of its levels."""
+    return revisions.level_peak_counts(*_revisions(spark, root))
+
+
 # ---------------------------------------------------------------- outputs
 
 def alerts_json_round_trip(spark: SparkSession, root: str) -> DataFrame:

@@ -66,6 +66,16 @@ def ensure_checkpoint_dir(spark: SparkSession, path: str) -> str:
     return path
 
 
+def saved_table(df, label: str = "table"):
+    """``df`` written as Parquet below the shared checkpoint folder and read back.
+
+    It survives lost executors, cuts the lineage, and later steps read only the columns they use.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df, how: str | None = "persist"):
     """Compute ``df`` once for several consumers.
 

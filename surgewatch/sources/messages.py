@@ -55,10 +55,10 @@ def quarantine_report(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("shard_id", "reason").agg(F.count(F.lit(1)).alias("message_count"))
 
 
-def dedupe_deliveries(events: DataFrame, key: str = "sequence_number") -> DataFrame:
-    """Keep each delivered record once; redeliveries share the record's sequence number.
+def dedupe_deliveries(events: DataFrame, *keys: str) -> DataFrame:
+    """Keep each delivered record once; redeliveries share ``keys``, by default the record's sequence number.
 
-    Redelivered rows are identical, so any survivor is the record. The shuffle is keyed by a
-    near-unique sequence number and cannot skew.
+    Redelivered rows are identical, so any survivor is the record. The shuffle is keyed by
+    near-unique numbers and cannot skew.
     """
-    return events.dropDuplicates([key])
+    return events.dropDuplicates([*keys] or ["sequence_number"])

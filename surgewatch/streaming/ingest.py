@@ -19,6 +19,9 @@ from surgewatch.functions.time import utc_date_of_ms
 from surgewatch.sources.messages import MESSAGE_EVENT_COLUMNS, decode_messages_split
 from surgewatch.sources.tables import read_parquet_stream
 
+EVENTS_TABLE = "sequence_number string, shard_id string, arrival_ts timestamp, eoi_id string, time_ms bigint"
+QUARANTINE_TABLE = "sequence_number string, shard_id string, arrival_ts timestamp, payload binary, reason string"
+
 
 class IngestPaths(NamedTuple):
     events: str
@@ -72,10 +75,10 @@ def run_ingest(spark: SparkSession, source_path: str, paths: IngestPaths,
 
 
 def read_landed_events(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """The committed events table, as readers see it."""
-    return spark.read.parquet(paths.events).select(*MESSAGE_EVENT_COLUMNS)
+    """The committed events table, as readers see it; empty where no message was valid."""
+    return spark.read.schema(EVENTS_TABLE).parquet(paths.events).select(*MESSAGE_EVENT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """The committed quarantine table."""
-    return spark.read.parquet(paths.quarantine)
+    """The committed quarantine table; empty where every message was valid."""
+    return spark.read.schema(QUARANTINE_TABLE).parquet(paths.quarantine)

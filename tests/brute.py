@@ -119,7 +119,7 @@ def ladder_oldest_event(times, levels, pane_ms):
 
 
 def episodes_breach_start(times, levels, ttl):
-    """All episodes of one rule when each closes ``ttl`` after its latest breach end."""
+    """All episodes of one rule when each closes ``ttl`` after its latest breach end so far."""
     out = []
     cut = None
     episode = 1
@@ -128,6 +128,11 @@ def episodes_breach_start(times, levels, ttl):
         ladder = ladder_breach_start(rest, levels)
         if not ladder:
             return out
-        out += [(episode, *b) for b in ladder]
-        cut = max(e for _, _, _, e in ladder) + ttl
+        cut = None
+        first_end = next(end for level, *_, end in ladder if level == 0)
+        for breach in sorted(ladder, key=lambda b: (max(b[3], first_end), b[0])):
+            if cut is not None and breach[3] >= cut:
+                break  # the episode had closed before this level was reached
+            out.append((episode, *breach))
+            cut = max(cut or 0, breach[3] + ttl)
         episode += 1

@@ -1,5 +1,6 @@
 """Rule documents, ledger controls, ledger writes and the wire formats of the outputs."""
 
+import datetime
 import json
 import os
 
@@ -9,50 +10,60 @@ from surgewatch.operators import ledger, rules as rules_ops
 from surgewatch.plans import jobs
 from surgewatch.sinks import files as sinks
 from surgewatch.sources.tables import read_table
+from surgewatch.streaming.refresh import arrival_bounds, ledger_with_pipeline_rows, published_as_of
 
-RULES_DOC_1 = json.dumps({"thresholds": [
-    {"threshold": {"id": "shop", "mapping": ["cart:5xx", "pay:5xx"],
-                   "levels": [{"level": 0, "count": 4, "duration": 6}, {"level": 1, "count": 9, "duration": 12},
-                              {"level": 2, "count": 21, "duration": 30}]}},
-    {"threshold": {"id": "disks", "mapping": ["disk-1:full", "disk-2:full"],
-                   "levels": [{"level": 0, "count": 2, "duration": 3}, {"level": 1, "count": 6, "duration": 8}]}},
-    {"threshold": {"id": "disks", "mapping": ["disk-1:full", "disk-2:full"],
-                   "levels": [{"level": 0, "count": 2, "duration": 3}, {"level": 1, "count": 6, "duration": 8},
-                              {"level": 2, "count": 21, "duration": 30}]}},
-    {"threshold": {"id": "mail", "mapping": [], "levels": [{"level": 0, "count": 1, "duration": 1}]}},
-]}, indent=2)
-RULES_DOC_2 = json.dumps({"thresholds": [
-    {"threshold": {"id": "shop", "mapping": ["cart:5xx"],
-                   "levels": [{"level": 1, "count": 8, "duration": 9}, {"level": 0, "count": 3, "duration": 7}]}},
-]}, indent=2)
-CONTROLS_DOC = json.dumps({"thresholdcontrols": [
-    {"thresholdcontrol": {"id": "shop", "breachStart": -1, "breachLevel": -1}},
-    {"thresholdcontrol": {"id": "disks", "breachStart": 4400, "breachLevel": 0}},
-]}, indent=2)
+
+def document(item, *entries):
+    """A published document of ``item`` entries, laid out over several lines."""
+    return json.dumps({f"{item}s": [{item: entry} for entry in entries]}, indent=1)
+
+
+def rule(name, eois, *steps):
+    """A rule entry; ``steps`` are (level, count, duration)."""
+    return {"id": name, "mapping": eois, "levels": [dict(zip(("level", "count", "duration"), step, strict=True)) for step in steps]}
+
+
+def control(name, start, level):
+    return {"id": name, "breachStart": start, "breachLevel": level}
 
 
 def documents(spark):
-    return spark.createDataFrame(
-        [(1, "thresholds", "2025-03-01 00:00:00", RULES_DOC_1),
-         (2, "thresholdcontrols", "2025-03-01 00:00:00", CONTROLS_DOC),
-         (3, "thresholds", "2025-03-02 00:00:00", RULES_DOC_2)],
-        "doc_id bigint, kind string, published_at string, body string",
-    ).withColumn("published_at", F.to_timestamp("published_at"))
-
-
-def test_rule_and_control_documents(spark):
-    docs = documents(spark)
-    nested = {r.threshold_id: r for r in rules_ops.rules_from_documents(docs).collect()}
-    assert set(nested) == {"shop", "disks", "mail"}
-    # The newer document wins for shop; the later entry wins inside a document for disks.
-    assert list(nested["shop"].mapping) == ["cart:5xx"]
-    assert len(nested["disks"].levels) == 3
-    valid = rules_ops.flatten_rules(rules_ops.rules_from_documents(docs))
-    got = {r.threshold_id: [tuple(lv) for lv in r.levels] for r in valid.rules.collect()}
-    assert got == {"shop": [(0, 3, 7), (1, 8, 9)], "disks": [(0, 2, 3), (1, 6, 8), (2, 21, 30)]}
-    assert {tuple(r) for r in valid.rejected.collect()} == {("mail", "no_mapping")}
-    controls = {tuple(r) for r in rules_ops.controls_from_documents(docs).collect()}
-    assert controls == {("shop", -1, -1), ("disks", 4400, 0)}
+    """Made up for the test: pumps is defined twice in one document, gates again a day later, lamps watches nothing."""
+    monday = document(
+        "threshold",
+        rule("pumps", ["north-pump:dry"], (0, 40, 900)),
+        rule("gates", ["gate-a:stuck", "gate-b:stuck", "gate-c:stuck"], (0, 7, 50)),
+        rule("lamps", [], (0, 2, 10), (1, 3, 10)),
+        rule("pumps", ["north-pump:dry", "south-pump:dry"], (1, 90, 1000), (0, 30, 800), (3, 500, 7000), (2, 200, 3000)),
+    )
+    tuesday = document("threshold", rule("gates", ["gate-b:stuck"], (0, 5, 60), (1, 6, 61)))
+    held = document("thresholdcontrol", control("gates", 120, 0), control("gates", 345, 1), control("lamps", -1, -1), control("pumps", 77, 3))
+    rows = [
+        (11, "thresholds", datetime.datetime(2025, 3, 3, 8), monday),
+        (12, "thresholds", datetime.datetime(2025, 3, 4, 8), tuesday),
+        (13, "thresholdcontrols", datetime.datetime(2025, 3, 3, 9), held),
+    ]
+    return spark.createDataFrame(rows, "doc_id bigint, kind string, published_at timestamp, body string")
+
+
+PUMPS = [(0, 30, 800), (1, 90, 1000), (2, 200, 3000), (3, 500, 7000)]
+
+
+def ladders(rules):
+    return {row.threshold_id: [tuple(level) for level in row.levels] for row in rules.rules.collect()}
+
+
+def test_last_definition_of_a_rule_wins(spark):
+    nested = rules_ops.rules_from_documents(documents(spark))
+    assert {row.threshold_id: len(row.mapping) for row in nested.collect()} == {"pumps": 2, "gates": 1, "lamps": 0}
+    valid = rules_ops.flatten_rules(nested)
+    assert ladders(valid) == {"pumps": PUMPS, "gates": [(0, 5, 60), (1, 6, 61)]}
+    assert [tuple(row) for row in valid.rejected.collect()] == [("lamps", "no_mapping")]
+
+
+def test_last_control_of_a_rule_wins(spark):
+    found = rules_ops.controls_from_documents(documents(spark)).collect()
+    assert {tuple(row) for row in found} == {("gates", 345, 1), ("lamps", -1, -1), ("pumps", 77, 3)}
 
 
 def test_rules_without_mapping_and_levels_are_rejected(spark, data_dir):
@@ -67,66 +78,56 @@ def test_rules_without_mapping_and_levels_are_rejected(spark, data_dir):
 
 
 def test_rules_as_of_a_moment(spark):
-    import datetime
-
-    from surgewatch.streaming.refresh import arrival_bounds, published_as_of
-
-    docs = documents(spark)
-    # Before the second document shop has its first, three-level ladder.
-    rules, controls = published_as_of(docs, datetime.datetime(2025, 3, 1, 12))
-    got = {r.threshold_id: [tuple(lv) for lv in r.levels] for r in rules.rules.collect()}
-    assert got["shop"] == [(0, 4, 6), (1, 9, 12), (2, 21, 30)]
-    assert {tuple(r) for r in controls.collect()} == {("shop", -1, -1), ("disks", 4400, 0)}
-    rules, _ = published_as_of(docs, datetime.datetime(2025, 2, 1))
-    assert rules.rules.count() == 0
-    rules, _ = published_as_of(docs, None)
-    assert {r.threshold_id: [tuple(lv) for lv in r.levels] for r in rules.rules.collect()}["shop"] == [(0, 3, 7), (1, 8, 9)]
-    arrivals = spark.createDataFrame([(datetime.datetime(2025, 3, 3),), (None,), (datetime.datetime(2025, 3, 7),)],
-                                     "received_at timestamp")
-    assert arrival_bounds(arrivals, 2) == [datetime.datetime(2025, 3, 3), datetime.datetime(2025, 3, 5),
-                                           datetime.datetime(2025, 3, 7)]
-
-
-def ledger_tables(spark):
-    control = spark.createDataFrame(
-        [(1, "shop", 1700, "closed"), (2, "disks", 2600, "inprgrs"), (3, "mail", 3000, "INPRGRS "),
-         (4, "mail", 3500, "inprgrs"), (5, "cache", 4000, "inprgrs"), (6, "proxy", 5000, "Closed")],
-        "control_id bigint, threshold_id string, breach_start_ms bigint, status string",
-    ).withColumn("created_at", F.current_timestamp())
-    levels = spark.createDataFrame(
-        [(1, 0), (1, 3), (2, 0), (2, 2), (3, 0), (4, 0), (4, 1), (6, 0), (99, 3)],
-        "control_id bigint, breach_level int",
-    ).withColumn("created_at", F.current_timestamp())
-    return control, levels
-
-
-def test_open_controls_and_history(spark):
-    control, levels = ledger_tables(spark)
-    got = {tuple(r) for r in rules_ops.open_controls(control, levels).collect()}
-    # cache's episode has no level rows; mail's newest open episode wins.
-    assert got == {("disks", 2600, 2), ("mail", 3500, 1)}
-    history = {tuple(r) for r in rules_ops.control_history(control, levels).collect()}
-    assert history == {(2, "disks", 2600, 0), (2, "disks", 2600, 2), (3, "mail", 3000, 0),
-                       (4, "mail", 3500, 0), (4, "mail", 3500, 1)}
+    docs, monday = documents(spark), datetime.datetime(2025, 3, 3, 8)
+    rules, controls = published_as_of(docs, monday + datetime.timedelta(minutes=30))
+    assert ladders(rules) == {"pumps": PUMPS, "gates": [(0, 7, 50)]} and controls.isEmpty()
+    assert published_as_of(docs, monday - datetime.timedelta(days=1))[0].rules.isEmpty()
+    rules, controls = published_as_of(docs, None)
+    assert ladders(rules)["gates"] == [(0, 5, 60), (1, 6, 61)] and controls.count() == 3
+
+
+def test_arrivals_are_cut_into_equal_times(spark):
+    days = [datetime.datetime(2025, 3, day) for day in (3, 5, 7)]
+    arrivals = spark.createDataFrame([(days[0],), (None,), (days[2],)], "received_at timestamp")
+    assert arrival_bounds(arrivals, 2) == days
+
+
+def ledger_of(spark, *held):
+    """Both ledger tables from ``(episode, rule, start, status, levels reached)``."""
+    now = datetime.datetime(2025, 3, 9)
+    episodes = [(*episode, now) for *episode, _ in held]
+    levels = [(number, level, now) for number, *_, reached in held for level in reached]
+    return (
+        spark.createDataFrame(episodes, "control_id bigint, threshold_id string, breach_start_ms bigint, status string, created_at timestamp"),
+        spark.createDataFrame(levels, "control_id bigint, breach_level int, created_at timestamp"),
+    )
 
 
-def test_ledger_changes_are_idempotent(spark):
-    control, levels = ledger_tables(spark)
-    controls = spark.createDataFrame(
-        [("shop", 7000, 0), ("shop", 7000, 1), ("shop", 7000, 2), ("disks", 2600, 3), ("TH009", 9000, 1)],
-        "threshold_id string, breach_start_ms bigint, breach_level int",
+def test_open_controls_are_the_newest_open_episodes(spark):
+    tables = ledger_of(
+        spark,
+        (20, "gates", 50, " InPrgrs", [0, 1, 2]),
+        (21, "gates", 90, "inprgrs", [0]),
+        (22, "gates", 95, "closed", [0, 1]),
+        (23, "lamps", 10, "inprgrs", []),  # has reached no level
+        (24, "pumps", 60, "CLOSED", [0]),
     )
-    first = ledger.ledger_changes(controls, control, levels)
-    episodes = first.episodes.collect()
-    assert [(r.threshold_id, r.breach_start_ms, r.status) for r in episodes] == [("shop", 7000, "inprgrs")]
-    new_id = episodes[0].control_id
-    got = {tuple(r) for r in first.levels.select("control_id", "breach_level").collect()}
-    assert got == {(new_id, 0), (new_id, 1), (new_id, 2), (2, 3)}
-    # Replaying the same controls after the rows were written adds nothing.
-    control2 = control.unionByName(first.episodes)
-    levels2 = levels.unionByName(first.levels)
-    again = ledger.ledger_changes(controls, control2, levels2)
-    assert again.episodes.count() == 0 and again.levels.count() == 0
+    assert [tuple(row) for row in rules_ops.open_controls(*tables).collect()] == [("gates", 90, 0)]
+    history = sorted(tuple(row) for row in rules_ops.control_history(*tables).collect())
+    assert history == [(20, "gates", 50, 0), (20, "gates", 50, 1), (20, "gates", 50, 2), (21, "gates", 90, 0)]
+
+
+def test_ledger_changes_are_idempotent(spark):
+    held, reached = ledger_of(spark, (31, "gates", 400, "inprgrs", [0]), (32, "pumps", 100, "closed", [0, 2]))
+    changes = [("pumps", 800, 0), ("pumps", 800, 3), ("gates", 400, 0), ("gates", 400, 1), ("lamps", 500, 2)]
+    controls = spark.createDataFrame(changes, "threshold_id string, breach_start_ms bigint, breach_level int")
+    added = ledger.ledger_changes(controls, held, reached)
+    [opened] = added.episodes.collect()  # lamps has no level 0, so no episode opens for it
+    assert (opened.threshold_id, opened.breach_start_ms, opened.status) == ("pumps", 800, "inprgrs")
+    levels = {(row.control_id, row.breach_level) for row in added.levels.collect()}
+    assert levels == {(opened.control_id, 0), (opened.control_id, 3), (31, 1)}
+    again = ledger.ledger_changes(controls, held.unionByName(added.episodes), reached.unionByName(added.levels))
+    assert again.episodes.isEmpty() and again.levels.isEmpty()
 
 
 def test_wire_formats(spark):
@@ -159,20 +160,11 @@ def test_json_sink_round_trip(spark, scratch):
 
 
 def test_ledger_with_pipeline_rows(spark, scratch):
-    from surgewatch.streaming.refresh import ledger_with_pipeline_rows
-
-    control, levels = ledger_tables(spark)
+    stored = ledger_of(spark, (41, "gates", 10, "inprgrs", [0, 1]))
     out = os.path.join(scratch, "out")
-    same, same_levels = ledger_with_pipeline_rows(spark, control, levels, out)
-    assert same.count() == control.count() and same_levels.count() == levels.count()
-    # Rows as the pipeline writes them: an episode it opened for TH009 and the level it reached.
-    spark.createDataFrame([(77, "TH009", 9000, "inprgrs")],
-                          "control_id bigint, threshold_id string, breach_start_ms bigint, status string") \
-        .withColumn("created_at", F.current_timestamp()).write.parquet(os.path.join(out, "ledger_control", "batch=0"))
-    spark.createDataFrame([(77, 1)], "control_id bigint, breach_level int") \
-        .withColumn("created_at", F.current_timestamp()).write.parquet(os.path.join(out, "ledger_level", "batch=0"))
-    merged, merged_levels = ledger_with_pipeline_rows(spark, control, levels, out)
-    controls = {tuple(r) for r in rules_ops.open_controls(merged, merged_levels).collect()}
-    assert ("TH009", 9000, 1) in controls
-    assert len(controls) == rules_ops.open_controls(control, levels).count() + 1
-
+    assert [table.count() for table in ledger_with_pipeline_rows(spark, *stored, out)] == [1, 2]
+    # Rows as the live pipeline writes them for a micro-batch.
+    for table, name in zip(ledger_of(spark, (42, "lamps", 30, "inprgrs", [2])), ("ledger_control", "ledger_level"), strict=True):
+        table.write.parquet(os.path.join(out, name, "batch=0"))
+    merged = ledger_with_pipeline_rows(spark, *stored, out)
+    assert sorted(tuple(row) for row in rules_ops.open_controls(*merged).collect()) == [("gates", 10, 1), ("lamps", 30, 2)]

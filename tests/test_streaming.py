@@ -22,6 +22,17 @@ def write_parts(spark, rows, schema, folder, parts, first=0, extra=None):
         df.coalesce(1).write.parquet(os.path.join(folder, f"in-{first + i:02d}"))
 
 
+@pytest.mark.parametrize("payloads", [[], [b"not an event"]])
+def test_ingest_without_a_valid_message(spark, scratch, payloads):
+    rows = [("1", "s", None, payload) for payload in payloads]
+    messages = spark.createDataFrame(rows, "sequence_number string, shard_id string, arrival_ts timestamp, payload binary")
+    source = os.path.join(scratch, "messages.parquet")
+    messages.write.parquet(source)
+    paths = IngestPaths(*(os.path.join(scratch, name) for name in ("events", "quarantine", "checkpoint")))
+    run_ingest(spark, source, paths)
+    assert read_landed_events(spark, paths).isEmpty() and read_quarantine(spark, paths).count() == len(payloads)
+
+
 def test_ingest_restart_adds_no_duplicates(spark, scratch):
     rows = message_rows()
     source = os.path.join(scratch, "messages")
