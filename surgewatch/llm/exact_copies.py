@@ -1,11 +1,11 @@
-"""Exact copies among documents, found by merging sorted runs of digests up and down a tree.
+"""Exact copies among documents, found by merging digests up and down a tree.
 
 Texts are compared after every run of white space has become one space. A document's entry is the SHA-256
-of that text with a second, independent hash to verify it. The entries are dealt to runs by a hash of
-the id. On the way up, each round merges ``FAN_IN`` runs into one and keeps the smallest id and the
-number of rows per digest. On the way down, every run learns from its parent which document stays. A digest
+of that text with a second, independent hash to verify it. The entries are dealt to parts by a hash of
+the id. On the way up, each round groups the entries of ``FAN_IN`` parts and keeps the smallest id and the
+number of rows per digest. On the way down, every part learns from its parent which document stays. A digest
 therefore never has more than ``FAN_IN`` entries to merge at a node, and its documents stay spread over all
-runs, however many copies there are.
+parts, however many copies there are.
 
 Defined cases: null counts as the empty text. A null id stays only where no copy has an id. Rows that
 repeat an id and its text are all counted, and all marked as kept. An empty table gives an empty result.

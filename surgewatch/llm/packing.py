@@ -27,6 +27,7 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
 DOCUMENTS_PER_LANE = 100_000
 END_ID = 0
+ENCODED_BYTES = 1 << 19  # texts encoded at once; their words and ids take many times that
 
 
 class BestFit:
@@ -85,7 +86,7 @@ def document_pieces(
         encoder = word_tokenizer(tokenizer_path)
         for batch in batches:
             names = batch.column(0)
-            for first, texts in text_slices(batch.column(1)):
+            for first, texts in text_slices(batch.column(1), ENCODED_BYTES):
                 rows = []
                 for row, ids in enumerate(encoder.encode(texts), first):
                     ids = np.append(ids, END_ID).astype("<u4")
