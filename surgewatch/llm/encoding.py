@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import gc
+import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 
@@ -154,6 +155,8 @@ def word_tokenizer(path: str) -> WordwiseEncoder:
 
 
 def _word_tokenizer(path: str) -> WordwiseEncoder:
+    # Spark runs a task on every core already; threads of the tokenizer would only hold memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
