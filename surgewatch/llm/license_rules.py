@@ -64,6 +64,56 @@ CREATIVE_COMMONS = {
 }
 CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
+#: Sentences that stand in a licence's own text or in the notice it asks for, as label and words
+TEXTS = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("apache-1.1", "the end user documentation included with the redistribution if any must include the following acknowledgment"),
+    ("apache-2.0", "you may not use this file except in compliance with the license"),
+    ("apache-2.0", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("gpl", "the licenses for most software are designed to take away your freedom to share and change it"),
+    ("gpl-3.0", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("agpl-3.0", "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl-2.0", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0"),
+    ("cddl-1.0", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed"),
+    ("artistic-2.0", "everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee"),
+    ("ofl-1.1", "the fonts and derivatives however cannot be released under any other type of license"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("cc0-1.0", "to the extent possible under law the author has waived all copyright and related or neighboring rights"),
+    ("busl-1.1", "the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use"),
+]
+
+#: Short names as notices write them: label, keyword and pattern
+SHORT_NAMES = [
+    ("gpl-1.0", "gpl", "gpl( version)? ?v?1"),
+    ("gpl-2.0", "gpl", "gpl( version)? ?v?2"),
+    ("gpl-3.0", "gpl", "gpl( version)? ?v?3"),
+    ("lgpl-2.1", "lgpl", "lgpl( version)? ?v?2 1"),
+    ("lgpl-3.0", "lgpl", "lgpl( version)? ?v?3"),
+    ("agpl-3.0", "agpl", "agpl( version)? ?v?3"),
+    ("apache-2.0", " apache", f"{LICENCE} apache 2 0"),
+    ("mit", " mit", f"{LICENCE} mit"),
+    ("mit", " mit", f"{LICENCE}d under (the )?mit"),
+    ("isc", " isc", f"{LICENCE} isc"),
+    ("bsd", "bsd", f"bsd( style)? {LICENCE}"),
+    ("mpl-2.0", " mpl", f"{LICENCE} mpl 2 0"),
+]
+
 #: What every identifier holds: the licence's name need not stand beside it
 IDENTIFIER_KEYWORD = " spdx "
 
@@ -87,9 +137,17 @@ def signature_rules() -> list[tuple[str, str, int, str]]:
             number = version.replace(".", " ")
             for keyword, name in ((" cc", short), (" commons", f"creative commons {words}( {LICENCE})?")):
                 named.append((f"cc-{terms}-{version}", keyword, f"{name} {number}", f"{short} {number}"))
-    return [
+    found = [
         (label, IDENTIFIER_KEYWORD if priority == 3 else keyword, priority, f"(?<= ){wording.format(name=f'({name})', identifier=f'({identifier})')}(?= )")
         for label, keyword, name, identifier in named
         for priority, wording in WORDINGS
         if (priority < 3 or keyword != " commons")
     ]
+    found += [(label, keyword, 1, f"(?<= ){name}(?= )") for label, keyword, name in SHORT_NAMES]
+    return found + [(label, f" {text} ", 2, f"(?<= ){text}(?= )") for label, text in TEXTS]
+
+
+def expression_rules() -> list[tuple[str, str, int, str]]:
+    """Rules for the further licences of an identifier that joins several with OR or AND."""
+    before = f"(?<=spdx {LICENCE} identifier [a-z0-9 ]{{1,80}} (?:or|and) )"
+    return [(label, IDENTIFIER_KEYWORD, 3, f"{before}({identifier})(?= )") for label, _, _, identifier in LICENSES]

@@ -15,10 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.license_rules import signature_rules
+from surgewatch.llm.license_rules import expression_rules, signature_rules
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-GATE = "licen[sc]e|cc0|spdx| cc by |creative commons|all rights reserved|bsd| mit no attribution "
+GATE = (
+    "licen[sc]e|cc0|spdx| cc by |creative commons|all rights reserved|bsd| mit no attribution |gpl| permission | permitted "
+    "|redistributions | advertising materials | the origin of this software | altered source versions | unencumbered "
+    "| waived all copyright | end user documentation | licensor "
+)
 TOP_PRIORITY = 3
 
 
@@ -55,7 +59,7 @@ def _matches(words: Column) -> Column:
     rules = F.array(
         *(
             F.struct(*(F.lit(v).alias(k) for k, v in zip(("label", "keyword", "priority", "pattern"), rule, strict=True)))
-            for rule in signature_rules()
+            for rule in signature_rules() + expression_rules()
         )
     )
 

@@ -376,6 +376,23 @@ def test_license_identifiers_need_no_name(spark):
     assert [found[i]["labels"] for i in range(6)] == ["gpl-3.0", "lgpl-2.1", "mpl-2.0", "bsd-0-clause", "ofl-1.1", "cc-by-sa-4.0"]
 
 
+def test_license_texts_and_notices(spark):
+    """Lines made up from licence texts and notices, with the labels they must get."""
+    lines = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and": {"mit"},
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": {"bsd"},
+        "This code is licensed under GPLv3.": {"gpl-3.0"},
+        "license: Apache-2.0": {"apache-2.0"},
+        "Licensed under the MIT or the BSD license": {"mit", "bsd"},
+        "GNU GPL version 2 license": {"gpl-2.0"},
+        "SPDX-License-Identifier: MIT OR Apache-2.0": {"mit", "apache-2.0"},
+        "We asked for permission to park; the origin of the car is unknown.": set(),
+    }
+    docs = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
+    found = by_id(license_scan.scan_licenses(docs))
+    assert [set(found[i]["labels"].split(",")) - {""} for i in range(len(lines))] == [*lines.values()]
+
+
 def test_pipeline_stages_keep_the_columns(docs, spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "").cache()
