@@ -18,12 +18,16 @@ the pane where level 0 fires, higher levels are measured from the oldest event s
 buffered, which can be older than the breach start; later panes use the breach start.
 
 How it runs at scale. A per-rule window ordered by time would put all of a rule's events
-in one task, and one EOI may carry a large share of all rows. Instead each event gets its
-rank within the rule in two levels: events are grouped into (rule, time bucket) cells,
-ranked inside their cell, and shifted by the number of the rule's events in earlier buckets
-(a small prefix table). A run of ``N`` events is then an equi-join of rank ``r`` to rank
-``r + N - 1`` on ``(rule, rank)``, which hashes evenly whatever the skew, and escalations
-are single-row look-ups of rank ``a + N_k - 1``. No Python runs and no range join is needed.
+in one task, and one EOI may carry a large share of all rows. Instead events lie in (rule,
+time bucket) cells. An event's rank within its rule is its place in the cell plus the number
+of the rule's events in earlier cells, taken from a small table of counts. A run of ``N``
+events is then an equi-join of rank ``r`` to rank ``r + N - 1`` on ``(rule, rank)``, which
+hashes evenly whatever the skew, and escalations are single-row look-ups of rank
+``a + N_k - 1``. No Python runs and no range join is needed.
+
+The ladder from the breach start ranks few events. The counts already tell where a rule's
+first level-0 run can lie and which cell holds a given rank; only the events of those cells
+are sorted and joined (:func:`ladder_from_cells`).
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgewatch.functions.time import pane_start
+from surgewatch.session import materialize
 
 DEFAULT_BUCKET_MS = 3_600_000
 DEFAULT_PANE_MS = 600_000
@@ -54,24 +59,81 @@ def rank_rule_events(
     event and count once; distinct events with equal times all count. The (rule, bucket)
     shuffle is shared by the de-duplication, the bucket counts and the in-bucket ranking.
     """
+    cells = event_cells(mapped, bucket_ms, delivery_cols)
+    return rank_cells(cells, cell_counts(cells))
+
+
+def event_cells(mapped: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, delivery_cols: list[str] | None = None) -> DataFrame:
+    """Each event once, with the start of its time bucket: ``threshold_id, time_ms, cell_ms``."""
     delivery_cols = list(delivery_cols or [])
     cells = (
         mapped.filter(F.col("time_ms").isNotNull())
         .select(_KEY, "time_ms", *delivery_cols)
-        .withColumn("_b", pane_start("time_ms", bucket_ms))
-        .repartition(_KEY, "_b")
+        .withColumn("cell_ms", pane_start("time_ms", bucket_ms))
+        .repartition(_KEY, "cell_ms")
     )
     if delivery_cols:
-        cells = cells.dropDuplicates([_KEY, "_b", *delivery_cols])
-    counts = cells.groupBy(_KEY, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    along = Window.partitionBy(_KEY).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_KEY, "_b", F.coalesce(F.sum("_n").over(along), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(_KEY, "_b").orderBy("time_ms")
-    return cells.join(offsets, [_KEY, "_b"]).select(
-        _KEY, "time_ms", (F.col("_off") + F.row_number().over(inside) - 1).alias("rank")
+        cells = cells.dropDuplicates([_KEY, "cell_ms", *delivery_cols])
+    return cells.select(_KEY, "time_ms", "cell_ms")
+
+
+def cell_counts(cells: DataFrame) -> DataFrame:
+    """Per cell: ``threshold_id, cell_ms``, its ``events``, their ``span_ms``, and the rule's events ``before`` it."""
+    span = F.max("time_ms") - F.min("time_ms")
+    counts = cells.groupBy(_KEY, "cell_ms").agg(F.count(F.lit(1)).alias("events"), span.alias("span_ms"))
+    along = Window.partitionBy(_KEY).orderBy("cell_ms").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("before", F.coalesce(F.sum("events").over(along), F.lit(0)))
+
+
+def rank_cells(cells: DataFrame, counts: DataFrame) -> DataFrame:
+    """The events of the cells in ``counts``, ranked within their rule's whole history."""
+    inside = Window.partitionBy(_KEY, "cell_ms").orderBy("time_ms")
+    return cells.join(counts.select(_KEY, "cell_ms", "before"), [_KEY, "cell_ms"]).select(
+        _KEY, "time_ms", (F.col("before") + F.row_number().over(inside) - 1).alias("rank")
     )
 
 
+def deciding_cells(counts: DataFrame, levels: DataFrame, bucket_ms: int) -> DataFrame:
+    """The cells that can hold part of a rule's first level-0 run, judged by their counts.
+
+    * A run no longer than a bucket lies in one cell or two adjacent ones, so cells that hold fewer than ``N_0`` events
+      together with their neighbour are left out.
+    * ``n`` events make ``(n - 1) div (N_0 - 1)`` runs end to end. If their span is at most that many times ``D_0``, one
+      of the runs fits. Cells after the first such cell are left out.
+    """
+    level0 = levels.filter(F.col("level") == 0).select(_KEY, F.col("count").alias("_n0"), F.col("duration_ms").alias("_d0"))
+    in_turn = Window.partitionBy(_KEY).orderBy("cell_ms")
+    runs = F.floor((F.col("events") - 1) / F.greatest(F.col("_n0") - 1, F.lit(1)))
+    certain = (F.col("events") >= F.col("_n0")) & (F.col("span_ms") <= runs * F.col("_d0"))
+    adjacent = F.lead("cell_ms").over(in_turn) == F.col("cell_ms") + bucket_ms
+    near = F.col("events") + F.when(adjacent, F.lead("events").over(in_turn)).otherwise(0)
+    judged = counts.join(level0, _KEY).select(
+        *counts.columns, ((F.col("_d0") > bucket_ms) | (near >= F.col("_n0"))).alias("_begins"),
+        F.coalesce(F.max(certain).over(in_turn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False)).alias("_decided"),
+    )
+    entered = F.coalesce(F.lag("_begins").over(in_turn), F.lit(False))
+    return judged.withColumn("_entered", entered).filter((F.col("_begins") | F.col("_entered")) & ~F.col("_decided")).select(*counts.columns)
+
+
+def cells_of_ranks(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The cells that hold the ranks in ``wanted`` (``threshold_id, rank``, a few for each rule)."""
+    inside = (F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("events"))
+    return counts.join(wanted, _KEY).filter(inside).select(*counts.columns).distinct()
+
+
+def first_breach_from_cells(cells: DataFrame, counts: DataFrame, levels: DataFrame, bucket_ms: int) -> DataFrame:
+    """As :func:`first_breach`, ranking only the events of :func:`deciding_cells`."""
+    return first_breach(rank_cells(cells, deciding_cells(counts, levels, bucket_ms)), levels)
+
+
+def ladder_from_cells(cells: DataFrame, counts: DataFrame, levels: DataFrame, bucket_ms: int) -> DataFrame:
+    """The breach-start ladder of each rule's first episode, ranking only the events that decide it."""
+    first = materialize(first_breach_from_cells(cells, counts, levels, bucket_ms), at_once=False)
+    higher = levels.filter(F.col("level") > 0).select(_KEY, F.col("count").alias("_count_k"))
+    wanted = first.join(higher, _KEY).select(_KEY, (F.col("start_rank") + F.col("_count_k") - 1).alias("rank"))
+    return ladder_from_first(first, levels, rank_cells(cells, cells_of_ranks(counts, wanted)))
+
+
 def _ends(ranked: DataFrame) -> DataFrame:
     return ranked.select(_KEY, F.col("rank").alias("_end_rank"), F.col("time_ms").alias("_end_ms"))
 

@@ -1,9 +1,9 @@
 """The batch alerting job: events and rule tables in, breaches and control changes out.
 
 Steps: validate and assemble rules -> EOI index -> map events to rules (broadcast when the
-index is small) -> drop rules with an open episode -> rank each rule's events -> first
-breach -> escalations -> ladder -> alerts and controls. Every step is a DataFrame operation,
-so filters and column pruning reach the parquet scans and the only wide operations are
+index is small) -> drop rules with an open episode -> count each rule's events by time bucket
+-> rank those that can decide -> first breach -> escalations -> ladder -> alerts and
+controls. Every step is a DataFrame operation, so filters and column pruning reach the parquet scans and the only wide operations are
 keyed by rule and time bucket or by (rule, rank).
 """
 
@@ -81,8 +81,13 @@ def detect_breaches(
     if drop_late:
         source = drop_late_events(events, pane_ms)
     mapped = enrich.map_events(source.select("eoi_id", "time_ms", *present), index)
-    ranked = _materialize(detect.rank_rule_events(mapped, bucket_ms, present), materialize)
-    breaches = detect.breach_ladder(ranked, levels, anchor, pane_ms)
+    cells = _materialize(detect.event_cells(mapped, bucket_ms, present), materialize, at_once=False)
+    counts = _materialize(detect.cell_counts(cells), materialize, at_once=False)
+    ranked = _materialize(detect.rank_cells(cells, counts), materialize, at_once=False)
+    if anchor == "breach_start":
+        breaches = detect.ladder_from_cells(cells, counts, levels, bucket_ms)
+    else:
+        breaches = detect.breach_ladder(ranked, levels, anchor, pane_ms)
     return AlertRun(breaches, detect.alert_records(breaches), detect.control_records(breaches), rules, ranked)
 
 

@@ -188,12 +188,8 @@ def buffer_anchor_ladder(spark: SparkSession, root: str) -> DataFrame:
 
 def first_breaches(spark: SparkSession, root: str) -> DataFrame:
     """Each rule's earliest level-0 run."""
-    run = run_from_tables(load_alert_tables(spark, root))
-    levels = run.rules.levels
-    return detect.first_breach(run.ranked, levels).select(
-        "threshold_id", "start_ms", "end_ms", F.col("count").alias("event_count"),
-        (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"),
-    )
+    opened = run_from_tables(load_alert_tables(spark, root)).breaches.filter("level = 0")
+    return opened.select("threshold_id", "start_ms", "end_ms", "event_count", "duration_ms")
 
 
 def escalation_breaches(spark: SparkSession, root: str) -> DataFrame:

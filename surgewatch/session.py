@@ -76,12 +76,13 @@ def saved_table(df, label: str = "table"):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df, how: str | None = "persist"):
+def materialize(df, how: str | None = "persist", at_once: bool = True):
     """Compute ``df`` once for several consumers.
 
     ``"persist"`` keeps it in executor memory and local disk (lost blocks are recomputed
     from lineage); ``"checkpoint"`` writes it to the shared checkpoint folder and cuts the
-    lineage, for long plans or unreliable executors; ``None`` leaves it lazy.
+    lineage, for long plans or unreliable executors; ``None`` leaves it lazy. With ``at_once=False``
+    it is computed when first read, so not at all if nothing reads it.
     """
     from pyspark import StorageLevel
 
@@ -89,9 +90,10 @@ def materialize(df, how: str | None = "persist"):
         return df
     if how == "persist":
         out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out.count()
+        if at_once:
+            out.count()
         return out
     if how == "checkpoint":
         checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return df.checkpoint(eager=at_once)
     raise ValueError(f"unknown materialization {how!r}")

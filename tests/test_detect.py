@@ -127,6 +127,23 @@ def test_random_against_brute_force(spark, anchor):
     assert got == (want if anchor == "breach_start" else want_buffer)
 
 
+def test_only_deciding_cells_are_ranked(spark):
+    """A busy rule is settled by its first crowded cell, a quiet one has no cell to rank."""
+    from surgewatch.operators import detect
+
+    times = {"busy": [*range(0, 9_000, 900), *range(10_000, 60_000, 7)], "quiet": [*range(0, 60_000, 400)], "long": [*range(0, 60_000, 2500)]}
+    ladders = {"busy": [(0, 5, 100), (1, 4000, 40_000)], "quiet": [(0, 9, 1000)], "long": [(0, 6, 12_500), (1, 8, 20_000)]}
+    levels = spark.createDataFrame([(rule, *level) for rule in ladders for level in ladders[rule]], "threshold_id string, level int, count int, duration_ms bigint")
+    events = spark.createDataFrame([(rule, time) for rule in times for time in times[rule]], "threshold_id string, time_ms bigint")
+    cells = detect.event_cells(events, 1000)
+    counts = detect.cell_counts(cells)
+    deciding = {(row.threshold_id, row.cell_ms) for row in detect.deciding_cells(counts, levels, 1000).collect()}
+    assert {cell for rule, cell in deciding if rule == "busy"} <= {9000, 10_000} and "quiet" not in {rule for rule, _ in deciding}
+    got = {(row.threshold_id, row.level, row.event_count, row.start_ms, row.end_ms) for row in detect.ladder_from_cells(cells, counts, levels, 1000).collect()}
+    assert got == {(rule, *breach) for rule in times for breach in brute.ladder_breach_start(times[rule], ladders[rule])}
+    assert {(rule, level) for rule, level, *_ in got} == {("busy", 0), ("busy", 1), ("long", 0), ("long", 1)}
+
+
 def test_repeated_episodes_against_brute_force(spark):
     from detect_helpers import rule_tables
     from surgewatch.operators.detect import rank_rule_events
