@@ -16,9 +16,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The last millisecond whose microseconds since 1970 fit a timestamp; the first is its negative.
+_LAST_MS = (2**63 - 1) // 1000
+
+
 def epoch_ms_to_timestamp(ms) -> Column:
-    """The instant ``ms`` milliseconds after 1970-01-01 00:00:00 UTC, as a timestamp."""
-    return F.timestamp_millis(_col(ms))
+    """The instant ``ms`` milliseconds after 1970-01-01 00:00:00 UTC, as a timestamp (NULL where none can hold it)."""
+    return F.when(_col(ms).between(-_LAST_MS, _LAST_MS), F.timestamp_millis(_col(ms)))
 
 
 # Days since 1970-01-01 of 0001-01-01 and 9999-12-31, the range of a SQL date.

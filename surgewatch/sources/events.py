@@ -30,7 +30,10 @@ def read_events_json(spark: SparkSession, path: str, streaming: bool = False) ->
 
 
 def assign_event_time(events: DataFrame) -> DataFrame:
-    """Give each event its event-time timestamp; rows without a time are not events and drop."""
+    """Give each event its event-time timestamp; rows without a time are not events and drop.
+
+    A time that no timestamp can hold keeps its row, with a null ``event_time``.
+    """
     return events.filter(F.col("time_ms").isNotNull()).select(
         "eoi_id", "time_ms", epoch_ms_to_timestamp("time_ms").alias("event_time")
     )

@@ -123,3 +123,14 @@ def test_top_talkers_small(spark):
     assert first == [(1, "hot", 50.0), (2, "warm", 30.0), (3, "cold", 5.0)]
     assert [(r.rank, r.eoi_id) for r in got if r.day.toordinal() - 719163 == 1] == [(1, "only")]
     assert len([r for r in got if r.day.toordinal() - 719163 == 2]) == 3
+
+
+def test_times_beyond_a_timestamp_do_not_stop_a_job(spark):
+    from surgewatch.sources.events import assign_event_time
+    from surgewatch.streaming.live import prepare_events
+
+    times = [None, 0, 1741003200123, 2**63 - 1, -(2**63)]
+    events = spark.createDataFrame([("a", time) for time in times], "eoi_id string, time_ms bigint")
+    found = assign_event_time(events).selectExpr("time_ms", "unix_micros(event_time) as micros").collect()
+    assert {tuple(row) for row in found} == {(0, 0), (1741003200123, 1741003200123000), (2**63 - 1, None), (-(2**63), None)}
+    assert {row.time_ms for row in prepare_events(events).select("time_ms").collect()} == {0, 1741003200123}
