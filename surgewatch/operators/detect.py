@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgewatch.functions.time import pane_start
-from surgewatch.session import materialize
+from surgewatch.session import materialize, saved_table
 
 DEFAULT_BUCKET_MS = 3_600_000
 DEFAULT_PANE_MS = 600_000
@@ -78,9 +78,11 @@ def event_cells(mapped: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, delivery_
 
 
 def cell_counts(cells: DataFrame) -> DataFrame:
-    """Per cell: ``threshold_id, cell_ms``, its ``events``, their ``span_ms``, and the rule's events ``before`` it."""
+    """Per cell: ``threshold_id, cell_ms``, its ``events``, their ``span_ms`` and ``last_ms``, and the rule's events ``before`` it."""
     span = F.max("time_ms") - F.min("time_ms")
-    counts = cells.groupBy(_KEY, "cell_ms").agg(F.count(F.lit(1)).alias("events"), span.alias("span_ms"))
+    counts = cells.groupBy(_KEY, "cell_ms").agg(
+        F.count(F.lit(1)).alias("events"), span.alias("span_ms"), F.max("time_ms").alias("last_ms")
+    )
     along = Window.partitionBy(_KEY).orderBy("cell_ms").rowsBetween(Window.unboundedPreceding, -1)
     return counts.withColumn("before", F.coalesce(F.sum("events").over(along), F.lit(0)))
 
@@ -121,6 +123,20 @@ def cells_of_ranks(counts: DataFrame, wanted: DataFrame) -> DataFrame:
     return counts.join(wanted, _KEY).filter(inside).select(*counts.columns).distinct()
 
 
+def first_events_from(cells: DataFrame, counts: DataFrame, moments: DataFrame) -> DataFrame:
+    """Each rule's first event at or after ``from_ms``: ``threshold_id, rank, time_ms``.
+
+    ``moments`` has one row ``threshold_id, from_ms`` for each rule; null asks for the rule's first event. One cell per
+    rule is ranked.
+    """
+    reached = F.col("from_ms").isNull() | (F.col("last_ms") >= F.col("from_ms"))
+    holding = counts.join(moments, _KEY).filter(reached).groupBy(_KEY).agg(F.min("cell_ms").alias("cell_ms"))
+    ranked = rank_cells(cells, counts.join(holding, [_KEY, "cell_ms"])).join(moments, _KEY)
+    from_then = ranked.filter(F.col("from_ms").isNull() | (F.col("time_ms") >= F.col("from_ms")))
+    first = from_then.groupBy(_KEY).agg(F.min(F.struct("rank", "time_ms")).alias("_first"))
+    return first.select(_KEY, "_first.rank", "_first.time_ms")
+
+
 def first_breach_from_cells(cells: DataFrame, counts: DataFrame, levels: DataFrame, bucket_ms: int) -> DataFrame:
     """As :func:`first_breach`, ranking only the events of :func:`deciding_cells`."""
     return first_breach(rank_cells(cells, deciding_cells(counts, levels, bucket_ms)), levels)
@@ -201,25 +217,12 @@ def breach_rows(df: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def breach_ladder(
-    ranked: DataFrame,
-    levels: DataFrame,
-    anchor: str = "breach_start",
-    pane_ms: int = DEFAULT_PANE_MS,
-) -> DataFrame:
-    """All breaches of each rule's first episode (level 0 and the escalations that fire).
+def breach_ladder(ranked: DataFrame, levels: DataFrame) -> DataFrame:
+    """All breaches of each rule's first episode (level 0 and the escalations that fire), measured from the breach start.
 
     Columns: ``breached, threshold_id, level, event_count, start_ms, end_ms, duration_ms,
     breach_start_ms``. ``ranked`` comes from :func:`rank_rule_events`.
     """
-    if anchor == "breach_start":
-        return _ladder_from_breach_start(ranked, levels)
-    if anchor == "buffer":
-        return _ladder_from_buffer(ranked, levels, pane_ms)
-    raise ValueError(f"unknown anchor {anchor!r}; use 'breach_start' or 'buffer'")
-
-
-def _ladder_from_breach_start(ranked: DataFrame, levels: DataFrame) -> DataFrame:
     return ladder_from_first(first_breach(ranked, levels), levels, ranked)
 
 
@@ -237,31 +240,30 @@ def ladder_from_first(first: DataFrame, levels: DataFrame, ranked: DataFrame) ->
     return breach_rows(_mask_lower(level0.unionByName(higher), "_fire"))
 
 
-def _ladder_from_buffer(ranked: DataFrame, levels: DataFrame, pane_ms: int) -> DataFrame:
-    P = F.lit(pane_ms)
-    first = first_breach(ranked, levels).withColumn("_op", pane_start("end_ms", pane_ms))
+def buffer_ladder_from_cells(cells: DataFrame, counts: DataFrame, levels: DataFrame, bucket_ms: int, pane_ms: int) -> DataFrame:
+    """The ladder as a job evaluates it that looks at its buffer after each tumbling pane.
 
-    # Neighbouring non-empty panes of the opening pane, and the last event the opening pane sees.
-    with_pane = ranked.join(first.select(_KEY, "_op", F.col("duration_ms").alias("_d0")), _KEY).withColumn(
-        "_pane", pane_start("time_ms", pane_ms)
-    )
-    around = with_pane.groupBy(_KEY).agg(
-        F.max(F.when(F.col("_pane") < F.col("_op"), F.col("_pane"))).alias("_prev"),
-        F.min(F.when(F.col("_pane") > F.col("_op"), F.col("_pane"))).alias("_next"),
-        F.max(F.when(F.col("_pane") <= F.col("_op"), F.col("rank"))).alias("_last_rank"),
+    The panes' counts say which panes lie next to the opening one and which ranks it holds. Events are ranked only in the
+    cells that can decide the first breach, that hold the oldest buffered event, or that hold a rank asked for.
+    """
+    panes = cell_counts(cells.withColumn("cell_ms", pane_start("time_ms", pane_ms)))
+    in_turn = Window.partitionBy(_KEY).orderBy("cell_ms")
+    panes = panes.select(
+        _KEY, F.col("cell_ms").alias("_op"), F.lag("cell_ms").over(in_turn).alias("_prev"), F.lead("cell_ms").over(in_turn).alias("_next"),
+        (F.col("before") + F.col("events") - 1).alias("_last_rank"),
     )
+    first = first_breach_from_cells(cells, counts, levels, bucket_ms).withColumn("_op", pane_start("end_ms", pane_ms))
     # After an idle pane the buffer keeps events from (pane end - D0); the oldest is the head.
-    cut = first.join(around, _KEY).withColumn(
-        "_cutoff", F.when(F.col("_prev").isNotNull(), F.col("_prev") + P - F.col("duration_ms"))
+    kept_from = F.col("_prev") + F.lit(pane_ms) - F.col("duration_ms")
+    first = saved_table(first.join(panes, [_KEY, "_op"]).withColumn("from_ms", kept_from), "first-breaches")
+    heads = first_events_from(cells, counts, first.select(_KEY, "from_ms")).select(
+        _KEY, F.col("rank").alias("_head_rank"), F.col("time_ms").alias("_head_ms")
     )
-    heads = (
-        ranked.join(cut.select(_KEY, "_cutoff", F.col("start_ms").alias("_s")), _KEY)
-        .filter((F.col("_cutoff").isNull() | (F.col("time_ms") >= F.col("_cutoff"))) & (F.col("time_ms") <= F.col("_s")))
-        .groupBy(_KEY)
-        .agg(F.min(F.struct("rank", "time_ms")).alias("_h"))
-        .select(_KEY, F.col("_h.rank").alias("_head_rank"), F.col("_h.time_ms").alias("_head_ms"))
-    )
-    state = cut.join(heads, _KEY)
+    state = saved_table(first.join(heads, _KEY), "opening-panes")
+    higher = levels.filter(F.col("level") > 0).select(_KEY, F.col("count").alias("_count_k"))
+    anchors = F.array("_head_rank", "start_rank")
+    wanted = state.join(higher, _KEY).select(_KEY, F.explode(F.transform(anchors, lambda rank: rank + F.col("_count_k") - 1)).alias("rank"))
+    ranked = saved_table(rank_cells(cells, cells_of_ranks(counts, wanted)), "ranked-ends")
 
     # Opening pane: levels measured from the head, with only the events the pane has seen.
     opening = level_ends(state, levels, ranked, "_head_rank", "_head_ms").filter(
@@ -290,29 +292,33 @@ def _ladder_from_buffer(ranked: DataFrame, levels: DataFrame, pane_ms: int) -> D
     return breach_rows(_mask_lower(level0.unionByName(opening_rows).unionByName(later_rows), "_fire"))
 
 
-def level_progress(ranked: DataFrame, levels: DataFrame, breaches: DataFrame) -> DataFrame:
+def level_progress(cells: DataFrame, counts: DataFrame, levels: DataFrame, breaches: DataFrame) -> DataFrame:
     """For every level that did not fire: how far the rule got (``breached = false`` rows).
 
     With the rule's events as the buffer (from the breach start once there is one) and ``n``
     of them: ``event_count = n``, ``end_ms`` is the last time, and ``start_ms`` is the anchor
     for higher levels or ``t[max(0, n - N_0 + 1)]`` for level 0. Levels above 0 of a rule that
     never reached level 0 are still gated and carry ``-1`` in every measure.
+
+    Totals and last times come from the cells' counts. Events are ranked in one cell per rule: that of the breach start,
+    or that of the event to report.
     """
-    stats = ranked.groupBy(_KEY).agg(
-        F.count(F.lit(1)).alias("_total"), F.max("time_ms").alias("_last_ms"),
-    )
+    breaches = saved_table(breaches, "breaches")
+    stats = counts.groupBy(_KEY).agg(F.sum("events").alias("_total"), F.max("last_ms").alias("_last_ms"))
     l0 = levels.filter(F.col("level") == 0).select(_KEY, F.col("count").alias("_n0"))
     # The breach start is the earliest event at its time, so its rank is the smallest there.
-    start = breaches.filter(F.col("level") == 0).select(_KEY, F.col("start_ms").alias("time_ms"))
-    start_rank = ranked.join(start, [_KEY, "time_ms"]).groupBy(_KEY).agg(
-        F.min("rank").alias("_start_rank"), F.min("time_ms").alias("start_ms")
-    )
-    base = stats.join(l0, _KEY).join(start_rank, _KEY, "left").withColumn(
+    start = first_events_from(cells, counts, breaches.filter(F.col("level") == 0).select(_KEY, F.col("start_ms").alias("from_ms")))
+    start = start.select(_KEY, F.col("rank").alias("_start_rank"), F.col("time_ms").alias("start_ms"))
+    base = stats.join(l0, _KEY).join(start, _KEY, "left").withColumn(
         "_n", F.when(F.col("_start_rank").isNull(), F.col("_total")).otherwise(F.col("_total") - F.col("_start_rank"))
     ).withColumn(
         "_probe_rank", F.when(F.col("_start_rank").isNull(), F.greatest(F.lit(0), F.col("_total") - F.col("_n0") + 1))
     )
-    probe = ranked.select(_KEY, F.col("rank").alias("_probe_rank"), F.col("time_ms").alias("_probe_ms"))
+    base = saved_table(base, "progress")
+    wanted = base.filter(F.col("_probe_rank").isNotNull()).select(_KEY, F.col("_probe_rank").alias("rank"))
+    probe = rank_cells(cells, cells_of_ranks(counts, wanted)).select(
+        _KEY, F.col("rank").alias("_probe_rank"), F.col("time_ms").alias("_probe_ms")
+    )
     base = base.join(probe, [_KEY, "_probe_rank"], "left")
 
     missing = levels.select(_KEY, "level").join(breaches.select(_KEY, "level"), [_KEY, "level"], "left_anti")

@@ -34,7 +34,9 @@ class AlertRun(NamedTuple):
     alerts: DataFrame     # the alert stream (P3 shape)
     controls: DataFrame   # control changes, one per breach
     rules: rules_ops.Rules
-    ranked: DataFrame
+    cells: DataFrame      # each rule's events, by time bucket
+    counts: DataFrame     # events per bucket
+    ranked: DataFrame     # computed only when read
 
 
 def load_alert_tables(spark: SparkSession, root: str) -> AlertTables:
@@ -70,6 +72,8 @@ def detect_breaches(
     ``materialize`` says how the rule-sized tables and the ranked events, each read by
     several joins, are computed once (see :func:`surgewatch.session.materialize`).
     """
+    if anchor not in ("breach_start", "buffer"):
+        raise ValueError(f"unknown anchor {anchor!r}; use 'breach_start' or 'buffer'")
     index = rules_ops.eoi_index(rules.mapping)
     if controls is not None:
         index = enrich.suppress_open_episodes(index, controls)
@@ -87,8 +91,8 @@ def detect_breaches(
     if anchor == "breach_start":
         breaches = detect.ladder_from_cells(cells, counts, levels, bucket_ms)
     else:
-        breaches = detect.breach_ladder(ranked, levels, anchor, pane_ms)
-    return AlertRun(breaches, detect.alert_records(breaches), detect.control_records(breaches), rules, ranked)
+        breaches = detect.buffer_ladder_from_cells(cells, counts, levels, bucket_ms, pane_ms)
+    return AlertRun(breaches, detect.alert_records(breaches), detect.control_records(breaches), rules, cells, counts, ranked)
 
 
 def run_from_tables(tables: AlertTables, anchor: str = "breach_start", suppress: bool = True, **kwargs) -> AlertRun:

@@ -18,6 +18,7 @@ from surgewatch.operators.episodes import episodes
 from surgewatch.operators.talkers import top_talkers
 from surgewatch.operators.watermarks import late_events, shard_watermarks
 from surgewatch.plans.alerting import DELIVERY_COLUMNS, load_alert_tables, run_from_tables
+from surgewatch.plans.incremental import detect_in_stretches
 from surgewatch.session import fresh_dir
 from surgewatch.sinks import files as sinks
 from surgewatch.sources.events import assign_event_time
@@ -27,6 +28,7 @@ from surgewatch.streaming.ingest import IngestPaths, read_landed_events, run_ing
 
 PANE_MS = 600_000
 EPISODE_TTL_MS = 86_400_000
+WEEK_MS = 7 * 86_400_000
 
 
 # ---------------------------------------------------------------- event inputs
@@ -216,13 +218,21 @@ def control_rows(spark: SparkSession, root: str) -> DataFrame:
 def unbreached_level_progress(spark: SparkSession, root: str) -> DataFrame:
     """For levels that did not fire, how far each rule got."""
     run = run_from_tables(load_alert_tables(spark, root))
-    return detect.level_progress(run.ranked, run.rules.levels, run.breaches)
+    return detect.level_progress(run.cells, run.counts, run.rules.levels, run.breaches)
 
 
 def carried_over_events(spark: SparkSession, root: str) -> DataFrame:
     """The events each rule keeps for its next run."""
     run = run_from_tables(load_alert_tables(spark, root))
-    return panes.retained_events(run.ranked, run.rules.levels, run.breaches, PANE_MS)
+    return panes.retained_events(run.cells, run.counts, run.rules.levels, run.breaches, PANE_MS)
+
+
+def weekly_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The breach ladder, found by one run a week that reads only that week's events and what the run before it kept."""
+    tables = load_alert_tables(spark, root)
+    rules = rules_ops.assemble_rules(tables.mapping, tables.levels)
+    controls = rules_ops.open_controls(tables.control, tables.control_level)
+    return detect_in_stretches(tables.events, rules, WEEK_MS, controls=controls, pane_ms=PANE_MS)
 
 
 def repeated_episodes(spark: SparkSession, root: str) -> DataFrame:

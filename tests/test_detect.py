@@ -195,6 +195,26 @@ def test_rules_validation_suppression_and_redelivery(spark):
     assert {tuple(x) for x in run.controls.collect()} == {("F", 5000, 0)}
 
 
+def test_successive_runs_find_what_one_run_finds(spark):
+    """Every rule of the random histories, cut into runs that carry their open ends over."""
+    from detect_helpers import rule_tables
+    from surgewatch.plans.incremental import detect_in_stretches
+
+    length_ms = 21_000
+    rules, events, ladders, per_rule = random_cases(5, 120)
+    events = [event for event in events if event[1] < 63_000]
+    rows = [(eoi, time, "s", place) for place, (eoi, time) in enumerate(events)]
+    rows += rows[::9]  # delivered twice
+    table = spark.createDataFrame([*rows, ("E0-0", None, "s", -1)], "eoi_id string, time_ms bigint, shard_id string, arrival_seq bigint")
+    found = detect_in_stretches(table, rule_tables(spark, rules), length_ms, pane_ms=3000, bucket_ms=1500).collect()
+    want = {(rid, *b) for rid, times in per_rule.items() for b in brute.ladder_breach_start([t for t in times if t < 63_000], ladders[rid])}
+    assert {(row.threshold_id, row.level, row.event_count, row.start_ms, row.end_ms) for row in found} == want
+    assert len(found) == len(want)
+    # A breach is found by the run in which its last event lies, or by that of level 0 if its own run was shorter.
+    opened = {row.threshold_id: row.end_ms for row in found if row.level == 0}
+    assert all(row.found_until_ms - length_ms <= max(row.end_ms, opened[row.threshold_id]) < row.found_until_ms for row in found)
+
+
 def test_level_progress(spark):
     from detect_helpers import rule_tables
     from surgewatch.operators.detect import level_progress
@@ -210,7 +230,7 @@ def test_level_progress(spark):
         "eoi_id string, time_ms bigint",
     )
     run = detect_breaches(events, r, None, delivery_cols=None)
-    got = {tuple(x) for x in level_progress(run.ranked, r.levels, run.breaches).collect()}
+    got = {tuple(x) for x in level_progress(run.cells, run.counts, r.levels, run.breaches).collect()}
     assert got == {
         (False, "P", 1, 4, 0, 5000, 5000, 0),
         (False, "Q", 0, 3, 0, 1000, 1000, -1),

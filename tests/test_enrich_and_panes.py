@@ -6,8 +6,9 @@ from collections import defaultdict
 import brute
 from detect_helpers import rule_tables
 from surgewatch.operators import enrich, panes
-from surgewatch.operators.detect import breach_ladder, rank_rule_events
+from surgewatch.operators.detect import breach_ladder, cell_counts, event_cells, rank_cells
 from surgewatch.operators.rules import eoi_index
+from surgewatch.session import saved_table
 
 EVENT = "eoi_id string, time_ms bigint"
 RULES = {
@@ -67,8 +68,10 @@ def test_carried_over_events_continue_the_search(spark):
     index = eoi_index(rules.mapping)
     for cut in (0, 5_000, 60_000):
         early = enrich.map_events(spark.createDataFrame([event for event in events if event[1] < cut], EVENT), index)
-        ranked = rank_rule_events(early)
-        kept = panes.retained_events(ranked, rules.levels, breach_ladder(ranked, rules.levels), 1_000).collect()
+        cells = saved_table(event_cells(early))
+        counts = saved_table(cell_counts(cells))
+        breaches = breach_ladder(rank_cells(cells, counts), rules.levels)
+        kept = panes.retained_events(cells, counts, rules.levels, breaches, 1_000).collect()
         for rule, (_, levels) in RULES.items():
             times = sorted(time for eoi, time in events if OWNER.get(eoi) == rule)
             carried = sorted(row.time_ms for row in kept if row.threshold_id == rule)
@@ -77,4 +80,8 @@ def test_carried_over_events_continue_the_search(spark):
             assert (whole and whole[1:]) == (again and again[1:])
             seen = [time for time in times if time < cut]
             if seen and (not whole or whole[2] >= cut):  # idle: only what a run can still start with is kept
-                assert carried == [time for time in seen if time >= brute.pane_end(seen[-1], 1_000) - levels[0][2]]
+                tail = seen[max(0, len(seen) - levels[0][1] + 1) :]
+                assert carried == [time for time in tail if time >= brute.pane_end(seen[-1], 1_000) - levels[0][2]]
+            elif seen:  # open: no more than the largest level counts
+                most = max(count for _, count, _ in levels)
+                assert carried == [time for time in seen if time >= whole[1]][:most]
