@@ -10,9 +10,9 @@ strings mostly share theirs, so a document falls into pieces of some 70 bytes, e
 1. Documents are dealt to cells of a few megabytes. Each cell sends its hashes to buckets, which tell it
    which of them another document has too.
 2. Only pieces with such a hash are sent to the hash's bucket, equal ones once per cell.
-3. A bucket finds equal pieces, then sorts the suffixes of the others that have 50 bytes, comparing them by
-   prefix hashes and binary search. Neighbours that agree on 50 bytes, checked byte by byte, form a class. Its
-   smallest id keeps the string.
+3. A bucket finds equal pieces, then sorts the suffixes of the others that have 50 bytes, eight bytes at a time.
+   Suffixes whose 50 bytes no other has are left out by their hash, and the rest is sorted in parts of bounded size.
+   Neighbours that agree on 50 bytes form a class. Its smallest id keeps the string.
 4. Each cell removes the spans it gets back.
 
 Defined cases: null counts as the empty text; texts under 50 bytes stay; a null id counts as larger than any; rows
@@ -28,13 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.suffixes import PrefixHashes, equal_suffixes, sliding, sort_suffixes
+from surgewatch.llm.suffixes import PrefixHashes, sliding, sort_suffixes
 
 SPAN = 50
 GRAM = 16
 CELL_BYTES = 8 << 20
 BUCKETS_PER_CELL = 3
 BLOCK_BYTES = 1 << 20
+STRINGS_AT_ONCE = 200_000
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -113,7 +114,8 @@ def _repeated(bucket: pa.Table) -> pa.Table:
     every = np.concatenate(sent)
     ordered = np.sort(every)
     known = np.unique(np.concatenate([every[several], ordered[1:][ordered[1:] == ordered[:-1]]]))
-    answers = [hashes[np.isin(hashes, known)].tobytes() for hashes in sent]
+    asked = np.split(np.isin(every, known), np.cumsum([*map(len, sent)])[:-1])
+    answers = [hashes[found].tobytes() for hashes, found in zip(sent, asked, strict=True)]
     return pa.table({"cell": bucket["cell"], "hashes": pa.array(answers, pa.binary())})
 
 
@@ -154,6 +156,32 @@ def _pieces_by_bucket(buckets: int):
     return send
 
 
+def _strings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The strings of 50 bytes within the pieces: their places in the joined pieces, and their hashes."""
+    places, hashes, before = [], [], 0
+    for _, block in _blocks(pieces):
+        owner = np.repeat(np.arange(len(block)), [*map(len, block)])
+        within = np.flatnonzero(owner[: 1 - SPAN] == owner[SPAN - 1 :])
+        places.append(within + before)
+        hashes.append(PrefixHashes(np.frombuffer(b"".join(block), np.uint8)).rolling(SPAN)[within])
+        before += len(owner)
+    return np.concatenate(places), np.concatenate(hashes)
+
+
+def _alike(hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows whose hash others have too, in parts of some 200,000 that keep equal hashes together."""
+    order = np.argsort(hashes, kind="stable")
+    ordered = hashes[order]
+    same = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
+    several = same[1:] | same[:-1]
+    order, heads = order[several], np.flatnonzero(~same[:-1][several])
+    while len(order):
+        cut = np.searchsorted(heads, STRINGS_AT_ONCE, "right")
+        end = heads[cut] if cut < len(heads) else len(order)
+        yield order[:end]
+        order, heads = order[end:], heads[cut:] - end
+
+
 def _covered(pieces: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The spans of pieces that a smaller id covers: the piece, and start and end in it.
 
@@ -170,19 +198,16 @@ def _covered(pieces: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     whole = np.flatnonzero(ids > first_id[kind])
     spans = [(whole, np.zeros(len(whole), np.int64), lengths[kind[whole]])]
 
-    # Strings of 50 bytes that stand in one piece only cannot match; the others are sorted.
-    hashes = PrefixHashes(np.frombuffer(b"".join(holders), np.uint8))
+    data = np.frombuffer(b"".join(holders), np.uint8)
     owner = np.repeat(np.arange(len(lengths)), lengths)
-    places = np.flatnonzero(owner[: 1 - SPAN] == owner[SPAN - 1 :])
-    short = hashes.rolling(SPAN)[places]
-    ordered = np.sort(short)
-    places = places[np.isin(short, np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))]
-    places = sort_suffixes(hashes, places, SPAN)
-    classes = equal_suffixes(hashes, places, SPAN)
-    if len(places):
+    places, short = _strings([*holders])
+    covered = []
+    for part in _alike(short):
+        ordered, classes = sort_suffixes(data, places[part], SPAN)
         least = np.full(classes[-1] + 1, LAST_ID)
-        np.minimum.at(least, classes, first_id[owner[places]])
-        places = np.sort(places[first_id[owner[places]] > least[classes]])
+        np.minimum.at(least, classes, first_id[owner[ordered]])
+        covered.append(ordered[first_id[owner[ordered]] > least[classes]])
+    places = np.sort(np.concatenate([np.empty(0, np.int64), *covered]))
     if len(places):
         # Successive strings make one span; it holds for every copy of the piece with the smallest id.
         new = np.concatenate([[True], (np.diff(places) > 1) | (np.diff(owner[places]) > 0)])

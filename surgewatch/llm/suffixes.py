@@ -1,4 +1,4 @@
-"""Sorting suffixes by comparing hashes: the helpers of passage deduplication, on plain arrays."""
+"""Sorting suffixes and hashing stretches of text: the helpers of passage deduplication, on plain arrays."""
 
 from __future__ import annotations
 
@@ -23,15 +23,10 @@ class PrefixHashes:
     """Polynomial hashes of any stretch of ``data``, from the hashes of its prefixes."""
 
     def __init__(self, data: np.ndarray):
-        self.data = data
         powers, self.inverse = _powers(len(data))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data + np.uint64(1)) * powers[: len(data)], out=self.sums[1:])
 
-    def of(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        """The hashes of the stretches from ``starts``."""
-        return (self.sums[starts + lengths] - self.sums[starts]) * self.inverse[starts]
-
     def rolling(self, length: int) -> np.ndarray:
         """The mixed hash of the stretch of ``length`` at every place."""
         found = (self.sums[length:] - self.sums[:-length]) * self.inverse[: len(self.sums) - length]
@@ -39,66 +34,26 @@ class PrefixHashes:
         found *= MIX
         return found ^ (found >> np.uint64(29))
 
-    def common(self, ours: np.ndarray, theirs: np.ndarray, most: int) -> np.ndarray:
-        """How many bytes the suffixes have in common, up to ``most``, by binary search over hashes."""
-        low, high = np.zeros(len(ours), np.int64), np.full(len(ours), most)
-        while (open_ := low < high).any():
-            middle = (low + high + 1) // 2
-            same = self.of(ours, middle) == self.of(theirs, middle)
-            low = np.where(open_ & same, middle, low)
-            high = np.where(open_ & ~same, middle - 1, high)
-        return low
 
-    def compare(self, ours: np.ndarray, theirs: np.ndarray, most: int) -> np.ndarray:
-        """Negative, 0 or positive as our suffix is before, equal to or after theirs, by their first ``most`` bytes."""
-        shared = self.common(ours, theirs, most)
-        last = np.minimum(shared, most - 1)
-        return np.where(shared < most, self.data[ours + last].astype(np.int16) - self.data[theirs + last], 0)
+def _words(data: np.ndarray, starts: np.ndarray, most: int) -> np.ndarray:
+    """The suffixes' first ``most`` bytes as numbers of eight bytes each, which sort as the bytes do."""
+    words = np.zeros((len(starts), -(-most // 8) * 8), np.uint8)
+    if len(starts):
+        words[:, :most] = np.lib.stride_tricks.sliding_window_view(data, most)[starts]
+    return words.view(">u8").astype(np.uint64)
 
 
-def sort_suffixes(hashes: PrefixHashes, starts: np.ndarray, most: int) -> np.ndarray:
-    """``starts`` in the order of the suffixes' first ``most`` bytes (at least 8, all within the data).
+def sort_suffixes(data: np.ndarray, starts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """``starts`` in the order of the suffixes' first ``most`` bytes (all within the data), and the class of each.
 
-    Suffixes are dealt to groups by their first 8 bytes. All groups are then merge-sorted side by side: in each round,
-    every suffix finds its place in the neighbouring run by binary search.
+    Suffixes of one class agree on those bytes. Classes are numbered from 0.
     """
-    lead = np.zeros(len(starts), np.uint64)
-    for place in range(8):
-        lead = lead << np.uint64(8) | hashes.data[starts + place]
-    order = np.argsort(lead, kind="stable")
-    starts, lead = starts[order], lead[order]
-    heads = np.flatnonzero(np.concatenate([[True], lead[1:] != lead[:-1]])) if len(lead) else np.empty(0, np.int64)
-    sizes = np.diff(np.append(heads, len(lead)))
-    width = 1
-    while len(heads := heads[sizes > width]):
-        sizes = sizes[sizes > width]
-        first, size = np.repeat(heads, sizes), np.repeat(sizes, sizes)
-        rank = np.arange(len(first)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        run = rank // width
-        other = first + (run ^ 1) * width
-        low = np.zeros(len(first), np.int64)
-        high = np.clip(first + size - other, 0, width)
-        own = starts[first + rank]
-        while len(open_ := np.flatnonzero(low < high)):
-            middle = (low[open_] + high[open_]) // 2
-            sign = hashes.compare(starts[other[open_] + middle], own[open_], most)
-            before = (sign < 0) | ((sign == 0) & (run[open_] % 2 == 1))
-            low[open_] = np.where(before, middle + 1, low[open_])
-            high[open_] = np.where(before, high[open_], middle)
-        starts[first + run // 2 * 2 * width + rank % width + low] = own
-        width *= 2
-    return starts
-
-
-def equal_suffixes(hashes: PrefixHashes, ordered: np.ndarray, most: int) -> np.ndarray:
-    """Number the classes of sorted suffixes with equal first ``most`` bytes; the bytes themselves are compared."""
-    new = np.ones(len(ordered), bool)
-    if len(ordered) > 1:
-        alike = np.flatnonzero(hashes.common(ordered[1:], ordered[:-1], most) == most)
-        for part in np.array_split(alike, len(alike) // 100_000 + 1):
-            ours, theirs = (hashes.data[ordered[part + step][:, None] + np.arange(most)] for step in (1, 0))
-            new[part + 1] = (ours != theirs).any(axis=1)
-    return np.cumsum(new) - 1
+    words = _words(data, starts, most)
+    order = np.lexsort(words.T[::-1])
+    words = words[order]
+    new = np.ones(len(starts), bool)
+    new[1:] = (words[1:] != words[:-1]).any(axis=1)
+    return starts[order], np.cumsum(new) - 1
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from itertools import islice
 
@@ -186,6 +187,22 @@ def test_short_alphabets_and_overlaps_equal_brute_force(spark):
     assert [(r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for _, r in sorted(found.items())] == removed_passages(texts)
 
 
+def test_a_common_line_between_many_texts_takes_seconds():
+    letters = rng.integers(97, 123, (12_000, 20)).astype(np.uint8)
+    line = bytes(rng.integers(97, 123, 79).astype(np.uint8))
+    pieces = [bytes(row[:10]) + line + bytes(row[10:]) for row in letters]
+    began = time.process_time()
+    piece, start, end = repeated_passages._covered(pieces, np.arange(len(pieces)))
+    assert time.process_time() - began < 5
+    seen, expected = set(), {}
+    for number, text in enumerate(pieces):
+        grams = {text[place : place + 50]: place for place in range(len(text) - 49)}
+        if places := [place for gram, place in grams.items() if gram in seen]:
+            expected[number] = (min(places), max(places) + 50)
+        seen |= set(grams)
+    assert {number: (first, last) for number, first, last in zip(piece.tolist(), start.tolist(), end.tolist(), strict=True)} == expected
+
+
 def test_packing_keeps_every_token_once(docs, empty):
     from tokenizers import Tokenizer
 
