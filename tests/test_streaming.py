@@ -213,3 +213,47 @@ def test_repeated_live_episodes_equal_batch():
             if rule.silenced:  # the ledger holds the first episode open
                 break
         assert got == want
+
+
+class StoredState:
+    """A rule's state between micro-batches, with the watermark to report."""
+
+    def __init__(self):
+        self.get, self.watermark = None, 0
+
+    @property
+    def exists(self):
+        return self.get is not None
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, value):
+        self.get = value
+
+    def remove(self):
+        self.get = None
+
+    def setTimeoutTimestamp(self, moment):
+        self.timeout = moment
+
+
+def test_a_busy_rule_is_evaluated_in_one_pass_over_its_events():
+    """A million events in two thousand panes: the work must not be their product."""
+    import time
+
+    import numpy as np
+    import pandas as pd
+
+    from surgewatch.streaming.pane_state import make_detector
+
+    bursts = [300_000_000, 700_000_000]  # one event more than the steady one a second
+    times = np.concatenate([np.arange(1_200_000) * 1000, bursts])
+    state, detector = StoredState(), make_detector(600_000, "breach_start", 86_400_000)
+    began = time.process_time()
+    batch = pd.DataFrame({"time_ms": times, "silenced": False}).assign(counts=[[3]] * len(times), durations=[[1500]] * len(times))
+    assert not list(detector(("busy",), iter([batch]), state))
+    state.watermark = 2_000_000_000
+    [found] = detector(("busy",), iter([]), state)
+    assert time.process_time() - began < 3
+    assert list(zip(found["start_ms"], found["end_ms"])) == [(burst - 1000, burst) for burst in bursts]
