@@ -16,7 +16,8 @@ def latest_mark(rows: DataFrame, marks: DataFrame, key: str, cell_ms: int = CELL
     of which a key has few.
     """
     cell = F.floor(F.col("time_ms") / cell_ms).alias("cell")
-    given = F.struct(*(F.col(f"`{name}`") for name in rows.columns)).alias("given")
+    others = [F.col(f"`{name}`") for name in rows.columns if name not in (key, "time_ms")]
+    given = F.struct(F.lit(True).alias("_asked"), *others).alias("given")  # key and time are sent once
     asked = rows.select(key, "time_ms", cell, given, F.lit(None).cast(marks.schema["mark"].dataType).alias("mark"))
     known = marks.select(key, "time_ms", cell, F.lit(None).cast(asked.schema["given"].dataType).alias("given"), "mark")
     inside = Window.partitionBy(key, "cell").orderBy("time_ms", F.col("given").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
@@ -27,4 +28,5 @@ def latest_mark(rows: DataFrame, marks: DataFrame, key: str, cell_ms: int = CELL
     earlier = Window.partitionBy(key).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     carried = cells.groupBy(key, "cell").agg(last.alias("last")).select(key, "cell", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
     found = both.where("given is not null").join(carried, [key, "cell"])
-    return found.select("given.*", F.coalesce("here", "carried").alias("mark"))
+    columns = [name if name in (key, "time_ms") else f"given.`{name}`" for name in rows.columns]
+    return found.select(*columns, F.coalesce("here", "carried").alias("mark"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgewatch.operators.as_of import latest_mark
-from surgewatch.operators.detect import rank_rule_events
+from surgewatch.operators.detect import cell_counts, event_cells, rank_rule_events
 from surgewatch.operators.episodes import episodes
 from surgewatch.operators.rules import Rules, eoi_index, flatten_rules
 from surgewatch.session import saved_table
@@ -76,6 +76,19 @@ def mapping_near_misses(events: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
+def _counts_over_time(mapped: DataFrame) -> DataFrame:
+    """For each time of a rule's events, how many come ``before`` it and how many up to it (``mark``).
+
+    Events are counted where their cells lie, so they are sent once.
+    """
+    cells = event_cells(mapped)
+    inside = Window.partitionBy("threshold_id", "cell_ms").orderBy("time_ms")
+    here = cells.groupBy("threshold_id", "cell_ms", "time_ms").agg(F.count("*").alias("events")).withColumn("so_far", F.sum("events").over(inside))
+    earlier = cell_counts(cells).select("threshold_id", "cell_ms", F.col("before").alias("earlier"))
+    mark = F.col("earlier") + F.col("so_far")
+    return here.join(earlier, ["threshold_id", "cell_ms"]).select("threshold_id", "time_ms", (mark - F.col("events")).alias("before"), mark.alias("mark"))
+
+
 def level_peak_counts(events: DataFrame, revisions: DataFrame) -> DataFrame:
     """For each level of each rule, the most events within its duration and when that was first.
 
@@ -83,8 +96,7 @@ def level_peak_counts(events: DataFrame, revisions: DataFrame) -> DataFrame:
     """
     rules = _runnable(latest_revisions(revisions), "threshold_id")
     mapped = events.join(eoi_index(rules.mapping), "eoi_id").select("threshold_id", "time_ms")
-    times = rank_rule_events(mapped).groupBy("threshold_id", "time_ms").agg(F.min("rank").alias("before"), (F.max("rank") + 1).alias("mark"))
-    times = saved_table(times, "rule-times")
+    times = saved_table(_counts_over_time(mapped), "rule-times")
     ends = times.join(rules.levels.select("threshold_id", "level", "duration_ms"), "threshold_id").select(
         "threshold_id", "level", "before", F.col("time_ms").alias("start_ms"), (F.col("time_ms") + F.col("duration_ms")).alias("time_ms")
     )

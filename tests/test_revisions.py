@@ -2,6 +2,7 @@
 
 import datetime
 import random
+import re
 
 import brute
 
@@ -89,3 +90,22 @@ def test_latest_mark_crosses_cells(spark):
     marks = spark.createDataFrame([("k", 0, 1), ("k", 5, 2), ("k", 30, 3)], "key string, time_ms bigint, mark int")
     found = {(row.key, row.time_ms): row.mark for row in latest_mark(rows, marks, "key", 10).collect()}
     assert found == {("k", -25): None, ("k", 0): 1, ("k", 5): 2, ("k", 31): 3, ("k", 99): 3, ("other", 5): None}
+
+
+def test_peak_counts_send_events_once(spark, monkeypatch):
+    """Events are counted by time in the cells they were dealt to, without another shuffle by time."""
+    plans = []
+
+    def kept(table, label):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return table
+
+    monkeypatch.setattr(revisions, "saved_table", kept)
+    events = spark.createDataFrame([("a", 1000), ("a", 1000), ("a", 1500), ("a", 9000)], "eoi_id string, time_ms long")
+    table = spark.sql(
+        "select 1L revision_id, 'r' threshold_id, timestamp'2025-03-01' published_at, array('a') mapping,"
+        " array(named_struct('level', 0, 'count', 2, 'duration_ms', 600L)) levels"
+    )
+    assert [tuple(row) for row in revisions.level_peak_counts(events, table).collect()] == [("r", 0, 2, 3, 1000)]
+    assert len(plans) == 1 and "hashpartitioning(threshold_id" in plans[0]
+    assert not re.search(r"hashpartitioning\(threshold_id#\d+, time_ms#", plans[0])
