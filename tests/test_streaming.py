@@ -257,3 +257,19 @@ def test_a_busy_rule_is_evaluated_in_one_pass_over_its_events():
     [found] = detector(("busy",), iter([]), state)
     assert time.process_time() - began < 3
     assert list(zip(found["start_ms"], found["end_ms"])) == [(burst - 1000, burst) for burst in bursts]
+
+
+def test_rules_share_groups_of_state():
+    """Three hundred rules in one group: each keeps its own events, and one call of the state function serves all."""
+    import pandas as pd
+
+    from surgewatch.streaming.pane_state import for_groups, make_detector
+
+    names = [f"r{number:03d}" for number in range(300)]
+    state, detector = StoredState(), for_groups(make_detector(1000, "breach_start"))
+    batch = pd.DataFrame({"threshold_id": names * 2, "time_ms": [*range(300), *range(100, 400)], "silenced": False})
+    batch = batch.assign(counts=[[2]] * 600, durations=[[100]] * 600)
+    assert not list(detector((0,), iter([batch[:450], batch[450:].reset_index(drop=True)]), state)) and state.timeout == 998
+    state.watermark = 999
+    [found] = detector((0,), iter([]), state)
+    assert list(zip(found["threshold_id"], found["start_ms"], found["end_ms"])) == [(name, at, at + 100) for at, name in enumerate(names)]
