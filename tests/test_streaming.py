@@ -273,3 +273,21 @@ def test_rules_share_groups_of_state():
     state.watermark = 999
     [found] = detector((0,), iter([]), state)
     assert list(zip(found["threshold_id"], found["start_ms"], found["end_ms"])) == [(name, at, at + 100) for at, name in enumerate(names)]
+
+
+def test_replay_in_slices_equals_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(live, "SLICE_EVENTS", 40)
+    rules = {"r1": (["a"], [(0, 3, 900), (1, 6, 4000)]), "r2": (["b"], [(0, 2, 50)])}
+    events = [("ab"[number % 2], number * number * 7919 % 60_000) for number in range(1, 150)]
+    source = os.path.join(scratch, "events.parquet")
+    spark.createDataFrame(events, "eoi_id string, time_ms bigint").write.parquet(source)
+
+    def start(stream):
+        found = live.detect_stream(stream, rule_tables(spark, rules), None, pane_ms=3000)
+        return (found.writeStream.format("parquet").option("path", scratch + "/out").option("checkpointLocation", scratch + "/cp")
+                .trigger(availableNow=True).start())
+
+    live.replay(spark, source, scratch, start, pane_ms=3000)
+    got = {(r.threshold_id, r.level, r.event_count, r.start_ms, r.end_ms) for r in spark.read.parquet(scratch + "/out").collect()}
+    assert got == run_detect(spark, rules, events) and got
+    assert len([name for name in os.listdir(scratch + "/landing") if name.startswith("slice")]) == 4
