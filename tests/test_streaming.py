@@ -291,3 +291,26 @@ def test_replay_in_slices_equals_batch(spark, scratch, monkeypatch):
     got = {(r.threshold_id, r.level, r.event_count, r.start_ms, r.end_ms) for r in spark.read.parquet(scratch + "/out").collect()}
     assert got == run_detect(spark, rules, events) and got
     assert len([name for name in os.listdir(scratch + "/landing") if name.startswith("slice")]) == 4
+
+
+def test_refresh_replay_gives_the_same_in_smaller_slices(spark, scratch, monkeypatch):
+    import datetime
+    import json
+
+    from surgewatch.streaming.refresh import live_rule_refresh
+
+    day = datetime.datetime(2025, 3, 1)
+    levels = [{"level": 0, "count": 3, "duration": 900_000}, {"level": 1, "count": 6, "duration": 9_000_000}]
+    body = json.dumps({"thresholds": [{"threshold": {"id": "r1", "mapping": ["a"], "levels": levels}}]})
+    spark.createDataFrame([("d", "thresholds", day, body)], "doc_id string, kind string, published_at timestamp, body string").write.parquet(
+        scratch + "/config_documents.parquet")
+    rows = [("a", number * number * 7919 % 60_000_000, "s", number, day + datetime.timedelta(seconds=number)) for number in range(1, 150)]
+    schema = "eoi_id string, time_ms bigint, shard_id string, arrival_seq bigint, received_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(scratch + "/eoi_events.parquet")
+    whole = sorted(live_rule_refresh(spark, scratch, runs=1).collect())
+    monkeypatch.setattr(live, "SLICE_EVENTS", 60)
+    runs = []
+    detect = live.detect_stream
+    monkeypatch.setattr("surgewatch.streaming.refresh.detect_stream", lambda *given: runs.append(1) or detect(*given))
+    assert sorted(live_rule_refresh(spark, scratch, runs=1).collect()) == whole != []
+    assert len(runs) == 4  # three slices and the end of input
