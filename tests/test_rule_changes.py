@@ -2,10 +2,13 @@
 
 import datetime
 import random
+from types import SimpleNamespace
 
 import brute
+import pandas as pd
 
 from surgewatch.streaming.rule_changes import replay_with_changes
+from surgewatch.streaming.rule_state import EventRouter, LadderDetector
 
 REVISIONS = "revision_id bigint, threshold_id string, published_at timestamp, mapping array<string>, levels array<struct<level: int, count: int, duration_ms: bigint>>"
 EVENTS = "eoi_id string, time_ms bigint, shard_id string, arrival_seq bigint"
@@ -52,3 +55,44 @@ def test_edits_apply_while_the_query_runs(spark):
         want += [(rule, *breach) for _, *breach in brute.episodes_breach_start(times[rule], ladder, 7000)]
     found = replay_with_changes(*tables(spark, events, revisions), pane_ms=3000, ttl_ms=7000)
     assert len(want) > 20 and alerts(found) == sorted(want)
+
+
+class CountedState:
+    """A value in the state store that counts how often it is asked."""
+
+    def __init__(self):
+        self.value, self.calls = None, 0
+
+    def exists(self):
+        self.calls += 1
+        return self.value is not None
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls += 1
+        self.value = value
+
+
+def test_state_is_asked_as_often_for_many_rules_as_for_one():
+    names = [f"r{number:03d}" for number in range(300)]
+    clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)
+    state = CountedState()
+    handle = SimpleNamespace(getValueState=lambda *_: state)
+    router, detector = EventRouter(1000), LadderDetector(1000, None)
+    router.init(handle)
+    changes = pd.DataFrame({"threshold_id": names, "time_ms": 5, "revision_id": 1.0, "eois": [[name] for name in names]})
+    events = pd.DataFrame({"eoi_id": names * 2, "time_ms": [4] * 300 + [5] * 300, "revision_id": None, "shard_id": "s", "arrival_seq": 1, "pane_last_ts": None})
+    assert not list(router.handleInputRows((0, 0), iter([changes.assign(eoi_id=None)]), clock))
+    [routed] = router.handleInputRows((0, 0), iter([events]), clock)
+    assert list(routed["threshold_id"]) == names and set(routed["time_ms"]) == {5} and state.calls < 8
+
+    state.value, state.calls = None, 0
+    detector.init(handle)
+    ladders = changes.assign(counts=[[2]] * 300, durations=[[10]] * 300)
+    assert not list(detector.handleInputRows((0,), iter([ladders]), clock))
+    closed = pd.DataFrame({"threshold_id": names * 2, "time_ms": [100] * 300 + [110] * 300, "revision_id": None})
+    [found] = detector.handleInputRows((0,), iter([closed]), clock)
+    assert sorted(found["rule_id"]) == names and set(found["end_ms"]) == {110} and state.calls < 8
