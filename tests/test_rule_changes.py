@@ -1,12 +1,14 @@
 """Rules that change while one live query runs."""
 
 import datetime
+import os
 import random
 from types import SimpleNamespace
 
 import brute
 import pandas as pd
 
+from surgewatch.streaming import live, rule_changes
 from surgewatch.streaming.rule_changes import replay_with_changes
 from surgewatch.streaming.rule_state import EventRouter, LadderDetector
 
@@ -96,3 +98,13 @@ def test_state_is_asked_as_often_for_many_rules_as_for_one():
     closed = pd.DataFrame({"threshold_id": names * 2, "time_ms": [100] * 300 + [110] * 300, "revision_id": None})
     [found] = detector.handleInputRows((0,), iter([closed]), clock)
     assert sorted(found["rule_id"]) == names and set(found["end_ms"]) == {110} and state.calls < 8
+
+
+def test_long_histories_are_replayed_in_more_slices(spark, scratch, monkeypatch):
+    monkeypatch.setattr(live, "SLICE_EVENTS", 50)
+    monkeypatch.setattr(rule_changes, "fresh_dir", lambda *_: scratch + "/replay")
+    rng, ladder = random.Random(4), [(0, 3, 600), (1, 6, 3000)]
+    times = [rng.randint(0, 60_000) for _ in range(197)]
+    found = replay_with_changes(*tables(spark, [("a", time) for time in times], [(0, "r", ["a"], ladder)]), pane_ms=3000, ttl_ms=7000)
+    assert alerts(found) == sorted(("r", *breach) for _, *breach in brute.episodes_breach_start(times, ladder, 7000))
+    assert len(os.listdir(scratch + "/replay/events")) == 5  # the empty start and four slices
