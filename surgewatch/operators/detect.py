@@ -63,18 +63,20 @@ def rank_rule_events(
     return rank_cells(cells, cell_counts(cells))
 
 
-def event_cells(mapped: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, delivery_cols: list[str] | None = None) -> DataFrame:
-    """Each event once, with the start of its time bucket: ``threshold_id, time_ms, cell_ms``."""
+def event_cells(
+    mapped: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, delivery_cols: list[str] | None = None, key: str = _KEY
+) -> DataFrame:
+    """Each event once, with the start of its time bucket: ``threshold_id`` (or another ``key``), ``time_ms, cell_ms``."""
     delivery_cols = list(delivery_cols or [])
     cells = (
         mapped.filter(F.col("time_ms").isNotNull())
-        .select(_KEY, "time_ms", *delivery_cols)
+        .select(key, "time_ms", *delivery_cols)
         .withColumn("cell_ms", pane_start("time_ms", bucket_ms))
-        .repartition(_KEY, "cell_ms")
+        .repartition(key, "cell_ms")
     )
     if delivery_cols:
-        cells = cells.dropDuplicates([_KEY, "cell_ms", *delivery_cols])
-    return cells.select(_KEY, "time_ms", "cell_ms")
+        cells = cells.dropDuplicates([key, "cell_ms", *delivery_cols])
+    return cells.select(key, "time_ms", "cell_ms")
 
 
 def cell_counts(cells: DataFrame) -> DataFrame:

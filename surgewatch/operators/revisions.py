@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surgewatch.functions.time import MS_PER_DAY
 from surgewatch.operators.as_of import latest_mark
-from surgewatch.operators.detect import cell_counts, event_cells, rank_rule_events
-from surgewatch.operators.episodes import episodes
+from surgewatch.operators.detect import cell_counts, event_cells
+from surgewatch.operators.episodes import episodes_from_cells, packed_cells
 from surgewatch.operators.rules import Rules, eoi_index, flatten_rules
 from surgewatch.session import saved_table
 
@@ -35,20 +36,23 @@ def _per_eoi(events: DataFrame) -> DataFrame:
     return events.groupBy("eoi_id").agg(F.count("*").alias("event_count"))
 
 
-def backtest(events: DataFrame, revisions: DataFrame, ttl_ms: int) -> DataFrame:
+def backtest(events: DataFrame, revisions: DataFrame, ttl_ms: int, delivery_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per revision: the events it matches and the alerts it gives if it holds for the whole history alone.
 
     Columns: ``revision_id, rule_id, matched_events, episodes, alerts, highest_level, alerts_change``; the last is the
-    difference to the rule's preceding revision. A revision that cannot run has no alerts.
+    difference to the rule's preceding revision. A revision that cannot run has no alerts. Where ``events`` still hold
+    repeated deliveries, ``delivery_cols`` name the columns that tell them.
+
+    An EOI's times are packed before they go to the revisions that watch it, so an event takes a few bytes for each.
     """
     rules = _runnable(revisions, "revision_id")
-    mapped = events.join(rules.mapping, "eoi_id").select("threshold_id", "time_ms")
-    ranked = saved_table(rank_rule_events(mapped), "backtest")
-    found = episodes(ranked, rules.levels, ttl_ms).groupBy(F.col("threshold_id").cast("long").alias("revision_id")).agg(
+    packed = saved_table(packed_cells(event_cells(events, MS_PER_DAY, delivery_cols, key="eoi_id"), "eoi_id"), "eoi-times")
+    found = episodes_from_cells(packed.join(rules.mapping, "eoi_id"), rules.levels, ttl_ms).groupBy(F.col("threshold_id").cast("long").alias("revision_id")).agg(
         F.count_if(F.col("level") == 0).alias("episodes"), F.count("*").alias("alerts"), F.max("level").alias("highest_level")
     )
     watched = revisions.select("revision_id", F.explode(F.array_distinct("mapping")).alias("eoi_id"))
-    matched = watched.join(_per_eoi(events), "eoi_id").groupBy("revision_id").agg(F.sum("event_count").alias("matched_events"))
+    per_eoi = packed.groupBy("eoi_id").agg(F.sum("events").alias("event_count"))
+    matched = watched.join(per_eoi, "eoi_id").groupBy("revision_id").agg(F.sum("event_count").alias("matched_events"))
     edits = Window.partitionBy("threshold_id").orderBy("published_at", "revision_id")
     every = revisions.select("revision_id", "threshold_id", "published_at").join(matched, "revision_id", "left").join(found, "revision_id", "left")
     every = every.fillna(0, ["matched_events", "episodes", "alerts"])

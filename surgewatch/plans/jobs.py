@@ -251,7 +251,8 @@ def _revisions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def revision_backtest(spark: SparkSession, root: str) -> DataFrame:
     """What every published rule revision would have alerted over the whole history, and the change by each edit."""
-    return revisions.backtest(*_revisions(spark, root), EPISODE_TTL_MS)
+    events, published = read_table(spark, root, "eoi_events"), read_table(spark, root, "rule_revisions")
+    return revisions.backtest(events, published, EPISODE_TTL_MS, DELIVERY_COLUMNS)
 
 
 def misspelt_mappings(spark: SparkSession, root: str) -> DataFrame:
