@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgewatch.functions.time import MS_PER_DAY
 from surgewatch.operators import detect, enrich, ledger, panes, revisions
 from surgewatch.operators import rules as rules_ops
-from surgewatch.operators.episodes import episodes
+from surgewatch.operators.episodes import episodes_from_cells, packed_cells
 from surgewatch.operators.talkers import top_talkers
 from surgewatch.operators.watermarks import late_events, shard_watermarks
 from surgewatch.plans.alerting import DELIVERY_COLUMNS, load_alert_tables, run_from_tables
@@ -237,8 +238,9 @@ def weekly_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_episodes(spark: SparkSession, root: str) -> DataFrame:
     """All episodes per rule when an episode closes one day after its last breach."""
-    run = run_from_tables(load_alert_tables(spark, root))
-    return episodes(run.ranked, run.rules.levels, EPISODE_TTL_MS)
+    # The events are read once, in cells of a day, so they are not kept for other steps.
+    run = run_from_tables(load_alert_tables(spark, root), bucket_ms=MS_PER_DAY, materialize=None)
+    return episodes_from_cells(packed_cells(run.cells), run.rules.levels, EPISODE_TTL_MS)
 
 
 # ---------------------------------------------------------------- published rule revisions
