@@ -31,6 +31,24 @@ def process_helper(key: object, make: Callable[[], object]) -> object:
     return _HELPERS[key]
 
 
+def tidy_task(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` for ``mapInArrow``, which leaves the worker process small: it waits for its next task with that memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _give_back_memory()
+
+    return run
+
+
+def tidy_group(work: Callable[..., pa.Table], *given: object) -> pa.Table:
+    """``work(*given)`` for a large group that needs no helper: those of earlier jobs go, and freed memory is given back."""
+    _HELPERS.clear()
+    found = work(*given)
+    _give_back_memory()
+    return found
+
+
 def _give_back_memory() -> None:
     """Return freed memory to the system, which allocators otherwise keep for the process."""
     gc.collect()

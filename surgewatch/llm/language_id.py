@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.encoding import process_helper, text_slices
+from surgewatch.llm.encoding import process_helper, text_slices, tidy_task
 
 DIMENSIONS = 1024
 TRAINING_DOCUMENTS = 5_000  # of each language
@@ -129,7 +129,7 @@ def learn_prototypes(
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.string()), pa.array(vectors, pa.binary())], ["lang", "sum"])
 
     total: dict[str, np.ndarray] = {}
-    for lang, vector in sample.mapInArrow(add_up, "lang string, sum binary").collect():
+    for lang, vector in sample.mapInArrow(tidy_task(add_up), "lang string, sum binary").collect():
         total[lang] = total.get(lang, 0) + np.frombuffer(vector)
     return {lang: total[lang] / np.linalg.norm(total[lang]) for lang in sorted(total) if total[lang].any()}
 
@@ -160,7 +160,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
                 )
 
     fields = [f"`{name}` {kind}" for name, kind in given.dtypes]
-    return given.mapInArrow(predict, ", ".join([*fields, "lang_pred string", "score double"]))
+    return given.mapInArrow(tidy_task(predict), ", ".join([*fields, "lang_pred string", "score double"]))
 
 
 def fill_languages(docs: DataFrame) -> DataFrame:

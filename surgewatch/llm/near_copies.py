@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgewatch.llm.components import connected_components
-from surgewatch.llm.encoding import process_helper, text_slices
+from surgewatch.llm.encoding import process_helper, text_slices, tidy_task
 from surgewatch.llm.spreading import stored, with_group_minimum
 
 BANDS, ROWS = 45, 7
@@ -113,7 +113,7 @@ def signatures(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 )
 
     columns = "doc_id long, n_shingles long, digest binary, signature binary"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, columns)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tidy_task(sign), columns)
 
 
 def shared_buckets(signed: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def agreeing(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         marks = signed.select(F.col("doc_id").alias(side), F.col("signature").alias(f"signature_{side}"))
         pairs = pairs.join(marks, side)
-    return pairs.select("a", "b", "first", "signature_a", "signature_b").mapInArrow(check, "a long, b long, first boolean")
+    return pairs.select("a", "b", "first", "signature_a", "signature_b").mapInArrow(tidy_task(check), "a long, b long, first boolean")
 
 
 def _place(doc_id: str) -> Column:
@@ -202,7 +202,7 @@ def shingle_sets(docs: DataFrame, needed: DataFrame, width: int = WIDTH) -> Data
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), found], ["doc_id", "shingles"])
 
     ids = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return ids.select("doc_id", "text", _place("doc_id")).mapInArrow(collect, "doc_id long, shingles binary")
+    return ids.select("doc_id", "text", _place("doc_id")).mapInArrow(tidy_task(collect), "doc_id long, shingles binary")
 
 
 def similar(ours: bytes, theirs: bytes) -> bool:
@@ -225,7 +225,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
-    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(check, "a long, b long")
+    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(tidy_task(check), "a long, b long")
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:

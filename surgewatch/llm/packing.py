@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.encoding import text_slices, word_tokenizer
+from surgewatch.llm.encoding import text_slices, tidy_task, word_tokenizer
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
@@ -100,7 +100,7 @@ def document_pieces(
                     names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(made)],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, columns)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tidy_task(cut), columns)
 
 
 def pack_pieces(

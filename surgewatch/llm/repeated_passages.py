@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgewatch.llm.encoding import tidy_group
 from surgewatch.llm.suffixes import PrefixHashes, sliding, sort_suffixes
 
 SPAN = 50
@@ -289,16 +290,18 @@ def remove_repeated_passages(docs: DataFrame, whole_characters: bool = False) ->
     others = [name for name in docs.columns if name not in ("text", "n_bytes", "n_removed", "n_spans", "kept")]
     dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(cells)).alias("cell"), *others, data.alias("_bytes"))
 
-    sent = dealt.groupBy("cell").applyInArrow(_hashes_by_bucket(buckets), "bucket long, cell long, hashes binary, several binary")
-    repeated = sent.groupBy("bucket").applyInArrow(_repeated, "cell long, hashes binary")
+    hashes, choose = _hashes_by_bucket(buckets), _pieces_by_bucket(buckets)
+    sent = dealt.groupBy("cell").applyInArrow(lambda key, cell: tidy_group(hashes, key, cell), "bucket long, cell long, hashes binary, several binary")
+    repeated = sent.groupBy("bucket").applyInArrow(lambda bucket: tidy_group(_repeated, bucket), "cell long, hashes binary")
     pieces = dealt.groupBy("cell").cogroup(repeated.groupBy("cell"))
     pieces = pieces.applyInArrow(
-        _pieces_by_bucket(buckets), "bucket long, cell long, rows binary, ids binary, starts binary, lengths binary, data binary"
+        lambda key, cell, repeated: tidy_group(choose, key, cell, repeated),
+        "bucket long, cell long, rows binary, ids binary, starts binary, lengths binary, data binary",
     )
-    spans = pieces.groupBy("bucket").applyInArrow(_spans_by_cell, "cell long, rows binary, starts binary, ends binary")
+    spans = pieces.groupBy("bucket").applyInArrow(lambda bucket: tidy_group(_spans_by_cell, bucket), "cell long, rows binary, starts binary, ends binary")
     fields = ", ".join(f"`{name}` {kind}" for name, kind in dealt.dtypes if name not in ("cell", "_bytes"))
     return dealt.groupBy("cell").cogroup(spans.groupBy("cell")).applyInArrow(
-        lambda cell, spans: _removed(cell, spans, whole_characters), f"{fields}, n_bytes long, n_removed long, n_spans long, kept binary"
+        lambda cell, spans: tidy_group(_removed, cell, spans, whole_characters), f"{fields}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 

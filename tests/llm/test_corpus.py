@@ -442,3 +442,11 @@ def test_pipeline_of_an_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.isEmpty()
+
+
+def test_workers_keep_no_helper_of_an_earlier_job_while_they_cut_passages():
+    """Vocabularies of successive jobs would add up in an executor's memory."""
+    from surgewatch.llm import encoding
+
+    encoding.process_helper("words of an earlier job", dict)
+    assert encoding.tidy_group(lambda text: (text, len(encoding._HELPERS)), "kept") == ("kept", 0)
